@@ -35,8 +35,13 @@ from ledgerlens.operators.aggregates import (
 from ledgerlens.operators.binning import bin_table, case_bands, cut_bins, histogram
 from ledgerlens.operators.ordered import exact_quantiles
 
-ORDER_DATE = parse_date("order_date")
-ORDER_MONTH = month_start(ORDER_DATE)
+
+def _order_date() -> Column:
+    return parse_date("order_date")
+
+
+def _order_month() -> Column:
+    return month_start(_order_date())
 
 
 def _sum_sales() -> Column:
@@ -106,7 +111,7 @@ def deduplicate_lines(lines: DataFrame) -> DataFrame:
 
 def date_coverage(lines: DataFrame) -> DataFrame:
     """Order years present, each with the overall first and last order date."""
-    dated = lines.select(ORDER_DATE.alias("d")).where(F.col("d").isNotNull())
+    dated = lines.select(_order_date().alias("d")).where(F.col("d").isNotNull())
     first = grand_total(dated, F.min("d"))
     last = grand_total(dated, F.max("d"))
     return (dated.select(F.year("d").alias("order_year")).distinct()
@@ -222,12 +227,12 @@ def top_subcategories(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """Sales per calendar month; lines without a date form a NULL month."""
-    return (lines.groupBy(ORDER_MONTH.alias("month")).agg(_sum_sales().alias("s"))
+    return (lines.groupBy(_order_month().alias("month")).agg(_sum_sales().alias("s"))
             .orderBy("month").select("month", to_double("s").alias("total_sales")))
 
 
 def _monthly_exact(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(ORDER_MONTH.alias("month")).agg(_sum_sales().alias("s"))
+    return lines.groupBy(_order_month().alias("month")).agg(_sum_sales().alias("s"))
 
 
 def mom_growth(lines: DataFrame) -> DataFrame:
@@ -253,13 +258,13 @@ def best_month(lines: DataFrame) -> DataFrame:
 
 def yearly_sales(lines: DataFrame) -> DataFrame:
     """Sales per order year; lines without a date form a NULL year."""
-    return (lines.groupBy(F.year(ORDER_DATE).alias("order_year")).agg(_sum_sales().alias("s"))
+    return (lines.groupBy(F.year(_order_date()).alias("order_year")).agg(_sum_sales().alias("s"))
             .orderBy("order_year").select("order_year", to_double("s").alias("total_sales")))
 
 
 def _pooled_months(lines: DataFrame) -> DataFrame:
-    dated = lines.where(ORDER_DATE.isNotNull())
-    return dated.groupBy(F.month(ORDER_DATE).alias("month_num")).agg(_sum_sales().alias("s"))
+    dated = lines.where(_order_date().isNotNull())
+    return dated.groupBy(F.month(_order_date()).alias("month_num")).agg(_sum_sales().alias("s"))
 
 
 def seasonality(lines: DataFrame) -> DataFrame:
@@ -278,8 +283,8 @@ def peak_dip(lines: DataFrame) -> DataFrame:
 
 def customer_trend(lines: DataFrame) -> DataFrame:
     """Active customers and sales per active customer, per month."""
-    dated = lines.where(ORDER_DATE.isNotNull())
-    agg = dated.groupBy(ORDER_MONTH.alias("month")).agg(
+    dated = lines.where(_order_date().isNotNull())
+    agg = dated.groupBy(_order_month().alias("month")).agg(
         F.count_distinct("customer_id").alias("active_customers"), _sum_sales().alias("s"))
     return agg.orderBy("month").select(
         "month", "active_customers",

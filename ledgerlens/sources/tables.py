@@ -26,3 +26,27 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan table ``name`` with the schema its files carry (for profiling)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_raw(spark: SparkSession, data_dir: str, name: str,
+               files_per_batch: int = 1) -> DataFrame:
+    """Table ``name`` as a stream of its files, with the declared schema.
+
+    A table stored as a folder of part files streams those files in arrival
+    order, ``files_per_batch`` per micro-batch. A table stored as one file
+    is picked out of its folder by name.
+    """
+    path = table_path(data_dir, name)
+    reader = (spark.readStream.schema(RAW_TABLES[name])
+              .option("maxFilesPerTrigger", files_per_batch))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
