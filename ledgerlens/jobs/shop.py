@@ -18,15 +18,20 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "shop_orders")
 
 
+def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [orders(spark, data_dir)] + [
+        read_raw(spark, data_dir, name)
+        for name in ("shop_customers", "shop_payments", "shop_order_items", "shop_products")]
+
+
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide order table, planned from the raw tables (not materialised)."""
-    return shop.build_master(
-        orders(spark, data_dir),
-        read_raw(spark, data_dir, "shop_customers"),
-        read_raw(spark, data_dir, "shop_payments"),
-        read_raw(spark, data_dir, "shop_order_items"),
-        read_raw(spark, data_dir, "shop_products"),
-    )
+    return shop.build_master(*_tables(spark, data_dir))
+
+
+def facts(spark: SparkSession, data_dir: str) -> shop.ShopFacts:
+    """Per-order aggregates equivalent to the wide table, for the reports."""
+    return shop.order_facts(*_tables(spark, data_dir))
 
 
 def shop_master_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,75 +53,75 @@ def shop_clean_orders(spark, data_dir):
 
 
 def shop_kpis(spark, data_dir):
-    return shop.kpis(wide(spark, data_dir))
+    return shop.kpis(facts(spark, data_dir))
 
 
 def shop_monthly_revenue(spark, data_dir):
-    return shop.monthly_revenue(wide(spark, data_dir))
+    return shop.monthly_revenue(facts(spark, data_dir))
 
 
 def shop_monthly_orders(spark, data_dir):
-    return shop.monthly_orders(wide(spark, data_dir))
+    return shop.monthly_orders(facts(spark, data_dir))
 
 
 def shop_seasonality(spark, data_dir):
-    return shop.seasonality(wide(spark, data_dir))
+    return shop.seasonality(facts(spark, data_dir))
 
 
 def shop_top_customers(spark, data_dir):
-    return shop.top_customers(wide(spark, data_dir))
+    return shop.top_customers(facts(spark, data_dir))
 
 
 def shop_customer_concentration(spark, data_dir):
-    return shop.customer_concentration(wide(spark, data_dir))
+    return shop.customer_concentration(facts(spark, data_dir))
 
 
 def shop_repeat_vs_new(spark, data_dir):
-    return shop.repeat_vs_new(wide(spark, data_dir))
+    return shop.repeat_vs_new(facts(spark, data_dir))
 
 
 def shop_pareto(spark, data_dir):
-    return shop.pareto(wide(spark, data_dir))
+    return shop.pareto(facts(spark, data_dir))
 
 
 def shop_category_performance(spark, data_dir):
-    return shop.category_performance(wide(spark, data_dir))
+    return shop.category_performance(facts(spark, data_dir))
 
 
 def shop_top_categories(spark, data_dir):
-    return shop.top_categories(wide(spark, data_dir))
+    return shop.top_categories(facts(spark, data_dir))
 
 
 def shop_top_states(spark, data_dir):
-    return shop.top_states(wide(spark, data_dir))
+    return shop.top_states(facts(spark, data_dir))
 
 
 def shop_payment_distribution(spark, data_dir):
-    return shop.payment_distribution(wide(spark, data_dir))
+    return shop.payment_distribution(facts(spark, data_dir))
 
 
 def shop_payment_revenue(spark, data_dir):
-    return shop.payment_revenue(wide(spark, data_dir))
+    return shop.payment_revenue(facts(spark, data_dir))
 
 
 def shop_delivery_status(spark, data_dir):
-    return shop.delivery_status(wide(spark, data_dir))
+    return shop.delivery_status(facts(spark, data_dir))
 
 
 def shop_avg_delivery_days(spark, data_dir):
-    return shop.avg_delivery_days(wide(spark, data_dir))
+    return shop.avg_delivery_days(facts(spark, data_dir))
 
 
 def shop_avg_delivery_days_floor(spark, data_dir):
-    return shop.avg_delivery_days_floor(wide(spark, data_dir))
+    return shop.avg_delivery_days_floor(facts(spark, data_dir))
 
 
 def shop_late_orders(spark, data_dir):
-    return shop.late_orders(wide(spark, data_dir))
+    return shop.late_orders(facts(spark, data_dir))
 
 
 def shop_repeat_revenue(spark, data_dir):
-    return shop.repeat_revenue(wide(spark, data_dir))
+    return shop.repeat_revenue(facts(spark, data_dir))
 
 
 def shop_monthly_buyers_approx(spark, data_dir):

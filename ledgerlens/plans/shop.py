@@ -3,19 +3,26 @@
 The wide table joins clean orders to their customer, every payment row and
 every item row of the order, and each item to its product. Payments and
 items both join on ``order_id``, so an order with p payments and i items
-yields max(p,1) x max(i,1) rows. The reports read that grain as the source
+yields max(p,1) x max(i,1) rows. The reports count that grain as the source
 project does: payment sums are inflated by the item count and price sums by
-the payment count. Those reports are labelled; they are not true revenue.
-
-Scale: all three order-level joins use ``order_id``, so Spark shuffles
-orders, payments and items once on that key and joins them in the same
-stage layout. Items are joined to the product catalogue before that; AQE
-turns that join into a broadcast when the catalogue's measured size is small
-and splits hot products when it is not.
+the payment count. They are not true revenue.
+
+The reports never build that product. ``order_facts`` first reduces
+payments and items to per-order counts and sums (partial aggregation on the
+map side), then joins one row per order, so every join is one-to-one on
+``order_id`` and no order's payments are paired with its items. A wide-row
+sum is then a weighted sum: each payment row stands for max(i,1) wide rows
+and each item row for max(p,1). Only ``build_master``, which publishes the
+wide table itself, performs the fan-out.
+
+Customers and products are looked up by their unique ids (each table holds
+one row per id).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,53 +97,118 @@ def build_master(orders: DataFrame, customers: DataFrame, payments: DataFrame,
         F.coalesce(F.col("product_category_name"), F.lit("Unknown")).alias("product_category_name"))
 
 
+# ------------------------------------------------------------- facts
+
+@dataclass(frozen=True)
+class ShopFacts:
+    """Per-order aggregates that stand in for the wide table.
+
+    ``orders``: one row per clean order with its customer columns and
+        ``pay_rows`` = max(p,1), ``item_rows`` = max(i,1),
+        ``wide_rows`` = their product, ``pv_total`` = sum of payment_value
+        over the order's wide rows (NULL when it has no value) and
+        ``pv_rows`` = wide rows that carry a payment value.
+    ``categories``: one row per (clean order, category) with
+        ``item_mult`` (item rows of that category, 1 for an order without
+        items, which the wide table labels 'Unknown'), ``price_total``,
+        ``price_rows`` and ``pv_total`` over those wide rows.
+    ``payment_types``: one row per (clean order, payment type) with the
+        wide ``rows`` and ``revenue`` of that type.
+    """
+
+    orders: DataFrame
+    categories: DataFrame
+    payment_types: DataFrame
+
+
+def order_facts(orders: DataFrame, customers: DataFrame, payments: DataFrame,
+                items: DataFrame, products: DataFrame) -> ShopFacts:
+    """Build the per-order aggregates from the raw shop tables."""
+    clean = clean_orders(orders)
+    with_customer = clean.join(customers.select("customer_id", *CUSTOMER_COLUMNS),
+                               "customer_id", "left")
+    pay = payments.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").alias("pv_sum"),
+        F.count("payment_value").alias("pv_count"))
+    itm = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_items"))
+    base = (with_customer.join(pay, "order_id", "left").join(itm, "order_id", "left")
+            .withColumn("pay_rows", F.greatest(F.coalesce("n_pay", F.lit(0)), F.lit(1)))
+            .withColumn("item_rows", F.greatest(F.coalesce("n_items", F.lit(0)), F.lit(1))))
+    facts = base.withColumns({
+        "wide_rows": F.col("pay_rows") * F.col("item_rows"),
+        "pv_total": F.col("pv_sum") * F.col("item_rows"),
+        "pv_rows": F.coalesce(F.col("pv_count"), F.lit(0)) * F.col("item_rows"),
+    })
+    categorised = (items.select("order_id", "product_id", "price")
+                   .join(products.select("product_id", "product_category_name"), "product_id", "left")
+                   .groupBy("order_id", F.coalesce("product_category_name", F.lit("Unknown"))
+                            .alias("product_category_name"))
+                   .agg(F.count(F.lit(1)).alias("n_cat"), F.sum("price").alias("price_sum"),
+                        F.count("price").alias("price_count")))
+    per_category = (facts.select("order_id", "pay_rows", "pv_sum").join(categorised, "order_id", "left")
+                    .select("order_id",
+                            F.coalesce("product_category_name", F.lit("Unknown"))
+                            .alias("product_category_name"),
+                            F.coalesce("n_cat", F.lit(1)).alias("item_mult"),
+                            (F.col("price_sum") * F.col("pay_rows")).alias("price_total"),
+                            (F.coalesce("price_count", F.lit(0)) * F.col("pay_rows")).alias("price_rows"),
+                            (F.col("pv_sum") * F.coalesce("n_cat", F.lit(1))).alias("pv_total")))
+    typed = payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("payment_value").alias("s"))
+    per_type = (facts.select("order_id", "item_rows").join(typed, "order_id")
+                .select("order_id", "payment_type",
+                        (F.col("n") * F.col("item_rows")).alias("rows"),
+                        (F.col("s") * F.col("item_rows")).alias("revenue")))
+    return ShopFacts(facts, per_category, per_type)
+
+
 # ----------------------------------------------------------- headline
 
-def kpis(wide: DataFrame) -> DataFrame:
+def kpis(facts: ShopFacts) -> DataFrame:
     """Distinct orders, payment revenue over wide rows, and the mean payment row."""
-    agg = wide.agg(F.count_distinct("order_id").alias("total_orders"),
-                   F.sum("payment_value").alias("s"), F.count("payment_value").alias("n"))
+    agg = facts.orders.agg(F.count_distinct("order_id").alias("total_orders"),
+                           F.sum("pv_total").alias("s"), F.sum("pv_rows").alias("n"))
     return agg.select("total_orders",
                       round_exact(F.coalesce(F.col("s"), F.lit(0))).alias("total_revenue"),
                       round_ratio("s", "n", factor=1).alias("avg_order_value"))
 
 
-def monthly_revenue(wide: DataFrame) -> DataFrame:
+def monthly_revenue(facts: ShopFacts) -> DataFrame:
     """Per purchase month: orders, payment revenue and revenue per order."""
-    paid = wide.where(F.col("payment_value").isNotNull())
+    paid = facts.orders.where(F.col("pv_rows") > 0)
     agg = paid.groupBy(_purchase_month().alias("month")).agg(
-        F.count_distinct("order_id").alias("total_orders"), F.sum("payment_value").alias("s"))
+        F.count_distinct("order_id").alias("total_orders"), F.sum("pv_total").alias("s"))
     return agg.orderBy("month").select(
         "month", "total_orders", to_double("s").alias("total_revenue"),
         round_ratio("s", "total_orders", factor=1).alias("avg_order_value"))
 
 
-def monthly_orders(wide: DataFrame) -> DataFrame:
+def monthly_orders(facts: ShopFacts) -> DataFrame:
     """Distinct orders per purchase month, paid or not."""
-    return (wide.groupBy(_purchase_month().alias("month"))
+    return (facts.orders.groupBy(_purchase_month().alias("month"))
             .agg(F.count_distinct("order_id").alias("order_count")).orderBy("month"))
 
 
-def seasonality(wide: DataFrame) -> DataFrame:
+def seasonality(facts: ShopFacts) -> DataFrame:
     """Payment revenue per month of the year, all years pooled."""
-    agg = wide.groupBy(F.month(_purchase()).alias("month_num")).agg(
-        F.sum("payment_value").alias("s"))
+    agg = facts.orders.groupBy(F.month(_purchase()).alias("month_num")).agg(
+        F.sum("pv_total").alias("s"))
     month = month_name(F.make_date(F.lit(2000), F.col("month_num"), F.lit(1)))
     return agg.orderBy("month_num").select(
-        "month_num", month.alias("month"), round_exact(F.coalesce(F.col("s"), F.lit(0))).alias("revenue"))
+        "month_num", month.alias("month"),
+        round_exact(F.coalesce(F.col("s"), F.lit(0))).alias("revenue"))
 
 
 # ------------------------------------------------------------ customers
 
-def _person_totals(wide: DataFrame) -> DataFrame:
-    return wide.groupBy("customer_unique_id").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("payment_value").alias("s"))
+def _person_totals(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("customer_unique_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("pv_total").alias("s"))
 
 
-def top_customers(wide: DataFrame, k: int = 10) -> DataFrame:
+def top_customers(facts: ShopFacts, k: int = 10) -> DataFrame:
     """The k persons with the largest payment total over paid rows."""
-    paid = wide.where(F.col("payment_value").isNotNull())
-    totals = _person_totals(paid)
+    totals = _person_totals(facts.orders.where(F.col("pv_rows") > 0))
     order = [F.col("s").desc(), F.col("customer_unique_id").asc_nulls_first()]
     return top_k(totals, order, k).select(
         "customer_unique_id", F.col("orders").alias("total_orders"),
@@ -144,13 +216,13 @@ def top_customers(wide: DataFrame, k: int = 10) -> DataFrame:
         round_ratio("s", "orders", factor=1).alias("avg_order_value"))
 
 
-def customer_concentration(wide: DataFrame, k: int = 10) -> DataFrame:
+def customer_concentration(facts: ShopFacts, k: int = 10) -> DataFrame:
     """The k persons with the most payment revenue and their joint share."""
-    named = wide.where(F.col("customer_unique_id").isNotNull())
+    named = facts.orders.where(F.col("customer_unique_id").isNotNull())
     totals = named.groupBy("customer_unique_id").agg(
-        F.coalesce(F.sum("payment_value"), F.lit(0)).alias("s"))
+        F.coalesce(F.sum("pv_total"), F.lit(0)).alias("s"))
     top = top_k(totals, [F.col("s").desc(), F.col("customer_unique_id")], k)
-    everything = grand_total(wide, F.sum("payment_value"))
+    everything = grand_total(facts.orders, F.sum("pv_total"))
     # At most k rows, so a window over them is tiny.
     top = top.withColumn("top_total", F.sum("s").over(Window.partitionBy()))
     return top.select("customer_unique_id", round_exact("s").alias("revenue"),
@@ -162,17 +234,18 @@ def _customer_type(order_count: Column) -> Column:
     return case_bands([(order_count == 1, "New")], "Repeat")
 
 
-def repeat_vs_new(wide: DataFrame) -> DataFrame:
+def repeat_vs_new(facts: ShopFacts) -> DataFrame:
     """Persons with exactly one order ('New') against the rest ('Repeat')."""
-    people = _person_totals(wide).withColumn("customer_type", _customer_type(F.col("orders")))
+    people = _person_totals(facts.orders).withColumn("customer_type",
+                                                     _customer_type(F.col("orders")))
     counts = people.groupBy("customer_type").agg(F.count(F.lit(1)).alias("total_customers"))
     return share_of_total(counts, "total_customers", "percentage",
                           total=grand_total(people, F.count(F.lit(1)))).orderBy("customer_type")
 
 
-def repeat_revenue(wide: DataFrame) -> DataFrame:
+def repeat_revenue(facts: ShopFacts) -> DataFrame:
     """Revenue of one-time against repeat buyers, and revenue per buyer."""
-    people = (_person_totals(wide)
+    people = (_person_totals(facts.orders)
               .withColumn("s", F.coalesce(F.col("s"), F.lit(0)))
               .withColumn("customer_type", _customer_type(F.col("orders"))))
     agg = people.groupBy("customer_type").agg(F.count(F.lit(1)).alias("customers"),
@@ -182,7 +255,7 @@ def repeat_revenue(wide: DataFrame) -> DataFrame:
         round_ratio("r", "customers", factor=1).alias("revenue_per_customer"))
 
 
-def pareto(wide: DataFrame) -> DataFrame:
+def pareto(facts: ShopFacts) -> DataFrame:
     """Every person's revenue with the running share of all revenue.
 
     The share of a person with revenue v is the revenue of everyone with at
@@ -190,7 +263,7 @@ def pareto(wide: DataFrame) -> DataFrame:
     runs over the distinct revenue values with ``prefix_sum``, which
     range-partitions them instead of sorting every customer in one task.
     """
-    people = wide.groupBy("customer_unique_id").agg(F.sum("payment_value").alias("revenue"))
+    people = facts.orders.groupBy("customer_unique_id").agg(F.sum("pv_total").alias("revenue"))
     per_value = (people.where(F.col("revenue").isNotNull())
                  .groupBy("revenue").agg(F.sum("revenue").alias("_at_value")))
     running = prefix_sum(per_value, [F.col("revenue").desc()], F.col("_at_value"), "_cum")
@@ -204,50 +277,54 @@ def pareto(wide: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------- products, places
 
-def category_performance(wide: DataFrame) -> DataFrame:
+def category_performance(facts: ShopFacts) -> DataFrame:
     """Per category: distinct orders, summed item price (inflated by the
     payment count) and mean price per row."""
-    agg = wide.groupBy("product_category_name").agg(
+    agg = facts.categories.groupBy("product_category_name").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        F.sum("price").alias("s"), F.count("price").alias("n"))
+        F.sum("price_total").alias("s"), F.sum("price_rows").alias("n"))
     return agg.orderBy(F.col("s").desc_nulls_last(), "product_category_name").select(
         "product_category_name", "total_orders", to_double("s").alias("total_revenue"),
         round_ratio("s", "n", factor=1).alias("avg_price"))
 
 
-def _top_revenue(wide: DataFrame, key: str, k: int) -> DataFrame:
-    totals = wide.groupBy(key).agg(F.coalesce(F.sum("payment_value"), F.lit(0)).alias("s"))
+def _top_revenue(rows: DataFrame, key: str, k: int) -> DataFrame:
+    totals = rows.groupBy(key).agg(F.coalesce(F.sum("pv_total"), F.lit(0)).alias("s"))
     return top_k(totals, [F.col("s").desc(), F.col(key).asc_nulls_first()], k).select(
         key, round_exact("s").alias("revenue"))
 
 
-def top_categories(wide: DataFrame, k: int = 10) -> DataFrame:
+def top_categories(facts: ShopFacts, k: int = 10) -> DataFrame:
     """The k categories with the most payment revenue."""
-    return _top_revenue(wide, "product_category_name", k)
+    return _top_revenue(facts.categories, "product_category_name", k)
 
 
-def top_states(wide: DataFrame, k: int = 10) -> DataFrame:
+def top_states(facts: ShopFacts, k: int = 10) -> DataFrame:
     """The k customer states with the most payment revenue."""
-    return _top_revenue(wide.where(F.col("customer_state").isNotNull()), "customer_state", k)
+    return _top_revenue(facts.orders.where(F.col("customer_state").isNotNull()),
+                        "customer_state", k)
 
 
 # ------------------------------------------------------------- payments
 
-def payment_distribution(wide: DataFrame) -> DataFrame:
+def payment_distribution(facts: ShopFacts) -> DataFrame:
     """Wide rows per payment type (a payment counts once per item) and shares."""
-    return (value_counts(wide, "payment_type", n="total_transactions", pct="percentage"))
+    typed = facts.payment_types.where(F.col("payment_type").isNotNull())
+    counts = typed.groupBy("payment_type").agg(F.sum("rows").alias("total_transactions"))
+    return (share_of_total(counts, "total_transactions", "percentage",
+                           total=grand_total(typed, F.sum("rows")))
+            .orderBy(F.col("total_transactions").desc(), "payment_type"))
 
 
-def payment_revenue(wide: DataFrame) -> DataFrame:
+def payment_revenue(facts: ShopFacts) -> DataFrame:
     """Payment revenue per payment type, in type order."""
-    return (wide.where(F.col("payment_type").isNotNull()).groupBy("payment_type")
-            .agg(F.sum("payment_value").alias("s")).orderBy("payment_type")
+    return (facts.payment_types.where(F.col("payment_type").isNotNull())
+            .groupBy("payment_type").agg(F.sum("revenue").alias("s")).orderBy("payment_type")
             .select("payment_type", round_exact("s").alias("revenue")))
 
 
 # ------------------------------------------------------------- delivery
 
-
 def _delivered() -> Column:
     return F.col("order_delivered_customer_date")
 
@@ -256,38 +333,41 @@ def _estimate() -> Column:
     return F.col("order_estimated_delivery_date")
 
 
-def delivery_status(wide: DataFrame) -> DataFrame:
+def delivery_status(facts: ShopFacts) -> DataFrame:
     """Delivered rows on time (at or before the estimate) against late ones."""
-    rows = wide.where(_delivered().isNotNull())
+    rows = facts.orders.where(_delivered().isNotNull())
     status = case_bands([(_delivered() <= _estimate(), "On Time")], "Late")
     counts = rows.groupBy(status.alias("delivery_status")).agg(
-        F.count(F.lit(1)).alias("total_orders"))
+        F.sum("wide_rows").alias("total_orders"))
     return share_of_total(counts, "total_orders", "percentage",
-                          total=grand_total(rows, F.count(F.lit(1)))).orderBy("delivery_status")
+                          total=grand_total(rows, F.sum("wide_rows"))).orderBy("delivery_status")
 
 
-def _avg_days(wide: DataFrame, days: Column) -> DataFrame:
-    rows = wide.where(_delivered().isNotNull()).select(days.alias("d"))
-    return rows.agg(F.sum("d").alias("s"), F.count("d").alias("n")).select(
+def _avg_days(facts: ShopFacts, days: Column) -> DataFrame:
+    rows = facts.orders.where(_delivered().isNotNull()).select(
+        (days * F.col("wide_rows")).alias("d"), "wide_rows")
+    return rows.agg(F.sum("d").alias("s"), F.sum("wide_rows").alias("n")).select(
         round_ratio("s", "n", factor=1).alias("avg_delivery_days"))
 
 
-def avg_delivery_days(wide: DataFrame) -> DataFrame:
-    """Mean whole days from purchase to delivery, truncated toward zero."""
-    return _avg_days(wide, days_trunc(_purchase(), _delivered()))
+def avg_delivery_days(facts: ShopFacts) -> DataFrame:
+    """Mean whole days from purchase to delivery over wide rows, truncated toward zero."""
+    return _avg_days(facts, days_trunc(_purchase(), _delivered()))
 
 
-def avg_delivery_days_floor(wide: DataFrame) -> DataFrame:
-    """Mean whole days from purchase to delivery, rounded down."""
-    return _avg_days(wide, days_floor(_purchase(), _delivered()))
+def avg_delivery_days_floor(facts: ShopFacts) -> DataFrame:
+    """Mean whole days from purchase to delivery over wide rows, rounded down."""
+    return _avg_days(facts, days_floor(_purchase(), _delivered()))
 
 
-def late_orders(wide: DataFrame) -> DataFrame:
-    """Rows delivered a full day or more past the estimate, against distinct orders."""
+def late_orders(facts: ShopFacts) -> DataFrame:
+    """Wide rows delivered a full day or more past the estimate, against distinct orders."""
     delay = days_floor(_estimate(), _delivered())
-    agg = wide.agg(F.count_if(delay > 0).alias("late_orders"),
-                   F.count_distinct("order_id").alias("orders"))
-    return agg.select("late_orders", round_ratio("late_orders", "orders").alias("late_order_pct"))
+    agg = facts.orders.agg(
+        F.sum(F.when(delay > 0, F.col("wide_rows")).otherwise(F.lit(0))).alias("late_orders"),
+        F.count_distinct("order_id").alias("orders"))
+    return agg.select(F.col("late_orders").cast("long").alias("late_orders"),
+                      round_ratio("late_orders", "orders").alias("late_order_pct"))
 
 
 # --------------------------------------------------------- approximate

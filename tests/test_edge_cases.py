@@ -119,16 +119,17 @@ def test_deduplicate_trims_and_keeps_distinct_rows(spark):
 
 # --------------------------------------------------------------- shop
 
-def _shop(spark, payments, items, delivered="2021-01-05 00:00:00", estimate="2021-01-03 00:00:00"):
+def _shop_tables(spark, payments, items, delivered="2021-01-05 00:00:00",
+                 estimate="2021-01-03 00:00:00", people=("p1",)):
     orders = raw(spark, "shop_orders", [{
-        "order_id": "o1", "customer_id": "c1", "order_status": "delivered",
+        "order_id": f"o{i + 1}", "customer_id": f"c{i + 1}", "order_status": "delivered",
         "order_purchase_timestamp": ts("2021-01-01 00:00:00"),
         "order_approved_at": ts("2021-01-01 01:00:00"),
         "order_delivered_carrier_date": ts("2021-01-02 00:00:00"),
         "order_delivered_customer_date": ts(delivered),
-        "order_estimated_delivery_date": ts(estimate)}])
-    customers = raw(spark, "shop_customers", [{"customer_id": "c1", "customer_unique_id": "p1",
-                                               "customer_state": "S"}])
+        "order_estimated_delivery_date": ts(estimate)} for i in range(len(people))])
+    customers = raw(spark, "shop_customers", [{"customer_id": f"c{i + 1}", "customer_unique_id": p,
+                                               "customer_state": "S"} for i, p in enumerate(people)])
     pays = raw(spark, "shop_payments", [{"order_id": "o1", "payment_sequential": i + 1,
                                          "payment_type": "credit", "payment_value": D(v)}
                                         for i, v in enumerate(payments)])
@@ -136,31 +137,35 @@ def _shop(spark, payments, items, delivered="2021-01-05 00:00:00", estimate="202
                                            "product_id": "x", "price": D(v)}
                                           for i, v in enumerate(items)])
     products = raw(spark, "shop_products", [{"product_id": "y", "product_category_name": "toys"}])
-    return shop.build_master(orders, customers, pays, its, products)
+    return orders, customers, pays, its, products
 
 
 def test_wide_table_fans_out_payments_times_items(spark):
-    wide = _shop(spark, ["60", "40"], ["10", "20", "70"])
+    tables = _shop_tables(spark, ["60", "40"], ["10", "20", "70"])
+    wide = shop.build_master(*tables)
     assert wide.count() == 6
     agg = wide.agg(F.sum("payment_value"), F.sum("price")).first()
     assert (float(agg[0]), float(agg[1])) == (300.0, 200.0)
-    assert rows_of(shop.kpis(wide)) == [(1, 300.0, 50.0)]
-    assert [r.avg_order_value for r in shop.monthly_revenue(wide).collect()] == [300.0]
     assert {r.product_category_name for r in wide.collect()} == {"Unknown"}
+    facts = shop.order_facts(*tables)
+    assert rows_of(shop.kpis(facts)) == [(1, 300.0, 50.0)]
+    assert [r.avg_order_value for r in shop.monthly_revenue(facts).collect()] == [300.0]
+    assert rows_of(shop.category_performance(facts)) == [("Unknown", 1, 200.0, 33.33)]
+    assert rows_of(shop.payment_distribution(facts)) == [("credit", 6, 100.0)]
 
 
 def test_late_rows_count_per_wide_row(spark):
-    wide = _shop(spark, ["60", "40"], ["10", "20", "70"])
-    assert rows_of(shop.late_orders(wide)) == [(6, 600.0)]
+    facts = shop.order_facts(*_shop_tables(spark, ["60", "40"], ["10", "20", "70"]))
+    assert rows_of(shop.late_orders(facts)) == [(6, 600.0)]
 
 
 def test_on_time_boundary_and_whole_day_lateness(spark):
     for delivered, status, late in [("2021-01-03 00:00:00", "On Time", 0),
                                      ("2021-01-03 05:00:00", "Late", 0),
                                      ("2021-01-04 00:00:00", "Late", 1)]:
-        wide = _shop(spark, ["1"], ["1"], delivered=delivered)
-        assert shop.delivery_status(wide).first().delivery_status == status
-        assert shop.late_orders(wide).first().late_orders == late
+        facts = shop.order_facts(*_shop_tables(spark, ["1"], ["1"], delivered=delivered))
+        assert shop.delivery_status(facts).first().delivery_status == status
+        assert shop.late_orders(facts).first().late_orders == late
 
 
 def test_day_spans_truncate_and_floor(spark):
@@ -172,10 +177,12 @@ def test_day_spans_truncate_and_floor(spark):
 
 
 def test_pareto_ties_share_a_running_share(spark):
-    wide = spark.createDataFrame(
-        [("n", None), ("a", D("40")), ("b", D("40")), ("c", D("20"))],
-        "customer_unique_id string, payment_value decimal(12,2)")
-    got = {r.customer_unique_id: r.cumulative_percentage for r in shop.pareto(wide).collect()}
+    orders, customers, _, items, products = _shop_tables(spark, [], ["1"], people=("n", "a", "b", "c"))
+    pays = raw(spark, "shop_payments", [
+        {"order_id": o, "payment_sequential": 1, "payment_type": "credit", "payment_value": D(v)}
+        for o, v in (("o2", "40"), ("o3", "40"), ("o4", "20"))])
+    facts = shop.order_facts(orders, customers, pays, items, products)
+    got = {r.customer_unique_id: r.cumulative_percentage for r in shop.pareto(facts).collect()}
     assert got == {"n": None, "a": 80.0, "b": 80.0, "c": 100.0}
 
 
