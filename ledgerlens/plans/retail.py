@@ -93,14 +93,16 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     })
 
 
-_WHITESPACE_EDGES = r"^\s+|\s+$"
+# The characters trimmed from both ends of text: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+_WHITESPACE = " \t\n\u000b\f\r"
 
 
 def deduplicate_lines(lines: DataFrame) -> DataFrame:
     """Trim every text column, turn blank text into NULL and keep each
     distinct row once. Numeric columns keep their exact values and types."""
     trimmed = lines.select(*[
-        (F.nullif(F.regexp_replace(F.col(f.name), _WHITESPACE_EDGES, ""), F.lit(""))
+        (F.nullif(F.btrim(F.col(f.name), F.lit(_WHITESPACE)), F.lit(""))
          .alias(f.name)) if f.dataType.simpleString() == "string" else F.col(f.name)
         for f in lines.schema.fields
     ])

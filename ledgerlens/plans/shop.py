@@ -377,10 +377,16 @@ def monthly_buyers_approx(orders: DataFrame, customers: DataFrame,
     """Per purchase month: exact distinct orders and an estimate of distinct persons.
 
     ``approx_count_distinct`` keeps a HyperLogLog++ sketch per month, merged
-    across partitions; ``rsd`` is its relative standard deviation.
+    across partitions; ``rsd`` is its relative standard deviation. The exact
+    and the approximate count are separate aggregations joined on the month
+    (one row per month each): mixing an exact distinct count into the same
+    aggregation would make Spark expand every row with a sketch buffer.
     """
     matched = orders.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-    agg = matched.groupBy(_purchase_month().alias("month")).agg(
-        F.count_distinct("order_id").alias("orders"),
+    month = _purchase_month().alias("month")
+    exact = matched.groupBy(month).agg(F.count_distinct("order_id").alias("orders"))
+    approx = matched.groupBy(month).agg(
         F.approx_count_distinct("customer_unique_id", rsd).alias("buyers"))
-    return agg.select("month", "orders", F.least("buyers", "orders").alias("buyers")).orderBy("month")
+    both = exact.join(approx, exact["month"].eqNullSafe(approx["month"])).select(
+        exact["month"], "orders", F.least("buyers", "orders").alias("buyers"))
+    return both.orderBy("month")

@@ -9,7 +9,7 @@ regression coefficients.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +47,20 @@ def rfm_features(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
 
 
 def standardise(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Append ``z_<col>``: (value - mean) / population std, 0 where the std is 0."""
+    """Append ``z_<col>``: (value - mean) / population std, 0 where the std is 0.
+
+    The means and deviations come from one aggregation pass; only those
+    2 x len(cols) numbers reach the driver.
+    """
     stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
-                   *[F.stddev_pop(c).alias(f"s_{c}") for c in cols])
+                   *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
     out = df
     for c in cols:
-        mean = stats.select(f"m_{c}").scalar()
-        std = stats.select(f"s_{c}").scalar()
-        out = out.withColumn(f"z_{c}", F.when(std > 0, (F.col(c) - mean) / std)
-                             .otherwise(F.lit(0.0)))
+        mean, std = stats[f"m_{c}"], stats[f"s_{c}"]
+        if mean is None or not std:
+            out = out.withColumn(f"z_{c}", F.lit(0.0))
+        else:
+            out = out.withColumn(f"z_{c}", (F.col(c) - F.lit(mean)) / F.lit(std))
     return out
 
 
@@ -107,9 +112,9 @@ def rfm_clusters(orders: DataFrame, customers: DataFrame, payments: DataFrame,
     iterations) finds the clusters; ``lloyd_refine`` then settles the final
     assignment so every buyer is nearest to its own cluster's mean.
     """
-    feats = rfm_features(orders, customers, payments)
     checkpoint_root(orders.sparkSession)
-    z = standardise(feats, RFM_FEATURES).checkpoint()
+    feats = rfm_features(orders, customers, payments).checkpoint()
+    z = standardise(feats, RFM_FEATURES)
     zcols = [f"z_{c}" for c in RFM_FEATURES]
     vec = VectorAssembler(inputCols=zcols, outputCol="_features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-6, featuresCol="_features",
@@ -138,7 +143,10 @@ def revenue_forecast(orders: DataFrame, payments: DataFrame, horizon: int = 6) -
     indicators, fitted on the monthly series. Returns the history (actual and
     fitted revenue) followed by ``horizon`` future months (forecast only).
     """
-    monthly = monthly_shop_revenue(orders, payments).where(F.col("month").isNotNull())
+    checkpoint_root(orders.sparkSession)
+    # One row per month: checkpointed so the model fit and the month bounds
+    # do not recompute the joins behind it.
+    monthly = monthly_shop_revenue(orders, payments).where(F.col("month").isNotNull()).checkpoint()
     first = grand_total(monthly, F.min("month"))
     last = grand_total(monthly, F.max("month"))
     future = (monthly.agg(F.max("month").alias("m"))
@@ -151,11 +159,15 @@ def revenue_forecast(orders: DataFrame, payments: DataFrame, horizon: int = 6) -
         "moy": (F.month("month") - 1).cast("double"),
         "is_forecast": F.col("month") > last,
     })
-    encoded = OneHotEncoder(inputCols=["moy"], outputCols=["moy_vec"], dropLast=True,
-                            handleInvalid="keep").fit(series).transform(series)
-    assembled = VectorAssembler(inputCols=["t", "moy_vec"], outputCol="_x").transform(encoded)
-    model = LinearRegression(featuresCol="_x", labelCol="revenue", regParam=0.0,
-                             predictionCol="fitted").fit(assembled.where(~F.col("is_forecast")))
+    # Month-of-year indicators (January is the baseline).
+    seasons = [f"_m{m}" for m in range(2, 13)]
+    series = series.withColumns({f"_m{m}": (F.col("moy") == m - 1).cast("double")
+                                 for m in range(2, 13)})
+    assembled = VectorAssembler(inputCols=["t", *seasons], outputCol="_x").transform(series)
+    # The normal-equation solver fits in one pass over the monthly series.
+    model = LinearRegression(featuresCol="_x", labelCol="revenue", regParam=1e-6,
+                             solver="normal", predictionCol="fitted").fit(
+        assembled.where(~F.col("is_forecast")))
     scored = model.transform(assembled)
     return scored.orderBy("month").select(
         "month", "revenue", F.greatest(F.col("fitted"), F.lit(0.0)).alias("forecast"),

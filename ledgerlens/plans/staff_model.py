@@ -4,7 +4,9 @@ A logistic regression (Spark ML) over one-hot encoded categories and
 standardised numbers. Scores are cross-fitted: employees are split into
 folds by a hash of their number, and each fold is scored by a model trained
 on the other folds only, so no employee's score comes from a model that saw
-that employee's label.
+that employee's label. The feature encoding (category indexes, medians for
+missing numbers, scaling) never looks at labels, so it is fitted once on all
+rows and shared by the folds.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ NUMERIC = ["Age", "DistanceFromHome", "Education", "JobLevel", "JobSatisfaction"
            "YearsSinceLastPromotion"]
 
 
-def _pipeline() -> Pipeline:
+def _features() -> Pipeline:
     idx = [StringIndexer(inputCol=f"_c_{c}", outputCol=f"_i_{c}", handleInvalid="keep")
            for c in CATEGORICAL]
     ohe = OneHotEncoder(inputCols=[f"_i_{c}" for c in CATEGORICAL],
@@ -37,12 +39,15 @@ def _pipeline() -> Pipeline:
     scale = StandardScaler(inputCol="_num", outputCol="_num_z", withMean=True, withStd=True)
     feats = VectorAssembler(inputCols=["_num_z", *[f"_o_{c}" for c in CATEGORICAL]],
                             outputCol="_features")
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.01,
-                            elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*idx, ohe, imp, num, scale, feats, lr])
+    return Pipeline(stages=[*idx, ohe, imp, num, scale, feats])
 
 
-def attrition_scores(raw: DataFrame, folds: int = 5, seed: int = 17) -> DataFrame:
+def _classifier() -> LogisticRegression:
+    return LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.01,
+                              elasticNetParam=0.0, maxIter=50)
+
+
+def attrition_scores(raw: DataFrame, folds: int = 3, seed: int = 17) -> DataFrame:
     """One score in [0, 1] per distinct employee number, cross-fitted over ``folds``.
 
     Identical repeated rows count once. Categories are compared trimmed and
@@ -59,15 +64,16 @@ def attrition_scores(raw: DataFrame, folds: int = 5, seed: int = 17) -> DataFram
         *[F.col(c).cast("double").alias(f"_n_{c}") for c in NUMERIC],
         F.pmod(F.xxhash64(F.col("EmployeeNumber"), F.lit(seed)), F.lit(folds)).alias("_fold"),
     )
-    # Every fold reads the prepared rows; checkpointing them once keeps the
-    # fits from recomputing the de-duplication shuffle.
+    # Every fold reads the encoded rows; checkpointing them once keeps the
+    # fits from recomputing the de-duplication shuffle and the encoding.
     checkpoint_root(raw.sparkSession)
-    prepared = prepared.checkpoint()
+    encoded = (_features().fit(prepared).transform(prepared)
+               .select("employee_number", "_label", "_fold", "_features").checkpoint())
     scored = []
     for k in range(folds):
-        train = prepared.where((F.col("_fold") != k) & F.col("_label").isNotNull())
-        model = _pipeline().fit(train)
-        scored.append(model.transform(prepared.where(F.col("_fold") == k)).select(
+        train = encoded.where((F.col("_fold") != k) & F.col("_label").isNotNull())
+        model = _classifier().fit(train)
+        scored.append(model.transform(encoded.where(F.col("_fold") == k)).select(
             "employee_number",
             vector_to_array("probability")[1].alias("attrition_score")))
     out = scored[0]
