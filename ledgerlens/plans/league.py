@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import flag_equal, round_ratio
 from ledgerlens.operators.aggregates import grand_total, share_of_total, top_k, value_counts
 from ledgerlens.operators.binning import case_bands
+from ledgerlens.operators.relational import drop_columns, share_in_partition
 
 NO_RESULT = "No Result"
 DROPPED_MATCH_COLUMNS = ["umpire1", "umpire2", "method", "target_runs", "target_overs"]
@@ -23,7 +24,7 @@ DROPPED_MATCH_COLUMNS = ["umpire1", "umpire2", "method", "target_runs", "target_
 def clean_matches(raw: DataFrame) -> DataFrame:
     """Drop officials and targets; a missing winner becomes 'No Result' and a
     missing city 'Unknown'. Everything else is unchanged."""
-    return (raw.drop(*DROPPED_MATCH_COLUMNS)
+    return (drop_columns(raw, DROPPED_MATCH_COLUMNS)
             .withColumn("winner", F.coalesce(F.col("winner"), F.lit(NO_RESULT)))
             .withColumn("city", F.coalesce(F.col("city"), F.lit("Unknown"))))
 
@@ -145,8 +146,7 @@ def toss_by_decision(matches: DataFrame) -> DataFrame:
     result = case_bands([(flag_equal("toss_winner", "winner"), "Won")], "Lost")
     counts = decided.groupBy("toss_decision", result.alias("match_result")).agg(
         F.count(F.lit(1)).alias("total"))
-    per_decision = F.sum("total").over(Window.partitionBy("toss_decision"))
-    return (counts.withColumn("percentage", round_ratio(F.col("total"), per_decision))
+    return (share_in_partition(counts, ["toss_decision"], "total", "percentage")
             .orderBy(F.col("toss_decision").asc_nulls_first(), "match_result"))
 
 

@@ -34,6 +34,7 @@ from ledgerlens.operators.aggregates import (
 )
 from ledgerlens.operators.binning import bin_table, case_bands, cut_bins, histogram
 from ledgerlens.operators.ordered import exact_quantiles
+from ledgerlens.operators.relational import drop_columns, lag_growth
 
 
 def _order_date() -> Column:
@@ -83,7 +84,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
             F.lit(f"unparseable {col}: "), F.coalesce(F.col(col), F.lit("NULL"))))
         ).otherwise(parsed).cast("date")
 
-    out = (lines.drop("postal_code")
+    out = (drop_columns(lines, ["postal_code"])
            .withColumn("order_date", strict("order_date", allow_null=False))
            .withColumn("ship_date", strict("ship_date", allow_null=True)))
     return out.withColumns({
@@ -244,11 +245,8 @@ def mom_growth(lines: DataFrame) -> DataFrame:
     month, so ordering them in one partition is cheap.
     """
     monthly = _monthly_exact(lines).where(F.col("month").isNotNull())
-    prev = F.lag("s").over(Window.orderBy("month"))
-    return (monthly.withColumn("prev", prev).where(F.col("prev").isNotNull())
-            .orderBy("month")
-            .select("month", to_double("s").alias("total_sales"),
-                    round_ratio(F.col("s") - F.col("prev"), F.col("prev")).alias("growth_pct")))
+    return (lag_growth(monthly, "month", "s").orderBy("month")
+            .select("month", to_double("s").alias("total_sales"), "growth_pct"))
 
 
 def best_month(lines: DataFrame) -> DataFrame:
