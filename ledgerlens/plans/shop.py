@@ -16,7 +16,7 @@ and each item row for max(p,1). Only ``build_master``, which publishes the
 wide table itself, performs the fan-out.
 
 Customers and products are looked up by their unique ids (each table holds
-one row per id).
+one row per id, as its export promises).
 """
 
 from __future__ import annotations
@@ -125,8 +125,12 @@ def order_facts(orders: DataFrame, customers: DataFrame, payments: DataFrame,
                 items: DataFrame, products: DataFrame) -> ShopFacts:
     """Build the per-order aggregates from the raw shop tables."""
     clean = clean_orders(orders)
-    with_customer = clean.join(customers.select("customer_id", *CUSTOMER_COLUMNS),
-                               "customer_id", "left")
+    # Ids are unique in both lookups; stating it with a de-duplication lets
+    # the optimizer drop a lookup from reports that use none of its columns.
+    people = customers.select("customer_id", *CUSTOMER_COLUMNS).dropDuplicates(["customer_id"])
+    catalogue = (products.select("product_id", "product_category_name")
+                 .dropDuplicates(["product_id"]))
+    with_customer = clean.join(people, "customer_id", "left")
     pay = payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").alias("pv_sum"),
         F.count("payment_value").alias("pv_count"))
@@ -140,7 +144,7 @@ def order_facts(orders: DataFrame, customers: DataFrame, payments: DataFrame,
         "pv_rows": F.coalesce(F.col("pv_count"), F.lit(0)) * F.col("item_rows"),
     })
     categorised = (items.select("order_id", "product_id", "price")
-                   .join(products.select("product_id", "product_category_name"), "product_id", "left")
+                   .join(catalogue, "product_id", "left")
                    .groupBy("order_id", F.coalesce("product_category_name", F.lit("Unknown"))
                             .alias("product_category_name"))
                    .agg(F.count(F.lit(1)).alias("n_cat"), F.sum("price").alias("price_sum"),
