@@ -13,6 +13,13 @@ instead:
 3. A window partitioned by bucket computes the local running value, and the
    offset makes it global.
 
+The bucketed rows are checkpointed to the session's checkpoint folder before
+they are read twice (for the bucket totals and for the rows themselves).
+Range boundaries come from a sample, and a shuffle's read order is not
+fixed, so two separate computations could draw different boundaries; reading
+one materialised copy keeps totals and rows consistent, and also cuts the
+lineage for recovery.
+
 The result equals the native global window. Buckets only balance the work,
 and any boundaries give the same answer.
 """
@@ -25,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.aggregates import grand_total
+from ledgerlens.session import checkpoint_root
 
 _BUCKET = "_range_bucket"
 _OFFSET = "_range_offset"
@@ -45,9 +53,11 @@ def prefix_sum(df: DataFrame, order: Sequence[Column], value: Column,
     get positions in an unspecified order among themselves.
     """
     n = _bucket_count(df, num_buckets)
+    checkpoint_root(df.sparkSession)
     bucketed = (df.repartitionByRange(n, *order)
                 .withColumn(_BUCKET, F.spark_partition_id())
-                .withColumn("_range_value", value))
+                .withColumn("_range_value", value)
+                .checkpoint())
     per_bucket = bucketed.groupBy(_BUCKET).agg(F.sum("_range_value").alias("_bucket_sum"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
@@ -91,6 +101,10 @@ def global_ntile(df: DataFrame, order: Sequence[Column], n: int, out: str,
             .drop("_row_position"))
 
 
+# Largest number of (group, prob, side) lookups broadcast by exact_quantiles.
+MAX_BROADCAST_LOOKUPS = 200_000
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     group: Sequence[str] = (), num_buckets: int | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group.
@@ -98,13 +112,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     The quantile p sits at 1-based position ``1 + p (N - 1)`` of the sorted
     non-NULL values; the two values around it are interpolated. Values are
     first reduced to (group, value, count), the cumulative count is computed
-    with ``prefix_sum``, and each wanted position is looked up with an
-    equi-join on the group. No task holds a whole group.
-
-    Returns one row per group with columns ``q0, q1, ...`` (one per prob) as
-    exact decimals when ``value`` is decimal or integral.
-    Meant for a handful of large groups (the group table is small). For many small groups,
-    ``F.percentile`` is simpler.
+    with ``prefix_sum`` and materialised once, and the wanted positions (two
+    per group and prob, a small table) are looked up with one equi-join on
+    the group. No task holds a whole group.
+
+    Returns one row per group with columns ``q0, q1, ...`` (one per prob),
+    exact decimals when ``value`` is decimal or integral. The table of wanted
+    positions is broadcast, so the cumulative counts of a large group stay
+    spread over many tasks. It has 2 x len(probs) rows per group, and is
+    counted first: beyond ``MAX_BROADCAST_LOOKUPS`` there are many groups,
+    each necessarily small, and Spark's grouped ``percentile`` is used
+    instead.
     """
     g = list(group) or ["_all_rows"]
     if not group:
@@ -112,9 +130,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*g, value).agg(F.count(F.lit(1)).alias("_cnt")))
     cum = prefix_sum(counts, [F.col(c) for c in g] + [F.col(value)],
-                     F.col("_cnt"), "_cum", num_buckets)
-    sizes = counts.groupBy(*g).agg(F.sum("_cnt").alias("_n"))
+                     F.col("_cnt"), "_cum", num_buckets).checkpoint()
+    sizes = cum.groupBy(*g).agg(F.sum("_cnt").alias("_n"))
     # Offsets of the groups within the global order: one row per group.
+    if sizes.count() * len(probs) * 2 > MAX_BROADCAST_LOOKUPS:
+        return _grouped_percentiles(df, value, probs, g).drop("_all_rows")
     start = Window.orderBy(*g).rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(start), F.lit(0)))
     prob_rows = F.explode(F.array(*[
@@ -127,27 +147,35 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                .withColumn("_hi", F.ceil("_pos").cast("long"))
                .withColumn("_frac", F.col("_pos") - F.col("_lo")))
     sides = targets.select(*g, "_qi", "_start", F.explode(F.array(
-        F.struct(F.lit("lo").alias("_side"), F.col("_lo").alias("_rank")),
-        F.struct(F.lit("hi").alias("_side"), F.col("_hi").alias("_rank")))).alias("_s"))
-    sides = sides.select(*g, "_qi", "_start", "_s._side", "_s._rank")
+        F.struct(F.lit(True).alias("_is_lo"), F.col("_lo").alias("_rank")),
+        F.struct(F.lit(False).alias("_is_lo"), F.col("_hi").alias("_rank")))).alias("_s"))
+    sides = sides.select(*g, "_qi", "_start", "_s._is_lo", "_s._rank")
     # Rank r falls in the distinct value whose cumulative count range
     # (cum - cnt, cum] within the group contains it. The cumulative side is
-    # renamed so the join is unambiguous; it is an equi-join on the group.
+    # renamed so the self-derived join is unambiguous.
     cum_r = cum.select(*[F.col(c).alias(f"_g_{c}") for c in g],
                        F.col(value).alias("_v"), "_cnt", "_cum")
-    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in g]
+    on = None
+    for c in g:
+        cond = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+        on = cond if on is None else on & cond
     rel = F.col("_cum") - F.col("_start")
     within = (rel - F.col("_cnt") < F.col("_rank")) & (F.col("_rank") <= rel)
-    on = cond[0]
-    for extra in cond[1:]:
-        on = on & extra
-    picked = sides.join(cum_r, on & within).select(*g, "_qi", "_side", "_v")
-    lo = picked.where(F.col("_side") == "lo").select(*g, "_qi", F.col("_v").alias("_vlo"))
-    hi = picked.where(F.col("_side") == "hi").select(*g, "_qi", F.col("_v").alias("_vhi"))
-    keys = [*g, "_qi"]
-    joined = (targets.join(lo, keys).join(hi, keys)
+    picked = (F.broadcast(sides).join(cum_r, on & within)
+              .groupBy(*g, "_qi")
+              .agg(F.max(F.when(F.col("_is_lo"), F.col("_v"))).alias("_vlo"),
+                   F.max(F.when(~F.col("_is_lo"), F.col("_v"))).alias("_vhi")))
+    joined = (targets.join(picked, [*g, "_qi"])
               .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
     wide = joined.groupBy(*g).pivot("_qi", list(range(len(probs)))).agg(F.first("_q"))
     for i in range(len(probs)):
         wide = wide.withColumnRenamed(str(i), f"q{i}")
     return wide.drop("_all_rows")
+
+
+def _grouped_percentiles(df: DataFrame, value: str, probs: Sequence[float],
+                         group: Sequence[str]) -> DataFrame:
+    """Exact quantiles with one aggregation per group, for many small groups."""
+    agg = df.groupBy(*group).agg(
+        F.percentile(F.col(value).cast("double"), list(probs)).alias("_qs"))
+    return agg.select(*group, *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])

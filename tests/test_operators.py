@@ -71,7 +71,8 @@ def test_histogram_counts_add_up_and_single_value_widens(spark):
     per = {}
     for r in rows:
         per.setdefault(r.g, []).append(r)
-    assert sum(r["count"] for r in per["a"]) == 2 and per["a"][0].lo == 4.5
+    first_bin = [r for r in per["a"] if r.bin == 1][0]
+    assert sum(r["count"] for r in per["a"]) == 2 and first_bin.lo == 4.5
     assert sum(r["count"] for r in per["b"]) == 2 and [r["count"] for r in sorted(per["b"], key=lambda r: r.bin)] == [1, 0, 0, 1]
 
 
@@ -90,3 +91,11 @@ def test_profiles(spark):
     assert {r.column_name for r in profile_nulls(df, only_missing=True).collect()} == {"a", "b"}
     described = describe_exact(spark.createDataFrame([(v,) for v in (1, 2, 3, 10)], "x int"), ["x"]).first()
     assert (described.p25, described.p50, described.p75) == (1.75, 2.5, 4.75)
+
+
+def test_exact_quantiles_fall_back_for_many_groups(spark, monkeypatch):
+    from ledgerlens.operators import ordered
+    monkeypatch.setattr(ordered, "MAX_BROADCAST_LOOKUPS", 1)
+    df = spark.createDataFrame([("a", v) for v in (1, 2, 3, 10)] + [("b", 7)], "g string, v int")
+    got = {r.g: (float(r.q0), float(r.q1)) for r in exact_quantiles(df, "v", [0.25, 0.5], group=["g"]).collect()}
+    assert got == {"a": (1.75, 2.5), "b": (7.0, 7.0)}
