@@ -108,3 +108,7 @@ def league_team_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     team = league.busiest_team(m).first()
     seasons = [r["season"] for r in league.recent_seasons(m, 3).collect()]
     return league.team_slice(m, team["team"] if team else "", seasons)
+
+
+def league_team_season_record(spark, data_dir):
+    return league.team_season_record(matches(spark, data_dir))

@@ -173,3 +173,7 @@ def retail_distribution(spark, data_dir):
 
 def retail_sales_quantiles_approx(spark, data_dir):
     return retail.sales_quantiles_approx(lines(spark, data_dir))
+
+
+def retail_ship_delay(spark, data_dir):
+    return retail.ship_delay(lines(spark, data_dir))

@@ -138,3 +138,7 @@ def shop_customer_rfm_clusters(spark, data_dir):
 def shop_revenue_forecast(spark, data_dir):
     return shop_models.revenue_forecast(orders(spark, data_dir),
                                         read_raw(spark, data_dir, "shop_payments"))
+
+
+def shop_delivery_by_state(spark, data_dir):
+    return shop.delivery_by_state(facts(spark, data_dir))

@@ -92,3 +92,7 @@ def staff_sliced_role_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = records(spark, data_dir)
     chosen = [r["Department"] for r in staff.largest_departments(raw, 2).collect()]
     return staff.sliced_role_rates(raw, chosen)
+
+
+def staff_attrition_by_travel(spark, data_dir):
+    return staff.by_travel_and_marital(records(spark, data_dir))

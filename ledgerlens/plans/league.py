@@ -76,6 +76,24 @@ def team_slice(matches: DataFrame, team: str, seasons: Iterable[int]) -> DataFra
                       "no_results", round_ratio("wins", "matches").alias("win_rate_pct"))
 
 
+def team_season_record(matches: DataFrame) -> DataFrame:
+    """Every team's record per season: matches, wins, losses, no-results, win rate.
+
+    Both team columns are stacked in one scan; a match counts once for each
+    side it names.
+    """
+    sides = matches.select("season", "winner",
+                           F.explode(F.array("team1", "team2")).alias("team"))
+    agg = sides.groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("winner") == F.col("team")).alias("wins"),
+        F.count_if(F.col("winner") == NO_RESULT).alias("no_results"))
+    return (agg.withColumn("losses", F.col("matches") - F.col("wins") - F.col("no_results"))
+            .withColumn("win_rate_pct", round_ratio("wins", "matches"))
+            .orderBy(F.col("season").asc_nulls_last(), F.col("team").asc_nulls_first())
+            .select("season", "team", "matches", "wins", "losses", "no_results", "win_rate_pct"))
+
+
 def busiest_team(matches: DataFrame) -> DataFrame:
     """The team with the most appearances (ties by name) -- a default slice."""
     sides = matches.select(F.explode(F.array("team1", "team2")).alias("team"))

@@ -413,6 +413,23 @@ def discount_profit(lines: DataFrame) -> DataFrame:
         round_ratio("p", "np", factor=1).alias("avg_profit"))
 
 
+def ship_delay(lines: DataFrame) -> DataFrame:
+    """Days from order to shipment per ship mode, over lines with both dates.
+
+    lines, mean days (rounded to 2 places) and the longest delay; lines
+    shipped before they were ordered count with their negative delay.
+    """
+    ship = parse_date("ship_date")
+    dated = lines.where(_order_date().isNotNull() & ship.isNotNull())
+    delay = F.date_diff(ship, _order_date())
+    agg = dated.groupBy("ship_mode").agg(F.count(F.lit(1)).alias("lines"),
+                                         F.sum(delay).alias("_days"),
+                                         F.max(delay).alias("max_delay_days"))
+    return agg.orderBy("ship_mode").select(
+        "ship_mode", "lines", round_ratio("_days", "lines", factor=1).alias("avg_delay_days"),
+        F.col("max_delay_days").cast("int").alias("max_delay_days"))
+
+
 # --------------------------------------------------------------- regions
 
 def _region_totals(lines: DataFrame) -> DataFrame:

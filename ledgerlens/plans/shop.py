@@ -38,6 +38,7 @@ from ledgerlens.functions import (
 from ledgerlens.operators.aggregates import grand_total, share_of_total, top_k, value_counts
 from ledgerlens.operators.binning import case_bands
 from ledgerlens.operators.ordered import prefix_sum
+from ledgerlens.session import checkpoint_root
 
 ORDER_COLUMNS = [
     "order_id", "customer_id", "order_status", "order_purchase_timestamp",
@@ -267,7 +268,11 @@ def pareto(facts: ShopFacts) -> DataFrame:
     runs over the distinct revenue values with ``prefix_sum``, which
     range-partitions them instead of sorting every customer in one task.
     """
-    people = facts.orders.groupBy("customer_unique_id").agg(F.sum("pv_total").alias("revenue"))
+    # One row per person, read three times below (running sums, the join
+    # back and the grand total): materialised once.
+    checkpoint_root(facts.orders.sparkSession)
+    people = (facts.orders.groupBy("customer_unique_id")
+              .agg(F.sum("pv_total").alias("revenue")).checkpoint())
     per_value = (people.where(F.col("revenue").isNotNull())
                  .groupBy("revenue").agg(F.sum("revenue").alias("_at_value")))
     running = prefix_sum(per_value, [F.col("revenue").desc()], F.col("_at_value"), "_cum")
@@ -364,6 +369,25 @@ def avg_delivery_days_floor(facts: ShopFacts) -> DataFrame:
     return _avg_days(facts, days_floor(_purchase(), _delivered()))
 
 
+def delivery_by_state(facts: ShopFacts) -> DataFrame:
+    """Delivery punctuality per customer state, counted per order (not per wide row).
+
+    For clean orders with a known state: delivered orders, the share that
+    arrived at or before the estimate, and the mean whole days (truncated)
+    from purchase to delivery. Largest states first.
+    """
+    rows = facts.orders.where(F.col("customer_state").isNotNull() & _delivered().isNotNull())
+    agg = rows.groupBy("customer_state").agg(
+        F.count_distinct("order_id").alias("delivered_orders"),
+        F.count_if(_delivered() <= _estimate()).alias("_on_time"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(days_trunc(_purchase(), _delivered())).alias("_days"))
+    return agg.orderBy(F.col("delivered_orders").desc(), "customer_state").select(
+        "customer_state", "delivered_orders",
+        round_ratio("_on_time", "_rows").alias("on_time_pct"),
+        round_ratio("_days", "_rows", factor=1).alias("avg_delivery_days"))
+
+
 def late_orders(facts: ShopFacts) -> DataFrame:
     """Wide rows delivered a full day or more past the estimate, against distinct orders."""
     delay = days_floor(_estimate(), _delivered())

@@ -156,6 +156,20 @@ def by_satisfaction(raw: DataFrame) -> DataFrame:
         .orderBy("job_satisfaction")
 
 
+def by_travel_and_marital(raw: DataFrame) -> DataFrame:
+    """Attrition per business-travel frequency and per marital status.
+
+    One row per (attribute, value) as stored, in one pass: each employee
+    row is stacked once per attribute.
+    """
+    stacked = raw.select(_left().alias("_left"), F.explode(F.array(
+        F.struct(F.lit("business_travel").alias("attribute"), F.col("BusinessTravel").alias("value")),
+        F.struct(F.lit("marital_status").alias("attribute"), F.col("MaritalStatus").alias("value")),
+    )).alias("a")).select("_left", "a.attribute", "a.value")
+    return rate_by(stacked, ["attribute", "value"], F.col("_left")).orderBy(
+        "attribute", F.col("attrition_rate_pct").desc(), F.col("value").asc_nulls_first())
+
+
 def _warning_signs(raw: DataFrame) -> list[Column]:
     mean_income = grand_total(raw, F.avg(_income()))
     return [
