@@ -28,7 +28,7 @@ def retail_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         raise retail.UnparseableDates(
             f"{problems['bad_order_dates']} order dates and {problems['bad_ship_dates']} "
             "ship dates are missing or unparseable; nothing was written")
-    return publish_table(spark, retail.clean_lines(raw), CLEAN_TABLE)
+    return publish_table(spark, retail.clean_lines(raw), CLEAN_TABLE, partition_by="order_year")
 
 
 def retail_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

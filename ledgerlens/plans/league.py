@@ -32,8 +32,13 @@ def clean_matches(raw: DataFrame) -> DataFrame:
 def enrich_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Every delivery with its match's season, venue and city (left join on
     ``match_id = id``). The match table is one row per match; AQE broadcasts
-    it when its measured size is small and sort-merges it otherwise."""
-    lookup = matches.select(F.col("id").alias("_match_id"), "season", "venue", "city")
+    it when its measured size is small and sort-merges it otherwise.
+
+    Match ids are unique; de-duplicating the lookup on the id states that to
+    the optimizer, which then removes the join from reports that use none of
+    season, venue or city, so those never shuffle the deliveries for it."""
+    lookup = (matches.select(F.col("id").alias("_match_id"), "season", "venue", "city")
+              .dropDuplicates(["_match_id"]))
     joined = deliveries.join(lookup, deliveries["match_id"] == lookup["_match_id"], "left")
     return joined.drop("_match_id")
 

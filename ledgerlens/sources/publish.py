@@ -5,6 +5,11 @@ session's output root (see ``ledgerlens.session``). Publishing creates the
 table if it is missing and then replaces its contents with
 ``INSERT OVERWRITE ... BY NAME``, so columns are matched by name, not
 position, and rerunning a stopped job writes the same table again.
+
+A table may be partitioned by a low-cardinality column (a year or season),
+so later reads that filter on it skip whole folders. The overwrite replaces
+every partition: static partition-overwrite mode is used for the insert
+whatever the session's default, so no stale partition survives a rerun.
 """
 
 from __future__ import annotations
@@ -18,17 +23,28 @@ def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
 def publish_table(spark: SparkSession, df: DataFrame, name: str,
-                  location: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing earlier contents; return the table."""
+                  location: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name``, replacing earlier contents; return the table.
+
+    The returned table has ``df``'s column order (a partition column is
+    stored last, so it is selected back into place).
+    """
     where = location or table_location(spark, name)
+    partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({_ddl(df)}) "
-              f"USING parquet LOCATION '{where}'")
+              f"USING parquet{partitioned} LOCATION '{where}'")
     view = f"_incoming_{name}"
     df.createOrReplaceTempView(view)
+    previous = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "static")
     try:
         spark.sql(f"INSERT OVERWRITE TABLE `{name}` BY NAME SELECT * FROM `{view}`")
     finally:
+        spark.conf.set(_OVERWRITE_MODE, previous)
         spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return spark.table(name).select(*[f"`{c}`" for c in df.columns])
