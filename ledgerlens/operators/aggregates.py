@@ -61,13 +61,29 @@ def share_of_total(df: DataFrame, value: str, out: str,
 
 def value_counts(df: DataFrame, col: str, out_value: str | None = None,
                  n: str = "n", pct: str = "pct") -> DataFrame:
-    """Frequencies of the non-NULL values of ``col`` with their share, largest first."""
+    """Frequencies of the non-NULL values of ``col`` with their share, largest first.
+
+    Meant for categorical columns (statuses, types, kinds), whose number of
+    distinct values does not grow with the data.
+    """
     base = df.where(F.col(col).isNotNull())
     counts = base.groupBy(col).agg(F.count(F.lit(1)).alias(n))
     out = share_of_total(counts, n, pct, total=grand_total(base, F.count(F.lit(1))))
     if out_value and out_value != col:
         out = out.withColumnRenamed(col, out_value)
-    return out.orderBy(F.col(n).desc(), F.col(out_value or col).asc())
+    return sort_small(out, F.col(n).desc(), F.col(out_value or col).asc())
+
+
+def sort_small(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Order a result whose size is fixed by the domain, not the data volume.
+
+    Reports with one row per category, month, band, type or season stay
+    small however large the input grows. A global ``orderBy`` would first
+    sample the result to plan a range shuffle; for such a result one task
+    sorts it directly. Use ``orderBy`` for results that grow with the data
+    (one row per customer, product or employee).
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import flag_equal, round_ratio
-from ledgerlens.operators.aggregates import grand_total, share_of_total, top_k, value_counts
+from ledgerlens.operators.aggregates import (
+    grand_total,
+    share_of_total,
+    sort_small,
+    top_k,
+    value_counts,
+)
 from ledgerlens.operators.binning import case_bands
 from ledgerlens.operators.relational import drop_columns, share_in_partition
 
@@ -95,7 +101,7 @@ def team_season_record(matches: DataFrame) -> DataFrame:
         F.count_if(F.col("winner") == NO_RESULT).alias("no_results"))
     return (agg.withColumn("losses", F.col("matches") - F.col("wins") - F.col("no_results"))
             .withColumn("win_rate_pct", round_ratio("wins", "matches"))
-            .orderBy(F.col("season").asc_nulls_last(), F.col("team").asc_nulls_first())
+            .transform(sort_small, F.col("season").asc_nulls_last(), F.col("team").asc_nulls_first())
             .select("season", "team", "matches", "wins", "losses", "no_results", "win_rate_pct"))
 
 
@@ -170,7 +176,7 @@ def toss_by_decision(matches: DataFrame) -> DataFrame:
     counts = decided.groupBy("toss_decision", result.alias("match_result")).agg(
         F.count(F.lit(1)).alias("total"))
     return (share_in_partition(counts, ["toss_decision"], "total", "percentage")
-            .orderBy(F.col("toss_decision").asc_nulls_first(), "match_result"))
+            .transform(sort_small, F.col("toss_decision").asc_nulls_first(), "match_result"))
 
 
 def toss_overall(matches: DataFrame) -> DataFrame:
@@ -178,7 +184,7 @@ def toss_overall(matches: DataFrame) -> DataFrame:
     flagged = matches.select(flag_equal("toss_winner", "winner").alias("toss_won_match"))
     counts = flagged.groupBy("toss_won_match").agg(F.count(F.lit(1)).alias("n"))
     return share_of_total(counts, "n", "percentage",
-                          total=grand_total(matches, F.count(F.lit(1)))).orderBy("toss_won_match")
+                          total=grand_total(matches, F.count(F.lit(1)))).transform(sort_small, "toss_won_match")
 
 
 def toss_crosstab(matches: DataFrame) -> DataFrame:
@@ -186,7 +192,7 @@ def toss_crosstab(matches: DataFrame) -> DataFrame:
     won = flag_equal("toss_winner", "winner")
     return (matches.groupBy("toss_decision")
             .agg(F.count_if(~won).alias("lost"), F.count_if(won).alias("won"))
-            .orderBy(F.col("toss_decision").asc_nulls_first()))
+            .transform(sort_small, F.col("toss_decision").asc_nulls_first()))
 
 
 # ---------------------------------------------------------------- venues
@@ -233,7 +239,7 @@ def season_trend(deliveries: DataFrame) -> DataFrame:
     return (agg.withColumn("avg_runs_per_match",
                            round_ratio("total_runs", "total_matches", factor=1))
             .withColumn("cumulative_runs", F.sum("total_runs").over(running))
-            .orderBy(F.col("season").asc_nulls_last()))
+            .transform(sort_small, F.col("season").asc_nulls_last()))
 
 
 def season_average(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
@@ -245,7 +251,7 @@ def season_average(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     both = runs.join(played, "season", "full")
     return both.select("season", "total_runs", "total_matches",
                        round_ratio("total_runs", "total_matches", factor=1)
-                       .alias("avg_runs_per_match")).orderBy("season")
+                       .alias("avg_runs_per_match")).transform(sort_small, "season")
 
 
 # ------------------------------------------------------------ dashboard

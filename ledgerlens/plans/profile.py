@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from ledgerlens.operators.aggregates import sort_small
 from ledgerlens.operators.profiling import profile_columns
 
 
@@ -15,4 +16,4 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.orderBy("table_name", "position")
+    return out.transform(sort_small, "table_name", "position")

@@ -30,6 +30,7 @@ from ledgerlens.operators.aggregates import (
     dense_bins,
     grand_total,
     share_of_total,
+    sort_small,
     top_k,
 )
 from ledgerlens.operators.binning import bin_table, case_bands, cut_bins, histogram
@@ -119,7 +120,7 @@ def date_coverage(lines: DataFrame) -> DataFrame:
     last = grand_total(dated, F.max("d"))
     return (dated.select(F.year("d").alias("order_year")).distinct()
             .select("order_year", first.alias("first_date"), last.alias("last_date"))
-            .orderBy("order_year"))
+            .transform(sort_small, "order_year"))
 
 
 def describe(lines: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def describe(lines: DataFrame) -> DataFrame:
     quartiles = exact_quantiles(long, "value", [0.25, 0.5, 0.75], group=["column"])
     labels = bin_table(lines.sparkSession, measures, "_order", "column")
     out = labels.join(stats, "column", "left").join(quartiles, "column", "left")
-    return out.orderBy("_order").select(
+    return out.transform(sort_small, "_order").select(
         "column",
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         round_ratio("_sum", "count", factor=1).alias("mean"),
@@ -195,7 +196,7 @@ def _category_totals(lines: DataFrame) -> DataFrame:
 def category(lines: DataFrame) -> DataFrame:
     """Sales, profit and margin per category, largest sales first."""
     return (_category_totals(lines)
-            .orderBy(F.col("s").desc(), F.col("category"))
+            .transform(sort_small, F.col("s").desc(), F.col("category"))
             .select("category", to_double("s").alias("total_sales"),
                     to_double("p").alias("total_profit"),
                     round_ratio("p", "s").alias("profit_margin")))
@@ -209,14 +210,14 @@ def margin_vs_overall(lines: DataFrame) -> DataFrame:
     return (_category_totals(lines)
             .select("category", round_ratio("p", "s").alias("profit_margin"),
                     overall_margin.alias("overall_margin"), positive.alias("is_positive"))
-            .orderBy("category"))
+            .transform(sort_small, "category"))
 
 
 def category_orders(lines: DataFrame) -> DataFrame:
     """Distinct orders containing each category."""
     return (lines.groupBy("category")
             .agg(F.count_distinct("order_id").alias("total_orders"))
-            .orderBy(F.col("total_orders").desc(), "category"))
+            .transform(sort_small, F.col("total_orders").desc(), "category"))
 
 
 def top_subcategories(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -231,7 +232,7 @@ def top_subcategories(lines: DataFrame, k: int = 10) -> DataFrame:
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """Sales per calendar month; lines without a date form a NULL month."""
     return (lines.groupBy(_order_month().alias("month")).agg(_sum_sales().alias("s"))
-            .orderBy("month").select("month", to_double("s").alias("total_sales")))
+            .transform(sort_small, "month").select("month", to_double("s").alias("total_sales")))
 
 
 def _monthly_exact(lines: DataFrame) -> DataFrame:
@@ -245,7 +246,7 @@ def mom_growth(lines: DataFrame) -> DataFrame:
     month, so ordering them in one partition is cheap.
     """
     monthly = _monthly_exact(lines).where(F.col("month").isNotNull())
-    return (lag_growth(monthly, "month", "s").orderBy("month")
+    return (lag_growth(monthly, "month", "s").transform(sort_small, "month")
             .select("month", to_double("s").alias("total_sales"), "growth_pct"))
 
 
@@ -259,7 +260,7 @@ def best_month(lines: DataFrame) -> DataFrame:
 def yearly_sales(lines: DataFrame) -> DataFrame:
     """Sales per order year; lines without a date form a NULL year."""
     return (lines.groupBy(F.year(_order_date()).alias("order_year")).agg(_sum_sales().alias("s"))
-            .orderBy("order_year").select("order_year", to_double("s").alias("total_sales")))
+            .transform(sort_small, "order_year").select("order_year", to_double("s").alias("total_sales")))
 
 
 def _pooled_months(lines: DataFrame) -> DataFrame:
@@ -269,7 +270,7 @@ def _pooled_months(lines: DataFrame) -> DataFrame:
 
 def seasonality(lines: DataFrame) -> DataFrame:
     """Sales per month of the year, all years pooled, 'Jan' to 'Dec'."""
-    return (_pooled_months(lines).orderBy("month_num")
+    return (_pooled_months(lines).transform(sort_small, "month_num")
             .select("month_num", month_abbr("month_num").alias("month"),
                     to_double("s").alias("sales")))
 
@@ -286,7 +287,7 @@ def customer_trend(lines: DataFrame) -> DataFrame:
     dated = lines.where(_order_date().isNotNull())
     agg = dated.groupBy(_order_month().alias("month")).agg(
         F.count_distinct("customer_id").alias("active_customers"), _sum_sales().alias("s"))
-    return agg.orderBy("month").select(
+    return agg.transform(sort_small, "month").select(
         "month", "active_customers",
         round_ratio("s", "active_customers", factor=1).alias("sales_per_customer"))
 
@@ -383,7 +384,7 @@ def loss_by_category(lines: DataFrame) -> DataFrame:
     """Per category: number of loss lines and their summed profit, worst first."""
     return (lines.where(F.col("profit") < 0).groupBy("category")
             .agg(F.count(F.lit(1)).alias("loss_orders"), _sum_profit().alias("p"))
-            .orderBy(F.col("p").asc(), "category")
+            .transform(sort_small, F.col("p").asc(), "category")
             .select("category", "loss_orders", to_double("p").alias("total_loss")))
 
 
@@ -399,7 +400,7 @@ def discount_impact(lines: DataFrame) -> DataFrame:
            .groupBy("discount_tier")
            .agg(_sum_profit().alias("p"), F.count("profit").alias("n")))
     tiers = bin_table(lines.sparkSession, DISCOUNT_TIERS, "tier_order", "discount_tier")
-    return (dense_bins(tiers, agg, "discount_tier").orderBy("tier_order")
+    return (dense_bins(tiers, agg, "discount_tier").transform(sort_small, "tier_order")
             .select("tier_order", "discount_tier",
                     round_ratio("p", "n", factor=1).alias("avg_profit")))
 
@@ -408,7 +409,7 @@ def discount_profit(lines: DataFrame) -> DataFrame:
     """Lines, total and mean profit at each discount level."""
     agg = lines.groupBy("discount").agg(F.count(F.lit(1)).alias("n"), _sum_profit().alias("p"),
                                         F.count("profit").alias("np"))
-    return agg.orderBy("discount").select(
+    return agg.transform(sort_small, "discount").select(
         to_double("discount").alias("discount"), "n", to_double("p").alias("total_profit"),
         round_ratio("p", "np", factor=1).alias("avg_profit"))
 
@@ -425,7 +426,7 @@ def ship_delay(lines: DataFrame) -> DataFrame:
     agg = dated.groupBy("ship_mode").agg(F.count(F.lit(1)).alias("lines"),
                                          F.sum(delay).alias("_days"),
                                          F.max(delay).alias("max_delay_days"))
-    return agg.orderBy("ship_mode").select(
+    return agg.transform(sort_small, "ship_mode").select(
         "ship_mode", "lines", round_ratio("_days", "lines", factor=1).alias("avg_delay_days"),
         F.col("max_delay_days").cast("int").alias("max_delay_days"))
 
@@ -438,7 +439,7 @@ def _region_totals(lines: DataFrame) -> DataFrame:
 
 def region_sales(lines: DataFrame) -> DataFrame:
     """Sales per region, largest first."""
-    return (_region_totals(lines).orderBy(F.col("s").desc(), "region")
+    return (_region_totals(lines).transform(sort_small, F.col("s").desc(), "region")
             .select("region", to_double("s").alias("total_sales")))
 
 
@@ -460,7 +461,7 @@ def region_contribution(lines: DataFrame) -> DataFrame:
     """Sales, profit and share of company sales per region."""
     totals = share_of_total(_region_totals(lines), "s", "sales_pct",
                             total=grand_total(lines, _sum_sales()))
-    return totals.orderBy(F.col("s").desc(), "region").select(
+    return totals.transform(sort_small, F.col("s").desc(), "region").select(
         "region", to_double("s").alias("total_sales"), to_double("p").alias("total_profit"),
         "sales_pct")
 
@@ -468,7 +469,7 @@ def region_contribution(lines: DataFrame) -> DataFrame:
 def market_performance(lines: DataFrame) -> DataFrame:
     """Sales and profit per market, largest sales first."""
     return (lines.groupBy("market").agg(_sum_sales().alias("s"), _sum_profit().alias("p"))
-            .orderBy(F.col("s").desc(), "market")
+            .transform(sort_small, F.col("s").desc(), "market")
             .select("market", to_double("s").alias("total_sales"),
                     to_double("p").alias("total_profit")))
 
@@ -480,7 +481,7 @@ def region_segment(lines: DataFrame) -> DataFrame:
     level = F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "segment").otherwise("total")
     return (rolled.select(level.alias("level"), "segment", "region",
                           to_double("s").alias("total_sales"), "gid")
-            .orderBy("gid", "segment", "region").drop("gid"))
+            .transform(sort_small, "gid", "segment", "region").drop("gid"))
 
 
 # ---------------------------------------------------------- distributions
@@ -491,7 +492,7 @@ def distribution(lines: DataFrame, bins: int = 30) -> DataFrame:
         F.struct(F.lit("sales").alias("measure"), F.col("sales").cast("double").alias("value")),
         F.struct(F.lit("profit").alias("measure"), F.col("profit").cast("double").alias("value")),
     )).alias("m")).select("m.measure", "m.value")
-    return histogram(long, "value", bins, by=["measure"]).orderBy("measure", "bin")
+    return histogram(long, "value", bins, by=["measure"]).transform(sort_small, "measure", "bin")
 
 
 SALES_QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]

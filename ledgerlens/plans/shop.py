@@ -35,7 +35,13 @@ from ledgerlens.functions import (
     round_ratio,
     to_double,
 )
-from ledgerlens.operators.aggregates import grand_total, share_of_total, top_k, value_counts
+from ledgerlens.operators.aggregates import (
+    grand_total,
+    share_of_total,
+    sort_small,
+    top_k,
+    value_counts,
+)
 from ledgerlens.operators.binning import case_bands
 from ledgerlens.operators.ordered import prefix_sum
 from ledgerlens.session import checkpoint_root
@@ -183,7 +189,7 @@ def monthly_revenue(facts: ShopFacts) -> DataFrame:
     paid = facts.orders.where(F.col("pv_rows") > 0)
     agg = paid.groupBy(_purchase_month().alias("month")).agg(
         F.count_distinct("order_id").alias("total_orders"), F.sum("pv_total").alias("s"))
-    return agg.orderBy("month").select(
+    return agg.transform(sort_small, "month").select(
         "month", "total_orders", to_double("s").alias("total_revenue"),
         round_ratio("s", "total_orders", factor=1).alias("avg_order_value"))
 
@@ -191,7 +197,7 @@ def monthly_revenue(facts: ShopFacts) -> DataFrame:
 def monthly_orders(facts: ShopFacts) -> DataFrame:
     """Distinct orders per purchase month, paid or not."""
     return (facts.orders.groupBy(_purchase_month().alias("month"))
-            .agg(F.count_distinct("order_id").alias("order_count")).orderBy("month"))
+            .agg(F.count_distinct("order_id").alias("order_count")).transform(sort_small, "month"))
 
 
 def seasonality(facts: ShopFacts) -> DataFrame:
@@ -199,7 +205,7 @@ def seasonality(facts: ShopFacts) -> DataFrame:
     agg = facts.orders.groupBy(F.month(_purchase()).alias("month_num")).agg(
         F.sum("pv_total").alias("s"))
     month = month_name(F.make_date(F.lit(2000), F.col("month_num"), F.lit(1)))
-    return agg.orderBy("month_num").select(
+    return agg.transform(sort_small, "month_num").select(
         "month_num", month.alias("month"),
         round_exact(F.coalesce(F.col("s"), F.lit(0))).alias("revenue"))
 
@@ -245,7 +251,7 @@ def repeat_vs_new(facts: ShopFacts) -> DataFrame:
                                                      _customer_type(F.col("orders")))
     counts = people.groupBy("customer_type").agg(F.count(F.lit(1)).alias("total_customers"))
     return share_of_total(counts, "total_customers", "percentage",
-                          total=grand_total(people, F.count(F.lit(1)))).orderBy("customer_type")
+                          total=grand_total(people, F.count(F.lit(1)))).transform(sort_small, "customer_type")
 
 
 def repeat_revenue(facts: ShopFacts) -> DataFrame:
@@ -255,7 +261,7 @@ def repeat_revenue(facts: ShopFacts) -> DataFrame:
               .withColumn("customer_type", _customer_type(F.col("orders"))))
     agg = people.groupBy("customer_type").agg(F.count(F.lit(1)).alias("customers"),
                                               F.sum("s").alias("r"))
-    return agg.orderBy("customer_type").select(
+    return agg.transform(sort_small, "customer_type").select(
         "customer_type", "customers", to_double("r").alias("revenue"),
         round_ratio("r", "customers", factor=1).alias("revenue_per_customer"))
 
@@ -292,7 +298,7 @@ def category_performance(facts: ShopFacts) -> DataFrame:
     agg = facts.categories.groupBy("product_category_name").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("price_total").alias("s"), F.sum("price_rows").alias("n"))
-    return agg.orderBy(F.col("s").desc_nulls_last(), "product_category_name").select(
+    return agg.transform(sort_small, F.col("s").desc_nulls_last(), "product_category_name").select(
         "product_category_name", "total_orders", to_double("s").alias("total_revenue"),
         round_ratio("s", "n", factor=1).alias("avg_price"))
 
@@ -322,13 +328,13 @@ def payment_distribution(facts: ShopFacts) -> DataFrame:
     counts = typed.groupBy("payment_type").agg(F.sum("rows").alias("total_transactions"))
     return (share_of_total(counts, "total_transactions", "percentage",
                            total=grand_total(typed, F.sum("rows")))
-            .orderBy(F.col("total_transactions").desc(), "payment_type"))
+            .transform(sort_small, F.col("total_transactions").desc(), "payment_type"))
 
 
 def payment_revenue(facts: ShopFacts) -> DataFrame:
     """Payment revenue per payment type, in type order."""
     return (facts.payment_types.where(F.col("payment_type").isNotNull())
-            .groupBy("payment_type").agg(F.sum("revenue").alias("s")).orderBy("payment_type")
+            .groupBy("payment_type").agg(F.sum("revenue").alias("s")).transform(sort_small, "payment_type")
             .select("payment_type", round_exact("s").alias("revenue")))
 
 
@@ -349,7 +355,7 @@ def delivery_status(facts: ShopFacts) -> DataFrame:
     counts = rows.groupBy(status.alias("delivery_status")).agg(
         F.sum("wide_rows").alias("total_orders"))
     return share_of_total(counts, "total_orders", "percentage",
-                          total=grand_total(rows, F.sum("wide_rows"))).orderBy("delivery_status")
+                          total=grand_total(rows, F.sum("wide_rows"))).transform(sort_small, "delivery_status")
 
 
 def _avg_days(facts: ShopFacts, days: Column) -> DataFrame:
@@ -382,7 +388,7 @@ def delivery_by_state(facts: ShopFacts) -> DataFrame:
         F.count_if(_delivered() <= _estimate()).alias("_on_time"),
         F.count(F.lit(1)).alias("_rows"),
         F.sum(days_trunc(_purchase(), _delivered())).alias("_days"))
-    return agg.orderBy(F.col("delivered_orders").desc(), "customer_state").select(
+    return agg.transform(sort_small, F.col("delivered_orders").desc(), "customer_state").select(
         "customer_state", "delivered_orders",
         round_ratio("_on_time", "_rows").alias("on_time_pct"),
         round_ratio("_days", "_rows", factor=1).alias("avg_delivery_days"))
@@ -417,4 +423,4 @@ def monthly_buyers_approx(orders: DataFrame, customers: DataFrame,
         F.approx_count_distinct("customer_unique_id", rsd).alias("buyers"))
     both = exact.join(approx, exact["month"].eqNullSafe(approx["month"])).select(
         exact["month"], "orders", F.least("buyers", "orders").alias("buyers"))
-    return both.orderBy("month")
+    return both.transform(sort_small, "month")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_start
-from ledgerlens.operators.aggregates import grand_total
+from ledgerlens.operators.aggregates import grand_total, sort_small
 from ledgerlens.session import checkpoint_root
 
 RFM_FEATURES = ["recency_days", "frequency", "monetary"]
@@ -169,6 +169,6 @@ def revenue_forecast(orders: DataFrame, payments: DataFrame, horizon: int = 6) -
                              solver="normal", predictionCol="fitted").fit(
         assembled.where(~F.col("is_forecast")))
     scored = model.transform(assembled)
-    return scored.orderBy("month").select(
+    return scored.transform(sort_small, "month").select(
         "month", "revenue", F.greatest(F.col("fitted"), F.lit(0.0)).alias("forecast"),
         "is_forecast")

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import concat_label, round_exact, round_ratio, snake_case
-from ledgerlens.operators.aggregates import dense_bins, grand_total, rate_by, value_counts
+from ledgerlens.operators.aggregates import (
+    dense_bins,
+    grand_total,
+    rate_by,
+    sort_small,
+    value_counts,
+)
 from ledgerlens.operators.binning import bin_table, case_bands, cut_bins, histogram
 from ledgerlens.operators.ordered import exact_quantiles, global_ntile
 
@@ -46,7 +52,7 @@ def attrition_split(raw: DataFrame) -> DataFrame:
 def by_department(raw: DataFrame) -> DataFrame:
     """Attrition per department as stored, highest rate first."""
     out = rate_by(raw, [F.col("Department").alias("department")], _left())
-    return out.orderBy(F.col("attrition_rate_pct").desc(), F.col("department").asc_nulls_first())
+    return out.transform(sort_small, F.col("attrition_rate_pct").desc(), F.col("department").asc_nulls_first())
 
 
 AGE_BANDS = ["18-25", "26-35", "36-45", "46-55", "55+"]
@@ -57,7 +63,7 @@ def by_age_band(raw: DataFrame) -> DataFrame:
     age = F.col("Age")
     band = case_bands([(age < 26, "18-25"), (age.between(26, 35), "26-35"),
                        (age.between(36, 45), "36-45"), (age.between(46, 55), "46-55")], "55+")
-    return rate_by(raw, [band.alias("age_group")], _left()).orderBy("age_group")
+    return rate_by(raw, [band.alias("age_group")], _left()).transform(sort_small, "age_group")
 
 
 AGE_EDGES = [18, 25, 35, 45, 55, 65]
@@ -75,7 +81,7 @@ def by_age_cut(raw: DataFrame) -> DataFrame:
         F.coalesce("total", F.lit(0)).cast("long").alias("total"),
         F.coalesce("left_count", F.lit(0)).cast("long").alias("left_count"))
     return out.withColumn("attrition_rate_pct", round_ratio("left_count", "total")) \
-        .orderBy("_order").drop("_order")
+        .transform(sort_small, "_order").drop("_order")
 
 
 def salary_quartiles(raw: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def salary_quartiles(raw: DataFrame) -> DataFrame:
     out = rate_by(tiled, [concat_label("Q", F.col("_tile")).alias("quartile")], _left(),
                   extra=[F.min(_income()).alias("min_salary"), F.max(_income()).alias("max_salary")])
     return out.select("quartile", "min_salary", "max_salary", "total", "left_count",
-                      "attrition_rate_pct").orderBy("quartile")
+                      "attrition_rate_pct").transform(sort_small, "quartile")
 
 
 def income_stats(raw: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def income_stats(raw: DataFrame) -> DataFrame:
     agg = rows.groupBy("attrition").agg(F.sum("income").alias("s"), F.count("income").alias("n"),
                                         F.min("income").alias("min"), F.max("income").alias("max"))
     medians = exact_quantiles(rows, "income", [0.5], group=["attrition"])
-    return (agg.join(medians, "attrition", "left").orderBy("attrition")
+    return (agg.join(medians, "attrition", "left").transform(sort_small, "attrition")
             .select("attrition", round_ratio("s", "n", factor=1).alias("mean"),
                     round_exact("q0").alias("median"), "min", "max"))
 
@@ -107,7 +113,7 @@ def income_stats(raw: DataFrame) -> DataFrame:
 def income_histogram(raw: DataFrame, bins: int = 30) -> DataFrame:
     """Thirty-bin income histogram per Attrition value over its own range."""
     rows = raw.select(F.col("Attrition").alias("attrition"), _income().alias("income"))
-    return histogram(rows, "income", bins, by=["attrition"]).orderBy("attrition", "bin")
+    return histogram(rows, "income", bins, by=["attrition"]).transform(sort_small, "attrition", "bin")
 
 
 def _role_rates(rows: DataFrame) -> DataFrame:
@@ -121,7 +127,7 @@ def role_rank(raw: DataFrame) -> DataFrame:
     """
     rates = _role_rates(raw)
     rank = F.rank().over(Window.orderBy(F.col("attrition_rate_pct").desc()))
-    return rates.withColumn("attrition_rank", rank.cast("int")).orderBy(
+    return rates.withColumn("attrition_rank", rank.cast("int")).transform(sort_small, 
         "attrition_rank", F.col("job_role").asc_nulls_first())
 
 
@@ -130,7 +136,7 @@ def sliced_role_rates(raw: DataFrame, departments: Iterable[str]) -> DataFrame:
     chosen = list(departments)
     if not chosen:
         return _role_rates(raw.where(F.lit(False)))
-    return _role_rates(raw.where(F.col("Department").isin(chosen))).orderBy(
+    return _role_rates(raw.where(F.col("Department").isin(chosen))).transform(sort_small, 
         F.col("attrition_rate_pct").desc(), F.col("job_role").asc_nulls_first())
 
 
@@ -146,14 +152,14 @@ def by_overtime(raw: DataFrame) -> DataFrame:
                   extra=[F.sum(_income()).alias("_s"), F.count(_income()).alias("_n")])
     return out.select("over_time", "total_employees", "left_count", "attrition_rate_pct",
                       round_ratio("_s", "_n", digits=0, factor=1).alias("avg_monthly_income")) \
-        .orderBy(F.col("over_time").asc_nulls_first())
+        .transform(sort_small, F.col("over_time").asc_nulls_first())
 
 
 def by_satisfaction(raw: DataFrame) -> DataFrame:
     """Attrition per job satisfaction score, ascending."""
     rows = raw.where(F.col("JobSatisfaction").isNotNull())
     return rate_by(rows, [F.col("JobSatisfaction").alias("job_satisfaction")], _left()) \
-        .orderBy("job_satisfaction")
+        .transform(sort_small, "job_satisfaction")
 
 
 def by_travel_and_marital(raw: DataFrame) -> DataFrame:
@@ -166,7 +172,7 @@ def by_travel_and_marital(raw: DataFrame) -> DataFrame:
         F.struct(F.lit("business_travel").alias("attribute"), F.col("BusinessTravel").alias("value")),
         F.struct(F.lit("marital_status").alias("attribute"), F.col("MaritalStatus").alias("value")),
     )).alias("a")).select("_left", "a.attribute", "a.value")
-    return rate_by(stacked, ["attribute", "value"], F.col("_left")).orderBy(
+    return rate_by(stacked, ["attribute", "value"], F.col("_left")).transform(sort_small, 
         "attribute", F.col("attrition_rate_pct").desc(), F.col("value").asc_nulls_first())
 
 
@@ -196,7 +202,7 @@ def risk_tiers(raw: DataFrame) -> DataFrame:
     """High (4 signs), Medium (2-3) or Low (0-1) risk, with attrition per tier."""
     count = sum(s.cast("int") for s in _warning_signs(raw))
     tier = case_bands([(count == 4, "High"), (count >= 2, "Medium")], "Low")
-    return rate_by(raw, [tier.alias("risk_tier")], _left()).orderBy("risk_tier")
+    return rate_by(raw, [tier.alias("risk_tier")], _left()).transform(sort_small, "risk_tier")
 
 
 def tenure_cumulative(raw: DataFrame) -> DataFrame:
@@ -209,7 +215,7 @@ def tenure_cumulative(raw: DataFrame) -> DataFrame:
     running = Window.orderBy(F.col("years_at_company").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return rates.withColumn("cumulative_attrition", F.sum("left_count").over(running)) \
-        .orderBy(F.col("years_at_company").asc_nulls_last())
+        .transform(sort_small, F.col("years_at_company").asc_nulls_last())
 
 
 def income_quantiles_approx(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
