@@ -136,12 +136,19 @@ def monthly_shop_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return rows.groupBy("month").agg(F.sum("order_value").cast("double").alias("revenue"))
 
 
-def revenue_forecast(orders: DataFrame, payments: DataFrame, horizon: int = 6) -> DataFrame:
-    """Monthly revenue with a fitted trend-plus-season model and a forecast.
-
-    The model is a linear regression on a month index and month-of-year
-    indicators, fitted on the monthly series. Returns the history (actual and
-    fitted revenue) followed by ``horizon`` future months (forecast only).
+def revenue_forecast(orders: DataFrame, payments: DataFrame, horizon: int = 6,
+                     holdout: int = 0) -> DataFrame:
+    """Monthly revenue with a fitted trend-and-season model and a forecast.
+
+    The model is a linear regression of log revenue on a month index and
+    month-of-year indicators: growth compounds and the seasonal peaks scale
+    with the level. It is fitted on the monthly series (one row per month,
+    so the fit is tiny whatever the order volume). Returns the history
+    (actual and fitted revenue) followed by ``horizon`` future months.
+
+    With ``holdout`` the last ``holdout`` months are left out of the fit and
+    forecast like future months, with their actual revenue beside the
+    forecast, for measuring accuracy on months the model did not see.
     """
     checkpoint_root(orders.sparkSession)
     # One row per month: checkpointed so the model fit and the month bounds
@@ -154,21 +161,22 @@ def revenue_forecast(orders: DataFrame, payments: DataFrame, horizon: int = 6) -
               .select(F.add_months("m", F.col("step")).alias("month"),
                       F.lit(None).cast("double").alias("revenue")))
     series = monthly.unionByName(future)
+    cutoff = F.add_months(last, -holdout)
     series = series.withColumns({
         "t": F.months_between("month", first).cast("double"),
         "moy": (F.month("month") - 1).cast("double"),
-        "is_forecast": F.col("month") > last,
+        "is_forecast": F.col("month") > cutoff,
+        "_log_revenue": F.log(F.col("revenue")),
     })
     # Month-of-year indicators (January is the baseline).
     seasons = [f"_m{m}" for m in range(2, 13)]
     series = series.withColumns({f"_m{m}": (F.col("moy") == m - 1).cast("double")
                                  for m in range(2, 13)})
     assembled = VectorAssembler(inputCols=["t", *seasons], outputCol="_x").transform(series)
+    training = assembled.where(~F.col("is_forecast") & (F.col("revenue") > 0))
     # The normal-equation solver fits in one pass over the monthly series.
-    model = LinearRegression(featuresCol="_x", labelCol="revenue", regParam=1e-6,
-                             solver="normal", predictionCol="fitted").fit(
-        assembled.where(~F.col("is_forecast")))
+    model = LinearRegression(featuresCol="_x", labelCol="_log_revenue", regParam=1e-6,
+                             solver="normal", predictionCol="_fitted_log").fit(training)
     scored = model.transform(assembled)
     return scored.transform(sort_small, "month").select(
-        "month", "revenue", F.greatest(F.col("fitted"), F.lit(0.0)).alias("forecast"),
-        "is_forecast")
+        "month", "revenue", F.exp("_fitted_log").alias("forecast"), "is_forecast")

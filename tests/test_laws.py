@@ -127,6 +127,22 @@ def test_revenue_forecast_extends_the_history(spark, small_dir):
     assert history.month.is_monotonic_increasing and future.month.min() > history.month.max()
 
 
+def test_revenue_forecast_beats_last_year_on_held_out_months(spark):
+    from ledgerlens.plans import shop_models
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    orders = read_raw(spark, data, "shop_orders")
+    payments = read_raw(spark, data, "shop_payments")
+    out = shop_models.revenue_forecast(orders, payments, horizon=1, holdout=12).toPandas()
+    out["month"] = pd.to_datetime(out["month"])
+    actual = out.set_index("month")["revenue"]
+    held = out[out.is_forecast & out.revenue.notna()]
+    assert len(held) == 12
+    model_err = np.mean(np.abs(held.forecast - held.revenue) / held.revenue)
+    last_year = np.array([actual[m - pd.DateOffset(years=1)] for m in held.month])
+    naive_err = np.mean(np.abs(last_year - held.revenue.to_numpy()) / held.revenue.to_numpy())
+    assert model_err < naive_err and model_err < 0.15
+
+
 def test_team_slice_matches_a_direct_count(spark, odd_dir):
     m = league_jobs.matches(spark, odd_dir)
     team = league.busiest_team(m).first().team
