@@ -80,3 +80,26 @@ def top_k_share(df: DataFrame, key: str, value: str, k: int,
                         total_value if total_value is not None else F.sum(value))
     return (top.withColumn("top_total", F.sum(value).over(Window.partitionBy()))
             .withColumn("top_share_pct", round_ratio(F.col("top_total"), grand)))
+
+
+def sliced_report(report, df: DataFrame, filters: Mapping[str | tuple[str, ...], Sequence],
+                  *args, **kwargs) -> DataFrame:
+    """Run ``report(df, ...)`` on the rows that pass every filter.
+
+    ``filters`` maps a column to its allowed values, matched exactly as
+    stored; NULL never matches. A tuple of columns matches when any of them
+    holds an allowed value (a team playing on either side). An empty value
+    list matches nothing, as an empty dashboard selection does.
+    """
+    keep = F.lit(True)
+    for cols, values in filters.items():
+        allowed = list(values)
+        names = (cols,) if isinstance(cols, str) else tuple(cols)
+        if not allowed:
+            keep = F.lit(False)
+            continue
+        any_side = F.lit(False)
+        for name in names:
+            any_side = any_side | F.coalesce(F.col(name).isin(allowed), F.lit(False))
+        keep = keep & any_side
+    return report(df.where(keep), *args, **kwargs)

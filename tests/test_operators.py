@@ -99,3 +99,17 @@ def test_exact_quantiles_fall_back_for_many_groups(spark, monkeypatch):
     df = spark.createDataFrame([("a", v) for v in (1, 2, 3, 10)] + [("b", 7)], "g string, v int")
     got = {r.g: (float(r.q0), float(r.q1)) for r in exact_quantiles(df, "v", [0.25, 0.5], group=["g"]).collect()}
     assert got == {"a": (1.75, 2.5), "b": (7.0, 7.0)}
+
+
+def test_sliced_report_filters_before_reporting(spark):
+    from ledgerlens.operators.relational import sliced_report
+    from ledgerlens.plans import league
+    from tests.frames import raw
+    base = {"venue": "V", "toss_decision": "bat", "match_type": "League", "date": "2020-01-01"}
+    matches = league.clean_matches(raw(spark, "league_matches", [
+        dict(base, id=1, season=2020, team1="A", team2="B", toss_winner="A", winner="A"),
+        dict(base, id=2, season=2021, team1="C", team2="A", toss_winner="C", winner="C"),
+        dict(base, id=3, season=2021, team1="B", team2="C", toss_winner="B", winner="B")]))
+    wins = sliced_report(league.team_wins, matches, {("team1", "team2"): ["A"], "season": [2021]})
+    assert [tuple(r) for r in wins.collect()] == [("C", 1)]
+    assert sliced_report(league.team_wins, matches, {"season": []}).count() == 0
