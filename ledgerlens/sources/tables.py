@@ -37,16 +37,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_raw(spark: SparkSession, data_dir: str, name: str,
-               files_per_batch: int = 1) -> DataFrame:
+               files_per_batch: int | None = None) -> DataFrame:
     """Table ``name`` as a stream of its files, with the declared schema.
 
     A table stored as a folder of part files streams those files in arrival
-    order, ``files_per_batch`` per micro-batch. A table stored as one file
-    is picked out of its folder by name.
+    order. By default a micro-batch takes every file that has arrived, so a
+    job catching up on a backlog runs few, large batches (each batch pays a
+    state commit); ``files_per_batch`` caps that to pace a live feed. A
+    table stored as one file is picked out of its folder by name.
     """
     path = table_path(data_dir, name)
-    reader = (spark.readStream.schema(RAW_TABLES[name])
-              .option("maxFilesPerTrigger", files_per_batch))
+    reader = spark.readStream.schema(RAW_TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
