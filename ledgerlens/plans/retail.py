@@ -3,7 +3,8 @@
 Each function takes the raw lines as read with their declared schema and
 returns a DataFrame. Money stays exact (decimal) through every sum and is
 converted to double only in the output. Repeated lines are counted as they
-arrive unless a report says otherwise, as the source exports are reported.
+arrive unless a report says otherwise; ``deduplicate_lines`` publishes a
+de-duplicated copy for analyses that need one.
 
 Cleaning and de-duplication produce published tables; see ``clean_lines``
 and ``deduplicate_lines``.

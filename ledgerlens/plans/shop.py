@@ -3,9 +3,10 @@
 The wide table joins clean orders to their customer, every payment row and
 every item row of the order, and each item to its product. Payments and
 items both join on ``order_id``, so an order with p payments and i items
-yields max(p,1) x max(i,1) rows. The reports count that grain as the source
-project does: payment sums are inflated by the item count and price sums by
-the payment count. They are not true revenue.
+yields max(p,1) x max(i,1) rows. The reports count at that grain on
+purpose, so they agree with the published wide table: payment sums are
+inflated by the item count and price sums by the payment count. They are not
+true revenue.
 
 The reports never build that product. ``order_facts`` first reduces
 payments and items to per-order counts and sums (partial aggregation on the

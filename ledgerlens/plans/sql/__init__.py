@@ -9,12 +9,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The SQL statement of report ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_files() -> dict[str, str]:
+def report_sql_files() -> dict[str, str]:
     """Every report that has a SQL statement, by name."""
     folder = resources.files(__name__)
     return {entry.name[:-4]: entry.read_text(encoding="utf-8")

@@ -59,7 +59,7 @@ SHOP_PAYMENTS = _schema(
     ("payment_installments", I), ("payment_value", MONEY),
 )
 
-# Column names keep the export's spelling ("lenght" is how the source names them).
+# Column names keep the export's spelling ("lenght" is how the export names them).
 SHOP_PRODUCTS = _schema(
     ("product_id", S), ("product_category_name", S),
     ("product_name_lenght", I), ("product_description_lenght", I),

@@ -75,7 +75,7 @@ def _split(src: str, staging: str, parts: int) -> list[str]:
     ("league_deliveries", live.live_scorecard, "league_live_scorecard"),
 ])
 def test_stream_equals_batch_as_files_arrive(spark, odd_dir, table, job, sql_name):
-    from ledgerlens.plans.sql import reference_sql
+    from ledgerlens.plans.sql import report_sql
     data = tempfile.mkdtemp(prefix="arrivals-")
     folder = os.path.join(data, f"{table}.parquet")
     staging = os.path.join(data, "staging")
@@ -90,6 +90,6 @@ def test_stream_equals_batch_as_files_arrive(spark, odd_dir, table, job, sql_nam
         seen.append(sorted(map(tuple, result.collect()), key=repr))
     rerun = job(spark, data)
     assert seen[0] != seen[-1]
-    cols, rows = duckdb_rows(odd_dir, reference_sql(sql_name))
+    cols, rows = duckdb_rows(odd_dir, report_sql(sql_name))
     assert_same_rows(result.columns, result.collect(), cols, rows, label=table)
     assert_same_rows(rerun.columns, rerun.collect(), cols, rows, label=table + " rerun")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens.jobs import league, live, profile, retail, shop, staff
-from ledgerlens.plans.sql import reference_sql, reference_sql_files
+from ledgerlens.plans.sql import report_sql, report_sql_files
 from tests.helpers import assert_same_rows, duckdb_rows
 
 JOB_MODULES = [retail, shop, staff, league, profile, live]
@@ -23,14 +23,14 @@ def job(name):
     raise KeyError(name)
 
 
-NAMES = sorted(reference_sql_files())
+NAMES = sorted(report_sql_files())
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_its_sql_statement(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     result = job(name)(spark, data_dir)
     rows = result.collect()
-    sql_cols, sql_rows = duckdb_rows(data_dir, reference_sql(name))
+    sql_cols, sql_rows = duckdb_rows(data_dir, report_sql(name))
     assert_same_rows(result.columns, rows, sql_cols, sql_rows, label=f"{name}@{folder}")
