@@ -112,3 +112,7 @@ def league_team_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_team_season_record(spark, data_dir):
     return league.team_season_record(matches(spark, data_dir))
+
+
+def league_phase_scoring(spark, data_dir):
+    return league.phase_scoring(read_raw(spark, data_dir, "league_deliveries"))

@@ -142,3 +142,8 @@ def shop_revenue_forecast(spark, data_dir):
 
 def shop_delivery_by_state(spark, data_dir):
     return shop.delivery_by_state(facts(spark, data_dir))
+
+
+def shop_seller_performance(spark, data_dir):
+    return shop.seller_performance(orders(spark, data_dir),
+                                   read_raw(spark, data_dir, "shop_order_items"))

@@ -195,6 +195,30 @@ def toss_crosstab(matches: DataFrame) -> DataFrame:
             .transform(sort_small, F.col("toss_decision").asc_nulls_first()))
 
 
+PHASES = ["powerplay", "middle", "death"]
+
+
+def phase_scoring(deliveries: DataFrame) -> DataFrame:
+    """Runs, wickets and run rate per batting team and innings phase.
+
+    Phases by over (0-based): powerplay 0-5, middle 6-14, death 15 and
+    later. Legal balls exclude wides and no-balls; the run rate is runs per
+    six legal balls, rounded to 2 places.
+    """
+    over = F.col("over")
+    phase = case_bands([(over <= 5, "powerplay"), (over <= 14, "middle")], "death")
+    illegal = F.coalesce(F.col("extras_type").isin("wides", "noballs"), F.lit(False))
+    agg = (deliveries.where(over.isNotNull())
+           .groupBy("batting_team", phase.alias("phase"))
+           .agg(F.sum("total_runs").cast("long").alias("runs"),
+                F.count_if(F.col("is_wicket") == 1).alias("wickets"),
+                F.count_if(~illegal).alias("legal_balls")))
+    order = F.array_position(F.array(*[F.lit(p) for p in PHASES]), F.col("phase"))
+    return agg.transform(sort_small, F.col("batting_team").asc_nulls_first(), order).select(
+        "batting_team", "phase", "runs", "wickets", "legal_balls",
+        round_ratio("runs", "legal_balls", factor=6).alias("run_rate"))
+
+
 # ---------------------------------------------------------------- venues
 
 def venue_matches(matches: DataFrame, k: int = 10) -> DataFrame:

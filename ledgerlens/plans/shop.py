@@ -395,6 +395,26 @@ def delivery_by_state(facts: ShopFacts) -> DataFrame:
         round_ratio("_days", "_rows", factor=1).alias("avg_delivery_days"))
 
 
+def seller_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller, over the items of clean orders: items, orders, item
+    revenue (each item's price once, not the wide-table inflation), freight,
+    and the share of items handed to the carrier after the seller's shipping
+    limit. One row per seller, largest revenue first.
+    """
+    clean = clean_orders(orders).select("order_id", "order_delivered_carrier_date")
+    sold = items.select("order_id", "seller_id", "price", "freight_value",
+                        "shipping_limit_date").join(clean, "order_id")
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    agg = sold.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"),
+        F.sum("price").alias("_revenue"), F.sum("freight_value").alias("_freight"),
+        F.count_if(late).alias("_late"))
+    return agg.orderBy(F.col("_revenue").desc(), F.col("seller_id").asc_nulls_first()).select(
+        "seller_id", "items", "orders", to_double("_revenue").alias("revenue"),
+        to_double("_freight").alias("freight"),
+        round_ratio("_late", "items").alias("late_shipment_pct"))
+
+
 def late_orders(facts: ShopFacts) -> DataFrame:
     """Wide rows delivered a full day or more past the estimate, against distinct orders."""
     delay = days_floor(_estimate(), _delivered())
