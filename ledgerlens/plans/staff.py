@@ -91,7 +91,9 @@ def salary_quartiles(raw: DataFrame) -> DataFrame:
     range-partitioned prefix counts, so no single task sorts the workforce.
     """
     order = [_income().asc_nulls_last(), F.col("EmployeeNumber").asc_nulls_last()]
-    tiled = global_ntile(raw, order, 4, "_tile")
+    # Only the columns the tiles need are numbered (and materialised).
+    narrow = raw.select("MonthlyIncome", "EmployeeNumber", "Attrition")
+    tiled = global_ntile(narrow, order, 4, "_tile")
     out = rate_by(tiled, [concat_label("Q", F.col("_tile")).alias("quartile")], _left(),
                   extra=[F.min(_income()).alias("min_salary"), F.max(_income()).alias("max_salary")])
     return out.select("quartile", "min_salary", "max_salary", "total", "left_count",
