@@ -59,6 +59,11 @@ def table_location(spark: SparkSession, name: str) -> str:
     return _join(output_root(spark), name)
 
 
-def state_location(spark: SparkSession, job: str, *sources: str) -> str:
-    """Folder for the checkpoint and result of streaming ``job`` over ``sources``."""
-    return _join(checkpoint_root(spark), "ledgerlens", job, source_tag(*sources))
+def state_location(spark: SparkSession, job: str, *sources: str, definition: str = "") -> str:
+    """Folder for the checkpoint and result of streaming ``job`` over ``sources``.
+
+    ``definition`` identifies the query's shape (for example its result
+    schema and a version); a changed definition gets a new folder instead of
+    resuming state written by an older one.
+    """
+    return _join(checkpoint_root(spark), "ledgerlens", job, source_tag(*sources, definition))

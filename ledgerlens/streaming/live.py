@@ -31,6 +31,9 @@ from ledgerlens.session import state_location
 from ledgerlens.sources.tables import stream_raw, table_path
 
 _BATCH = "_batch_id"
+# Bump when a job's logic changes without changing its result schema, so
+# that runs start new state instead of resuming the old query's.
+STATE_VERSION = "1"
 
 
 def _write_changes(path: str):
@@ -63,7 +66,8 @@ def maintain(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], jo
     a ``interval`` trigger and the caller reads the result while it runs.
     Returns the current result table.
     """
-    where = state_location(spark, job, *sources)
+    where = state_location(spark, job, *sources,
+                           definition=f"{STATE_VERSION}|{aggregated.schema.simpleString()}")
     changes = where + "/changes"
     writer = (aggregated.writeStream.outputMode("update")
               .foreachBatch(_write_changes(changes))
