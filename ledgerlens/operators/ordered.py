@@ -88,7 +88,9 @@ def ntile_of_position(position: Column, total: Column, n: int) -> Column:
     m = total - q * n
     big = m * (q + 1)
     head = F.floor((position - 1) / (q + 1)) + 1
-    tail = m + F.floor((position - 1 - big) / q) + 1
+    # Only reached when q > 0; the guard keeps ANSI mode from seeing a
+    # division by zero when there are fewer rows than tiles.
+    tail = m + F.floor((position - 1 - big) / F.nullif(q, F.lit(0))) + 1
     return F.when(position <= big, head).otherwise(tail).cast("int")
 
 

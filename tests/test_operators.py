@@ -113,3 +113,10 @@ def test_sliced_report_filters_before_reporting(spark):
     wins = sliced_report(league.team_wins, matches, {("team1", "team2"): ["A"], "season": [2021]})
     assert [tuple(r) for r in wins.collect()] == [("C", 1)]
     assert sliced_report(league.team_wins, matches, {"season": []}).count() == 0
+
+
+def test_ntile_with_fewer_rows_than_tiles(spark):
+    from ledgerlens.operators.ordered import global_ntile
+    df = spark.createDataFrame([(1,), (2,)], "v int")
+    got = sorted((r.v, r.t) for r in global_ntile(df, [F.col("v")], 4, "t").collect())
+    assert got == [(1, 1), (2, 2)]
