@@ -38,23 +38,22 @@ _BUCKET = "_range_bucket"
 _OFFSET = "_range_offset"
 
 
-def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
-    if num_buckets:
-        return num_buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def prefix_sum(df: DataFrame, order: Sequence[Column], value: Column,
                out: str, num_buckets: int | None = None) -> DataFrame:
     """Append ``out``: the running sum of ``value`` over all rows up to and
     including this one, in ``order``.
 
     ``order`` should identify rows uniquely; rows that tie on every sort key
-    get positions in an unspecified order among themselves.
+    get positions in an unspecified order among themselves. ``num_buckets``
+    fixes the number of ranges; by default it follows
+    ``spark.sql.shuffle.partitions``, merged by AQE where ranges are small.
     """
-    n = _bucket_count(df, num_buckets)
     checkpoint_root(df.sparkSession)
-    bucketed = (df.repartitionByRange(n, *order)
+    # Without an explicit count, AQE may merge adjacent small ranges, which
+    # keeps them contiguous and in order; the checkpoint then fixes the ids.
+    ranged = (df.repartitionByRange(num_buckets, *order) if num_buckets
+              else df.repartitionByRange(*order))
+    bucketed = (ranged
                 .withColumn(_BUCKET, F.spark_partition_id())
                 .withColumn("_range_value", value)
                 .checkpoint())

@@ -173,7 +173,7 @@ def test_ordered_helpers_equal_native_windows(spark):
     native = df.withColumn("cum", F.sum("v").over(Window.orderBy("v", "id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)))
     expect = {r.id: r.cum for r in native.collect()}
-    for buckets in (1, 3, 8):
+    for buckets in (None, 1, 3, 8):
         got = prefix_sum(df, [F.col("v"), F.col("id")], F.col("v"), "cum", buckets)
         assert {r.id: r.cum for r in got.collect()} == expect
         tiles = global_ntile(df, [F.col("v"), F.col("id")], 7, "t", buckets)
