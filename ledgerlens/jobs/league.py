@@ -28,7 +28,8 @@ def league_clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_enrich_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(spark, deliveries(spark, data_dir), DELIVERIES_TABLE, partition_by="season")
+    return publish_table(spark, deliveries(spark, data_dir), DELIVERIES_TABLE,
+                         partition_by="season")
 
 
 def league_team_wins(spark, data_dir):

@@ -51,7 +51,8 @@ def parse_timestamp(c: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 def share_in_partition(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Append ``out`` = 100 * value / sum(value) within the group of ``keys``."""
-    return df.withColumn(out, round_ratio(F.col(value), F.sum(value).over(Window.partitionBy(*keys))))
+    group_total = F.sum(value).over(Window.partitionBy(*keys))
+    return df.withColumn(out, round_ratio(F.col(value), group_total))
 
 
 def lag_growth(df: DataFrame, order: str, value: str, out: str = "growth_pct") -> DataFrame:
@@ -68,7 +69,8 @@ def lag_growth(df: DataFrame, order: str, value: str, out: str = "growth_pct") -
 
 
 def top_k_share(df: DataFrame, key: str, value: str, k: int,
-                total_source: DataFrame | None = None, total_value: Column | None = None) -> DataFrame:
+                total_source: DataFrame | None = None,
+                total_value: Column | None = None) -> DataFrame:
     """The top ``k`` keys by ``value`` with their joint total and share of the grand total.
 
     The grand total defaults to the sum of ``value`` over ``df``; pass

@@ -101,7 +101,8 @@ def team_season_record(matches: DataFrame) -> DataFrame:
         F.count_if(F.col("winner") == NO_RESULT).alias("no_results"))
     return (agg.withColumn("losses", F.col("matches") - F.col("wins") - F.col("no_results"))
             .withColumn("win_rate_pct", round_ratio("wins", "matches"))
-            .transform(sort_small, F.col("season").asc_nulls_last(), F.col("team").asc_nulls_first())
+            .transform(sort_small, F.col("season").asc_nulls_last(),
+                       F.col("team").asc_nulls_first())
             .select("season", "team", "matches", "wins", "losses", "no_results", "win_rate_pct"))
 
 
@@ -184,7 +185,8 @@ def toss_overall(matches: DataFrame) -> DataFrame:
     flagged = matches.select(flag_equal("toss_winner", "winner").alias("toss_won_match"))
     counts = flagged.groupBy("toss_won_match").agg(F.count(F.lit(1)).alias("n"))
     return share_of_total(counts, "n", "percentage",
-                          total=grand_total(matches, F.count(F.lit(1)))).transform(sort_small, "toss_won_match")
+                          total=grand_total(matches, F.count(F.lit(1)))
+                          ).transform(sort_small, "toss_won_match")
 
 
 def toss_crosstab(matches: DataFrame) -> DataFrame:

@@ -261,7 +261,8 @@ def best_month(lines: DataFrame) -> DataFrame:
 def yearly_sales(lines: DataFrame) -> DataFrame:
     """Sales per order year; lines without a date form a NULL year."""
     return (lines.groupBy(F.year(_order_date()).alias("order_year")).agg(_sum_sales().alias("s"))
-            .transform(sort_small, "order_year").select("order_year", to_double("s").alias("total_sales")))
+            .transform(sort_small, "order_year")
+            .select("order_year", to_double("s").alias("total_sales")))
 
 
 def _pooled_months(lines: DataFrame) -> DataFrame:
@@ -479,7 +480,8 @@ def region_segment(lines: DataFrame) -> DataFrame:
     """Sales per (segment, region) with per-segment subtotals and a grand total."""
     rolled = lines.rollup("segment", "region").agg(
         _sum_sales().alias("s"), F.grouping_id().alias("gid"))
-    level = F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "segment").otherwise("total")
+    level = (F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "segment")
+             .otherwise("total"))
     return (rolled.select(level.alias("level"), "segment", "region",
                           to_double("s").alias("total_sales"), "gid")
             .transform(sort_small, "gid", "segment", "region").drop("gid"))

@@ -157,13 +157,15 @@ def order_facts(orders: DataFrame, customers: DataFrame, payments: DataFrame,
                             .alias("product_category_name"))
                    .agg(F.count(F.lit(1)).alias("n_cat"), F.sum("price").alias("price_sum"),
                         F.count("price").alias("price_count")))
-    per_category = (facts.select("order_id", "pay_rows", "pv_sum").join(categorised, "order_id", "left")
+    per_category = (facts.select("order_id", "pay_rows", "pv_sum")
+                    .join(categorised, "order_id", "left")
                     .select("order_id",
                             F.coalesce("product_category_name", F.lit("Unknown"))
                             .alias("product_category_name"),
                             F.coalesce("n_cat", F.lit(1)).alias("item_mult"),
                             (F.col("price_sum") * F.col("pay_rows")).alias("price_total"),
-                            (F.coalesce("price_count", F.lit(0)) * F.col("pay_rows")).alias("price_rows"),
+                            (F.coalesce("price_count", F.lit(0)) * F.col("pay_rows"))
+                            .alias("price_rows"),
                             (F.col("pv_sum") * F.coalesce("n_cat", F.lit(1))).alias("pv_total")))
     typed = payments.groupBy("order_id", "payment_type").agg(
         F.count(F.lit(1)).alias("n"), F.sum("payment_value").alias("s"))
@@ -252,7 +254,8 @@ def repeat_vs_new(facts: ShopFacts) -> DataFrame:
                                                      _customer_type(F.col("orders")))
     counts = people.groupBy("customer_type").agg(F.count(F.lit(1)).alias("total_customers"))
     return share_of_total(counts, "total_customers", "percentage",
-                          total=grand_total(people, F.count(F.lit(1)))).transform(sort_small, "customer_type")
+                          total=grand_total(people, F.count(F.lit(1)))
+                          ).transform(sort_small, "customer_type")
 
 
 def repeat_revenue(facts: ShopFacts) -> DataFrame:
@@ -335,7 +338,8 @@ def payment_distribution(facts: ShopFacts) -> DataFrame:
 def payment_revenue(facts: ShopFacts) -> DataFrame:
     """Payment revenue per payment type, in type order."""
     return (facts.payment_types.where(F.col("payment_type").isNotNull())
-            .groupBy("payment_type").agg(F.sum("revenue").alias("s")).transform(sort_small, "payment_type")
+            .groupBy("payment_type").agg(F.sum("revenue").alias("s"))
+            .transform(sort_small, "payment_type")
             .select("payment_type", round_exact("s").alias("revenue")))
 
 
@@ -356,7 +360,8 @@ def delivery_status(facts: ShopFacts) -> DataFrame:
     counts = rows.groupBy(status.alias("delivery_status")).agg(
         F.sum("wide_rows").alias("total_orders"))
     return share_of_total(counts, "total_orders", "percentage",
-                          total=grand_total(rows, F.sum("wide_rows"))).transform(sort_small, "delivery_status")
+                          total=grand_total(rows, F.sum("wide_rows"))
+                          ).transform(sort_small, "delivery_status")
 
 
 def _avg_days(facts: ShopFacts, days: Column) -> DataFrame:

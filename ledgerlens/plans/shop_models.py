@@ -95,7 +95,8 @@ def lloyd_refine(points: DataFrame, cols: list[str], cluster: str,
                  .orderBy(cluster).collect())
         labels = [r[cluster] for r in means]
         centres = [[r[c] for c in cols] for r in means]
-        relabel = F.element_at(F.array(*[F.lit(int(x)) for x in labels]), _nearest(centres, cols) + 1)
+        label_array = F.array(*[F.lit(int(x)) for x in labels])
+        relabel = F.element_at(label_array, _nearest(centres, cols) + 1)
         moved = current.withColumn("_next", relabel).checkpoint()
         changed = moved.where(F.col("_next") != F.col(cluster)).limit(1).count()
         current = moved.drop(cluster).withColumnRenamed("_next", cluster)

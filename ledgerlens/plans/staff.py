@@ -52,7 +52,8 @@ def attrition_split(raw: DataFrame) -> DataFrame:
 def by_department(raw: DataFrame) -> DataFrame:
     """Attrition per department as stored, highest rate first."""
     out = rate_by(raw, [F.col("Department").alias("department")], _left())
-    return out.transform(sort_small, F.col("attrition_rate_pct").desc(), F.col("department").asc_nulls_first())
+    return out.transform(sort_small, F.col("attrition_rate_pct").desc(),
+                         F.col("department").asc_nulls_first())
 
 
 AGE_BANDS = ["18-25", "26-35", "36-45", "46-55", "55+"]
@@ -95,7 +96,8 @@ def salary_quartiles(raw: DataFrame) -> DataFrame:
     narrow = raw.select("MonthlyIncome", "EmployeeNumber", "Attrition")
     tiled = global_ntile(narrow, order, 4, "_tile")
     out = rate_by(tiled, [concat_label("Q", F.col("_tile")).alias("quartile")], _left(),
-                  extra=[F.min(_income()).alias("min_salary"), F.max(_income()).alias("max_salary")])
+                  extra=[F.min(_income()).alias("min_salary"),
+                         F.max(_income()).alias("max_salary")])
     return out.select("quartile", "min_salary", "max_salary", "total", "left_count",
                       "attrition_rate_pct").transform(sort_small, "quartile")
 
@@ -115,7 +117,8 @@ def income_stats(raw: DataFrame) -> DataFrame:
 def income_histogram(raw: DataFrame, bins: int = 30) -> DataFrame:
     """Thirty-bin income histogram per Attrition value over its own range."""
     rows = raw.select(F.col("Attrition").alias("attrition"), _income().alias("income"))
-    return histogram(rows, "income", bins, by=["attrition"]).transform(sort_small, "attrition", "bin")
+    return (histogram(rows, "income", bins, by=["attrition"])
+            .transform(sort_small, "attrition", "bin"))
 
 
 def _role_rates(rows: DataFrame) -> DataFrame:
@@ -171,7 +174,8 @@ def by_travel_and_marital(raw: DataFrame) -> DataFrame:
     row is stacked once per attribute.
     """
     stacked = raw.select(_left().alias("_left"), F.explode(F.array(
-        F.struct(F.lit("business_travel").alias("attribute"), F.col("BusinessTravel").alias("value")),
+        F.struct(F.lit("business_travel").alias("attribute"),
+                 F.col("BusinessTravel").alias("value")),
         F.struct(F.lit("marital_status").alias("attribute"), F.col("MaritalStatus").alias("value")),
     )).alias("a")).select("_left", "a.attribute", "a.value")
     return rate_by(stacked, ["attribute", "value"], F.col("_left")).transform(sort_small, 
@@ -224,6 +228,7 @@ def income_quantiles_approx(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate income deciles per department from a mergeable sketch."""
     rows = raw.where(_income().isNotNull())
     agg = rows.groupBy(F.col("Department").alias("department")).agg(
-        F.count(_income()).alias("n"), F.percentile_approx(_income(), [0.1, 0.5, 0.9], accuracy).alias("q"))
+        F.count(_income()).alias("n"),
+        F.percentile_approx(_income(), [0.1, 0.5, 0.9], accuracy).alias("q"))
     return agg.select("department", "n", *[
         F.col("q")[i].cast("int").alias(name) for i, name in enumerate(["p10", "p50", "p90"])])
