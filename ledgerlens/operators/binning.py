@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import checkpoint_root
+
+# Largest number of groups whose bin ranges are broadcast by ``histogram``.
+MAX_BROADCAST_GROUPS = 100_000
+
 
 def case_bands(rules: Sequence[tuple[Column, str]], default: str | None) -> Column:
     """First matching rule wins; rows matching none (NULL included) get ``default``."""
@@ -47,10 +52,11 @@ def histogram(df: DataFrame, value: str, bins: int = 30,
     w = (hi0 - lo0) / bins. Bin b covers lo0 + (b-1)w <= v < lo0 + bw; the
     last bin also holds hi0. Every bin is returned, count 0 when empty.
 
-    The per-group range table has one row per group, so the join back to the
-    rows is a broadcast whenever the group count is small (AQE decides from
-    the measured size). Counting is map-side partial, so a hot group never
-    lands in one task.
+    The per-group range table has one row per group. It is materialised and
+    counted first; up to ``MAX_BROADCAST_GROUPS`` rows it is broadcast, so
+    the values are placed in bins where they are read, without a shuffle
+    (a join on the group key would send a whole group to one task).
+    Counting is map-side partial, so a hot group never lands in one task.
     """
     keys = list(by) or ["_all_rows"]
     if not by:
@@ -75,7 +81,10 @@ def histogram(df: DataFrame, value: str, bins: int = 30,
                                F.lit(1)), F.lit(bins)).cast("int")
     # Settle values that floating point puts next to an edge, so that membership
     # follows the stated lo <= v < hi exactly.
-    placed = vals.join(ranges, keys).withColumn("_b", guess)
+    checkpoint_root(df.sparkSession)
+    ranges = ranges.checkpoint()
+    lookup = F.broadcast(ranges) if ranges.count() <= MAX_BROADCAST_GROUPS else ranges
+    placed = vals.join(lookup, keys).withColumn("_b", guess)
     placed = placed.withColumn(
         "_b", F.when((F.col("_v") < lo_of(F.col("_b"))) & (F.col("_b") > 1), F.col("_b") - 1)
         .when((F.col("_v") >= hi_of(F.col("_b"))) & (F.col("_b") < bins), F.col("_b") + 1)

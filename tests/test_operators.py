@@ -120,3 +120,12 @@ def test_ntile_with_fewer_rows_than_tiles(spark):
     df = spark.createDataFrame([(1,), (2,)], "v int")
     got = sorted((r.v, r.t) for r in global_ntile(df, [F.col("v")], 4, "t").collect())
     assert got == [(1, 1), (2, 2)]
+
+
+def test_histogram_without_broadcast_gives_the_same_counts(spark, monkeypatch):
+    from ledgerlens.operators import binning
+    df = spark.createDataFrame([("a", float(v)) for v in range(10)] + [("b", 3.0)], "g string, v double")
+    expected = {(r.g, r.bin): r["count"] for r in histogram(df, "v", 5, by=["g"]).collect()}
+    monkeypatch.setattr(binning, "MAX_BROADCAST_GROUPS", 0)
+    got = {(r.g, r.bin): r["count"] for r in binning.histogram(df, "v", 5, by=["g"]).collect()}
+    assert got == expected and sum(got.values()) == 11
