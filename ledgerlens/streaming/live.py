@@ -13,6 +13,10 @@ Each job is a Structured Streaming query:
   checkpoint neither loses nor double counts rows.
 
 The result table is the latest version of every key in the change table.
+Every ``SNAPSHOT_EVERY`` batches the current result is written as a snapshot
+named by its last batch, and reads start from the newest snapshot, so the
+cost of reading the result follows its size and the recent changes, not the
+stream's whole history.
 State and changes live under the session's checkpoint folder, keyed by the
 job and its source, so each source has its own progress.
 """
@@ -21,7 +25,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,41 +46,104 @@ def _write_changes(path: str):
     return write
 
 
-def latest_versions(spark: SparkSession, changes: str, keys: Sequence[str],
+def _partition_ids(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """Ids of the ``column=<id>`` sub-folders of ``folder`` (none if it is missing).
+
+    A listing of folder names through the Hadoop file system: one entry per
+    batch or snapshot, no data read.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = column + "="
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def _log_since_snapshot(spark: SparkSession, where: str) -> tuple[DataFrame | None, int]:
+    """Rows of the newest snapshot (tagged with its batch id) plus the changes
+    written after it, and the id of the last batch covered."""
+    snapshots = _partition_ids(spark, where + "/snapshots", _BATCH)
+    batches = _partition_ids(spark, where + "/changes", _BATCH)
+    upto = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{where}/snapshots/{_BATCH}={upto}")
+                     .withColumn(_BATCH, F.lit(upto)))
+    if any(b > upto for b in batches):
+        parts.append(spark.read.parquet(where + "/changes").where(F.col(_BATCH) > upto))
+    if not parts:
+        return None, upto
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
+    return log, max([upto, *batches])
+
+
+def latest_versions(spark: SparkSession, where: str, keys: Sequence[str],
                     schema: StructType) -> DataFrame:
-    """Current result: for every key, the row written by the latest batch."""
+    """Current result: for every key, the row written by the latest batch.
+
+    Reads the newest snapshot and only the changes written after it.
+    """
     values = [f.name for f in schema.fields if f.name not in keys]
-    try:
-        log = spark.read.parquet(changes)
-    except AnalysisException:
+    log, _ = _log_since_snapshot(spark, where)
+    if log is None:
         return spark.createDataFrame([], schema)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(_BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+# Changes written since the newest snapshot before a new snapshot is taken.
+SNAPSHOT_EVERY = 20
+
+
+def compact(spark: SparkSession, where: str, keys: Sequence[str], schema: StructType,
+            every: int | None = None) -> None:
+    """Write the current result as a snapshot once enough batches have piled up.
+
+    The snapshot goes to a new folder named by the last batch it covers, so
+    nothing earlier is touched and a repeated compaction rewrites only its
+    own folder. Later reads start from it instead of the whole change log.
+    """
+    every = SNAPSHOT_EVERY if every is None else every
+    snapshots = _partition_ids(spark, where + "/snapshots", _BATCH)
+    upto = snapshots[-1] if snapshots else -1
+    newer = [b for b in _partition_ids(spark, where + "/changes", _BATCH) if b > upto]
+    if len(newer) < every:
+        return
+    current = latest_versions(spark, where, keys, schema)
+    (current.withColumn(_BATCH, F.lit(max(newer))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH)
+     .parquet(where + "/snapshots"))
+
+
 def maintain(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], job: str,
              sources: Sequence[str], until_caught_up: bool = True,
              interval: str = "1 minute") -> DataFrame:
     """Run the streaming aggregation ``aggregated`` into its change table.
 
     With ``until_caught_up`` the query processes everything available and
-    stops (a restartable incremental batch); otherwise it keeps running with
-    a ``interval`` trigger and the caller reads the result while it runs.
+    stops (a restartable incremental batch), then compacts the change log
+    when enough batches have accumulated; otherwise it keeps running with an
+    ``interval`` trigger and the caller reads the result while it runs.
     Returns the current result table.
     """
     where = state_location(spark, job, *sources,
                            definition=f"{STATE_VERSION}|{aggregated.schema.simpleString()}")
-    changes = where + "/changes"
     writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(_write_changes(changes))
+              .foreachBatch(_write_changes(where + "/changes"))
               .option("checkpointLocation", where + "/checkpoint")
               .queryName(f"{job}_{where.rsplit('/', 1)[-1]}"))
     if until_caught_up:
         writer.trigger(availableNow=True).start().awaitTermination()
+        compact(spark, where, keys, aggregated.schema)
     else:
         writer.trigger(processingTime=interval).start()
-    return latest_versions(spark, changes, keys, aggregated.schema)
+    return latest_versions(spark, where, keys, aggregated.schema)
 
 
 def daily_market_sales(lines: DataFrame) -> DataFrame:

@@ -93,3 +93,18 @@ def test_stream_equals_batch_as_files_arrive(spark, odd_dir, table, job, sql_nam
     cols, rows = duckdb_rows(odd_dir, report_sql(sql_name))
     assert_same_rows(result.columns, result.collect(), cols, rows, label=table)
     assert_same_rows(rerun.columns, rerun.collect(), cols, rows, label=table + " rerun")
+
+
+def test_stream_result_is_the_same_after_compaction(spark, odd_dir, monkeypatch):
+    from ledgerlens.plans.sql import report_sql
+    monkeypatch.setattr(live, "SNAPSHOT_EVERY", 2)
+    data = tempfile.mkdtemp(prefix="arrivals-")
+    folder = os.path.join(data, "store_order_lines.parquet")
+    staging = os.path.join(data, "staging")
+    os.makedirs(folder)
+    os.makedirs(staging)
+    for path in _split(os.path.join(odd_dir, "store_order_lines.parquet"), staging, 5):
+        os.rename(path, os.path.join(folder, os.path.basename(path)))
+        result = live.live_daily_sales(spark, data)
+    cols, rows = duckdb_rows(odd_dir, report_sql("retail_live_daily_sales"))
+    assert_same_rows(result.columns, result.collect(), cols, rows, label="compacted")
