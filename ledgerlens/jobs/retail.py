@@ -177,3 +177,7 @@ def retail_sales_quantiles_approx(spark, data_dir):
 
 def retail_ship_delay(spark, data_dir):
     return retail.ship_delay(lines(spark, data_dir))
+
+
+def retail_customer_retention(spark, data_dir):
+    return retail.customer_retention(lines(spark, data_dir))

@@ -369,6 +369,31 @@ def loss_products(lines: DataFrame) -> DataFrame:
                     round_ratio("p", "s").alias("profit_margin")))
 
 
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Per market and order year: customers active that year, how many of
+    them buy again in the same market the next year, and that share.
+
+    Years after which the data has no later year are left out. Customers are
+    compared by id as stored; the walk-in account counts as one customer.
+    Each (customer, market, year) is reduced to one row first, so the join
+    to the next year pairs each row with at most one other.
+    """
+    active = (lines.where(_order_date().isNotNull())
+              .select("customer_id", "market", F.year(_order_date()).alias("order_year"))
+              .distinct())
+    following = active.select("customer_id", "market",
+                              (F.col("order_year") - 1).alias("order_year"),
+                              F.lit(True).alias("_again"))
+    last_year = grand_total(active, F.max("order_year"))
+    joined = (active.where(F.col("order_year") < last_year)
+              .join(following, ["customer_id", "market", "order_year"], "left"))
+    agg = joined.groupBy("market", "order_year").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count("_again").alias("retained_next_year"))
+    return agg.withColumn("retention_pct", round_ratio("retained_next_year", "active_customers")) \
+        .transform(sort_small, "market", "order_year")
+
+
 # ---------------------------------------------------------------- losses
 
 def loss_summary(lines: DataFrame) -> DataFrame:
