@@ -117,3 +117,7 @@ def league_team_season_record(spark, data_dir):
 
 def league_phase_scoring(spark, data_dir):
     return league.phase_scoring(read_raw(spark, data_dir, "league_deliveries"))
+
+
+def league_bowler_economy(spark, data_dir):
+    return league.bowler_economy(read_raw(spark, data_dir, "league_deliveries"))

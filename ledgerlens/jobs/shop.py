@@ -147,3 +147,9 @@ def shop_delivery_by_state(spark, data_dir):
 def shop_seller_performance(spark, data_dir):
     return shop.seller_performance(orders(spark, data_dir),
                                    read_raw(spark, data_dir, "shop_order_items"))
+
+
+def shop_category_delivery_delay(spark, data_dir):
+    return shop.category_delivery_delay(orders(spark, data_dir),
+                                        read_raw(spark, data_dir, "shop_order_items"),
+                                        read_raw(spark, data_dir, "shop_products"))

@@ -151,6 +151,29 @@ def top_innings(deliveries: DataFrame, k: int = 10) -> DataFrame:
                        F.col("batter").asc_nulls_first()], k)
 
 
+def bowler_economy(deliveries: DataFrame, min_balls: int = 60) -> DataFrame:
+    """Runs conceded per six legal balls and dot-ball share per bowler.
+
+    Byes and leg-byes are not charged to the bowler; wides and no-balls are
+    charged but are not legal balls. A dot ball is a legal ball with no run.
+    Bowlers with fewer than ``min_balls`` legal balls are left out; the
+    most economical come first.
+    """
+    kind = F.col("extras_type")
+    legal = ~F.coalesce(kind.isin("wides", "noballs"), F.lit(False))
+    not_charged = F.coalesce(kind.isin("byes", "legbyes"), F.lit(False))
+    charged = F.col("total_runs") - F.when(not_charged, F.col("extra_runs")).otherwise(F.lit(0))
+    agg = deliveries.groupBy("bowler").agg(
+        F.count_if(legal).alias("legal_balls"),
+        F.sum(charged).cast("long").alias("runs_conceded"),
+        F.count_if(legal & (F.col("total_runs") == 0)).alias("_dots"))
+    rated = (agg.where(F.col("legal_balls") >= min_balls)
+             .withColumn("economy", round_ratio("runs_conceded", "legal_balls", factor=6))
+             .withColumn("dot_ball_pct", round_ratio("_dots", "legal_balls")))
+    return rated.orderBy("economy", F.col("bowler").asc_nulls_first()).select(
+        "bowler", "legal_balls", "runs_conceded", "economy", "dot_ball_pct")
+
+
 def player_of_match(matches: DataFrame, k: int = 10) -> DataFrame:
     """The k players with the most player-of-the-match awards."""
     awards = (matches.where(F.col("player_of_match").isNotNull()).groupBy("player_of_match")

@@ -400,6 +400,35 @@ def delivery_by_state(facts: ShopFacts) -> DataFrame:
         round_ratio("_days", "_rows", factor=1).alias("avg_delivery_days"))
 
 
+def category_delivery_delay(orders: DataFrame, items: DataFrame,
+                            products: DataFrame) -> DataFrame:
+    """Delivery speed per product category, counted per item of clean orders.
+
+    items, mean whole days (truncated) from purchase to delivery, and the
+    share of items delivered after the estimate. Items whose product is
+    unknown or has no category count as 'Unknown'. Categories whose items
+    wait longest come first.
+    """
+    clean = clean_orders(orders).select(
+        "order_id", "order_purchase_timestamp", "order_delivered_customer_date",
+        "order_estimated_delivery_date")
+    catalogue = (products.select("product_id", "product_category_name")
+                 .dropDuplicates(["product_id"]))
+    rows = (items.select("order_id", "product_id").join(clean, "order_id")
+            .join(catalogue, "product_id", "left")
+            .withColumn("product_category_name",
+                        F.coalesce("product_category_name", F.lit("Unknown"))))
+    agg = rows.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(days_trunc(_purchase(), _delivered())).alias("_days"),
+        F.count_if(_delivered() > _estimate()).alias("_late"))
+    out = (agg.withColumn("avg_delivery_days", round_ratio("_days", "items", factor=1))
+           .withColumn("late_pct", round_ratio("_late", "items")))
+    return out.transform(sort_small, F.col("avg_delivery_days").desc(),
+                         "product_category_name").select(
+        "product_category_name", "items", "avg_delivery_days", "late_pct")
+
+
 def seller_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller, over the items of clean orders: items, orders, item
     revenue (each item's price once, not the wide-table inflation), freight,
