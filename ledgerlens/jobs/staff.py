@@ -96,3 +96,7 @@ def staff_sliced_role_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_attrition_by_travel(spark, data_dir):
     return staff.by_travel_and_marital(records(spark, data_dir))
+
+
+def staff_promotion_gap(spark, data_dir):
+    return staff.by_promotion_gap(records(spark, data_dir))

@@ -182,6 +182,20 @@ def by_travel_and_marital(raw: DataFrame) -> DataFrame:
         "attribute", F.col("attrition_rate_pct").desc(), F.col("value").asc_nulls_first())
 
 
+PROMOTION_BANDS = ["0", "1-2", "3-5", "6-10", "11+"]
+
+
+def by_promotion_gap(raw: DataFrame) -> DataFrame:
+    """Attrition by years since the last promotion, in bands 0, 1-2, 3-5,
+    6-10 and 11+ (a missing value gets its own NULL band), in band order."""
+    gap = F.col("YearsSinceLastPromotion")
+    band = case_bands([(gap <= 0, "0"), (gap <= 2, "1-2"), (gap <= 5, "3-5"),
+                       (gap <= 10, "6-10"), (gap > 10, "11+")], None)
+    order = F.array_position(F.array(*[F.lit(b) for b in PROMOTION_BANDS]), F.col("promotion_gap"))
+    return (rate_by(raw, [band.alias("promotion_gap")], _left())
+            .transform(sort_small, order.asc_nulls_last()))
+
+
 def _warning_signs(raw: DataFrame) -> list[Column]:
     mean_income = grand_total(raw, F.avg(_income()))
     return [
