@@ -108,3 +108,18 @@ def test_stream_result_is_the_same_after_compaction(spark, odd_dir, monkeypatch)
         result = live.live_daily_sales(spark, data)
     cols, rows = duckdb_rows(odd_dir, report_sql("retail_live_daily_sales"))
     assert_same_rows(result.columns, result.collect(), cols, rows, label="compacted")
+
+
+def test_republishing_a_partitioned_table_leaves_no_stale_partition(spark):
+    from ledgerlens.sources.publish import publish_table
+    first = spark.createDataFrame([(2020, "a"), (2021, "b")], "y int, v string")
+    second = spark.createDataFrame([(2022, "c")], "y int, v string")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        publish_table(spark, first, "republish_check", partition_by="y")
+        table = publish_table(spark, second, "republish_check", partition_by="y")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert [tuple(r) for r in table.collect()] == [(2022, "c")]
+    assert table.columns == ["y", "v"]
