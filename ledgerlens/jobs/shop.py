@@ -153,3 +153,10 @@ def shop_category_delivery_delay(spark, data_dir):
     return shop.category_delivery_delay(orders(spark, data_dir),
                                         read_raw(spark, data_dir, "shop_order_items"),
                                         read_raw(spark, data_dir, "shop_products"))
+
+
+def shop_freight_share(spark, data_dir):
+    return shop.freight_share(orders(spark, data_dir),
+                              read_raw(spark, data_dir, "shop_customers"),
+                              read_raw(spark, data_dir, "shop_order_items"),
+                              read_raw(spark, data_dir, "shop_products"))

@@ -429,6 +429,34 @@ def category_delivery_delay(orders: DataFrame, items: DataFrame,
         "product_category_name", "items", "avg_delivery_days", "late_pct")
 
 
+def freight_share(orders: DataFrame, customers: DataFrame, items: DataFrame,
+                  products: DataFrame) -> DataFrame:
+    """Freight against item price per customer state and product category.
+
+    Over the items of clean orders: items, summed price and freight, and
+    freight as a percentage of price. Unknown states stay NULL; items
+    without a known category count as 'Unknown'.
+    """
+    clean = clean_orders(orders).select("order_id", "customer_id")
+    people = (customers.select("customer_id", "customer_state")
+              .dropDuplicates(["customer_id"]))
+    catalogue = (products.select("product_id", "product_category_name")
+                 .dropDuplicates(["product_id"]))
+    rows = (items.select("order_id", "product_id", "price", "freight_value")
+            .join(clean, "order_id")
+            .join(people, "customer_id", "left")
+            .join(catalogue, "product_id", "left"))
+    agg = rows.groupBy("customer_state", F.coalesce("product_category_name", F.lit("Unknown"))
+                       .alias("product_category_name")).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("_price"),
+        F.sum("freight_value").alias("_freight"))
+    return agg.transform(sort_small, F.col("customer_state").asc_nulls_last(),
+                         "product_category_name").select(
+        "customer_state", "product_category_name", "items",
+        to_double("_price").alias("price"), to_double("_freight").alias("freight"),
+        round_ratio("_freight", "_price").alias("freight_pct"))
+
+
 def seller_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller, over the items of clean orders: items, orders, item
     revenue (each item's price once, not the wide-table inflation), freight,
