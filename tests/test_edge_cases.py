@@ -248,3 +248,16 @@ def test_wicket_kinds_credited_to_bowlers(spark):
         {"bowler": "b", "is_wicket": 1, "dismissal_kind": k} for k in ("caught", "run out", None)])
     assert rows_of(league.top_bowlers(d)) == [("b", 1)]
     assert rows_of(league.top_bowlers(d, keep_unknown_kind=True)) == [("b", 2)]
+
+
+def test_retention_counts_next_year_buyers_in_the_same_market(spark):
+    lines = raw(spark, "store_order_lines", [
+        {"customer_id": "a", "market": "EU", "order_date": "2020-03-01"},
+        {"customer_id": "a", "market": "EU", "order_date": "2021-05-01"},
+        {"customer_id": "b", "market": "EU", "order_date": "2020-06-01"},
+        {"customer_id": "c", "market": "EU", "order_date": "2020-07-01"},
+        {"customer_id": "c", "market": "US", "order_date": "2021-01-01"},
+    ])
+    got = rows_of(retail.customer_retention(lines))
+    # 2021 is the last year present, so only 2020 cohorts are reported.
+    assert got == [("EU", 2020, 3, 1, 33.33)]
