@@ -261,3 +261,18 @@ def test_retention_counts_next_year_buyers_in_the_same_market(spark):
     got = rows_of(retail.customer_retention(lines))
     # 2021 is the last year present, so only 2020 cohorts are reported.
     assert got == [("EU", 2020, 3, 1, 33.33)]
+
+
+def test_phase_scoring_and_economy_follow_cricket_rules(spark):
+    balls = raw(spark, "league_deliveries", [
+        {"batting_team": "T", "bowler": "b", "over": 0, "total_runs": 4, "extra_runs": 0, "is_wicket": 0},
+        {"batting_team": "T", "bowler": "b", "over": 0, "total_runs": 1, "extra_runs": 1,
+         "extras_type": "wides", "is_wicket": 0},
+        {"batting_team": "T", "bowler": "b", "over": 15, "total_runs": 0, "extra_runs": 0, "is_wicket": 1},
+        {"batting_team": "T", "bowler": "b", "over": 15, "total_runs": 1, "extra_runs": 1,
+         "extras_type": "legbyes", "is_wicket": 0},
+    ])
+    phases = rows_of(league.phase_scoring(balls))
+    assert phases == [("T", "powerplay", 5, 0, 1, 30.0), ("T", "death", 1, 1, 2, 3.0)]
+    # The wide is charged but not a legal ball; the leg-bye is a legal ball not charged.
+    assert rows_of(league.bowler_economy(balls, min_balls=1)) == [("b", 3, 5, 10.0, 33.33)]
