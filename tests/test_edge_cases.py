@@ -276,3 +276,15 @@ def test_phase_scoring_and_economy_follow_cricket_rules(spark):
     assert phases == [("T", "powerplay", 5, 0, 1, 30.0), ("T", "death", 1, 1, 2, 3.0)]
     # The wide is charged but not a legal ball; the leg-bye is a legal ball not charged.
     assert rows_of(league.bowler_economy(balls, min_balls=1)) == [("b", 3, 5, 10.0, 33.33)]
+
+
+def test_seller_performance_counts_each_item_once(spark):
+    orders, _, pays, _, _ = _shop_tables(spark, ["60", "40"], [])
+    items = raw(spark, "shop_order_items", [
+        {"order_id": "o1", "order_item_id": 1, "seller_id": "s1", "price": D("10"),
+         "freight_value": D("1"), "shipping_limit_date": ts("2021-01-01 12:00:00")},
+        {"order_id": "o1", "order_item_id": 2, "seller_id": "s1", "price": D("20"),
+         "freight_value": D("2"), "shipping_limit_date": ts("2021-01-03 00:00:00")},
+    ])
+    # The carrier took the order on 2021-01-02, after the first item's limit.
+    assert rows_of(shop.seller_performance(orders, items)) == [("s1", 2, 1, 30.0, 3.0, 50.0)]
