@@ -288,3 +288,12 @@ def test_seller_performance_counts_each_item_once(spark):
     ])
     # The carrier took the order on 2021-01-02, after the first item's limit.
     assert rows_of(shop.seller_performance(orders, items)) == [("s1", 2, 1, 30.0, 3.0, 50.0)]
+
+
+def test_promotion_gap_bands_are_closed_on_the_right(spark):
+    gaps = [0, 1, 2, 3, 5, 6, 10, 11]
+    recs = raw(spark, "staff_records", [{"YearsSinceLastPromotion": g, "Attrition": "Yes" if g == 11 else "No"}
+                                        for g in gaps])
+    got = rows_of(staff.by_promotion_gap(recs))
+    assert got == [("0", 1, 0, 0.0), ("1-2", 2, 0, 0.0), ("3-5", 2, 0, 0.0),
+                   ("6-10", 2, 0, 0.0), ("11+", 1, 1, 100.0)]
