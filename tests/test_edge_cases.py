@@ -297,3 +297,13 @@ def test_promotion_gap_bands_are_closed_on_the_right(spark):
     got = rows_of(staff.by_promotion_gap(recs))
     assert got == [("0", 1, 0, 0.0), ("1-2", 2, 0, 0.0), ("3-5", 2, 0, 0.0),
                    ("6-10", 2, 0, 0.0), ("11+", 1, 1, 100.0)]
+
+
+def test_freight_share_per_state_and_category(spark):
+    orders, customers, _, _, products = _shop_tables(spark, ["1"], [])
+    items = raw(spark, "shop_order_items", [
+        {"order_id": "o1", "order_item_id": 1, "product_id": "y", "price": D("30"), "freight_value": D("3")},
+        {"order_id": "o1", "order_item_id": 2, "product_id": "z", "price": D("10"), "freight_value": D("5")},
+    ])
+    got = rows_of(shop.freight_share(orders, customers, items, products))
+    assert got == [("S", "Unknown", 1, 10.0, 5.0, 50.0), ("S", "toys", 1, 30.0, 3.0, 10.0)]
