@@ -33,17 +33,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Root folder for checkpoints, as the session names it.
 
     When the session leaves ``spark.checkpoint.dir`` unset, a folder under
-    the output root is used and registered as the checkpoint directory.
+    the output root is used and registered with the running context. That
+    folder is only safe where every executor sees it, so a cluster whose
+    output root is a local path must name the setting itself.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
     fallback = _join(output_root(spark), "_checkpoints")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
+    if not _shared(spark, fallback):
+        raise ValueError("set spark.checkpoint.dir to storage that all executors share")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
 
+def _shared(spark: SparkSession, path: str) -> bool:
+    """Whether executors can read what is written to ``path``."""
+    scheme = path.partition(":")[0] if "://" in path or path.startswith("file:") else "file"
+    master = spark.sparkContext.master
+    return scheme != "file" or master == "local" or master.startswith("local[")
+
+
 def source_tag(*paths: str) -> str:
     """Short stable tag for a set of input locations.
 
