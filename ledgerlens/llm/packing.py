@@ -13,6 +13,7 @@ Only lengths and checksums travel between tasks, never tokens or text.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose tokens a task remembers; others are encoded anew in each batch.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
 #: Stands between words that are encoded together; a word of its own for the tokenizer.
 MARK = "\x01"
 
@@ -44,6 +45,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         self.mark, = self._ids(MARK)
+        # With a suffix on the last token of each word, words of letters need no mark between them.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.has_last = bool(self.last.any())
         # Case and closing punctuation multiply the distinct words. Where the
         # tokenizer treats both apart from the letters, stems are enough.
         self.folds = all(np.array_equal(self._ids(a), np.concatenate([self._ids(x) for x in b]))
@@ -53,14 +60,30 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 1000):
-            some = [w for w in words[at:at + 1000] if MARK not in w]
+        plain, rest = [], []
+        for word in words:
+            letters = self.has_last and word.lower().isalpha() and unicodedata.is_normalized("NFC", word)
+            (plain if letters else rest).append(word)
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            ids = self._ids(" ".join(some))
+            stops = np.flatnonzero(self.last[ids]) + 1
+            if len(stops) == len(some):
+                self._divide(some, ids, stops.tolist(), 0)
+            else:  # the tokenizer takes some letter for something else
+                rest += some
+        for at in range(0, len(rest), 1000):
+            some = [w for w in rest[at:at + 1000] if MARK not in w]
             ids = self._ids(f" {MARK} ".join(some))
-            raw, start = ids.tobytes(), 0
-            for word, stop in zip(some, np.append(np.flatnonzero(ids == self.mark), len(ids)).tolist()):
-                self.known[word] = raw[4 * start:4 * stop]
-                start = stop + 1
-        self.known.update({w: self._ids(w).tobytes() for w in words if MARK in w})
+            self._divide(some, ids, [*np.flatnonzero(ids == self.mark).tolist(), len(ids)], 1)
+        self.known.update({w: self._ids(w).tobytes() for w in rest if MARK in w})
+
+    def _divide(self, words: list[str], ids: np.ndarray, stops: list[int], skip: int) -> None:
+        """Give each word its ids; ``skip`` ids stand between two words."""
+        raw, start = ids.tobytes(), 0
+        for word, stop in zip(words, stops):
+            self.known[word] = raw[4 * start:4 * stop]
+            start = stop + skip
 
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
@@ -92,7 +115,7 @@ class WordEncoder:
 _encoders: dict[str, WordEncoder] = {}
 
 
-def _groups(texts: pa.Array, max_chars: int = 1 << 22) -> Iterator[list[str]]:
+def _groups(texts: pa.Array, max_chars: int = 1 << 23) -> Iterator[list[str]]:
     held, size = [], 0
     for text in texts:
         held.append(text.as_py() or "")
