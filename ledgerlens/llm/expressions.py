@@ -11,3 +11,13 @@ from pyspark.sql import functions as F
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, also where ``use`` needs it for every array element."""
     return F.get(F.transform(F.array(value), use), 0)
+
+
+def rekeyed(*columns: Column | str) -> Column:
+    """The columns as one join key that no side is partitioned by yet.
+
+    Spark splits frequent keys of a join only if it shuffles both sides for
+    it. A side that was just grouped by the plain columns would keep its
+    partitions and so prevent that. The columns must not be NULL.
+    """
+    return F.struct(*columns)

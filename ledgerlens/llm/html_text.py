@@ -140,9 +140,16 @@ def main_text(model: ExtractionModel, html: Column | str, spark: SparkSession) -
 
 
 def sample_paragraphs(pages: DataFrame, html: str = "html", count: int = 300) -> list[str]:
-    """Paragraph texts of ``count`` pages, those with the smallest hash."""
-    rows = (pages.select(F.col(html).alias("html")).where(F.octet_length("html") < 200_000)
-            .orderBy(F.xxhash64("html"), "html").limit(count).collect())
+    """Paragraph texts of ``count`` pages, those with the smallest hash.
+
+    A first cut by hash leaves about twice as many as wanted, so what tasks
+    send to the driver doesn't grow with their number.
+    """
+    draw = F.pmod(F.xxhash64(*pages.columns), F.lit(1 << 30)) / float(1 << 30)
+    share = 2 * count / max(pages.count(), 1)
+    rows = (pages.select(F.col(html).alias("html"), draw.alias("draw"))
+            .where((F.col("draw") < share) & (F.octet_length("html") < 200_000))
+            .orderBy("draw", "html").limit(count).collect())
     texts = {text for row in rows for _, text in parse(row["html"]).blocks}
     return sorted(t for t in texts if t.count(" ") >= 8)
 

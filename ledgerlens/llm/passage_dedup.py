@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.expressions import rekeyed
 from ledgerlens.llm.textbytes import byte_codes, slices, span_hashes, word_spans
 
 _WORD = np.zeros(256, bool)
@@ -109,9 +110,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
              .select("id", "key", "unit", "u.digest", "u.words"))
     repeated = (units.groupBy("digest", "words")
                 .agg(F.min(F.struct("id", "key", "unit")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("digest", "words", F.col("first.key").alias("first_key"),
+                .where("n > 1").select(rekeyed("digest", "words").alias("same"), F.col("first.key").alias("first_key"),
                                        F.col("first.unit").alias("first_unit")))
-    later = (units.select("key", "unit", "digest", "words").join(repeated, ["digest", "words"])
+    later = (units.select("key", "unit", rekeyed("digest", "words").alias("same")).join(repeated, "same")
              .where("key <> first_key or unit <> first_unit")
              .groupBy("key").agg(F.collect_list("unit").alias("_units")))
     cut = (keyed.join(later.withColumnRenamed("key", "_key"), "_key", "left")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter, EqualTo, Filter, In,
                                     InputPartition, WriterCommitMessage)
 
+from ledgerlens.llm.expressions import rekeyed
 from ledgerlens.session import checkpoint_root
 
 #: Column and WARC header of everything but the payload.
@@ -189,10 +190,11 @@ def with_revisits(pages: DataFrame, page_id: str = "page_id", html: str = "html"
     html is an empty payload. Ids are reduced before the shuffle, and only
     payloads that occur twice are joined back.
     """
-    own = pages.withColumn("_digest", F.sha1(F.coalesce(html, F.lit(""))))
-    again = (own.where(F.octet_length(F.coalesce(html, F.lit(""))) >= min_bytes).groupBy("_digest")
-             .agg(F.max(page_id).alias("_last"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
-    return (own.join(again, "_digest", "left")
+    digest = F.sha1(F.coalesce(html, F.lit("")))
+    again = (pages.where(F.octet_length(F.coalesce(html, F.lit(""))) >= min_bytes).groupBy(digest.alias("digest"))
+             .agg(F.max(page_id).alias("_last"), F.count("*").alias("_n")).where("_n > 1")
+             .select(rekeyed("digest").alias("_digest"), "_last"))
+    return (pages.withColumn("_digest", rekeyed(digest)).join(again, "_digest", "left")
             .withColumn("refers_to", F.when(F.col("_last") != F.col(page_id), F.col("_last")))
             .drop("_digest", "_last"))
 
