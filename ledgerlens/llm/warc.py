@@ -14,7 +14,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -55,18 +57,66 @@ class WrittenArchive(WriterCommitMessage):
     path: str | None
 
 
-def read_headers(source: io.BufferedIOBase) -> dict[str, str] | None:
-    """Headers of the next block in lower case, its first line under ``""``; None at the end."""
+def gzip_member(record: bytes) -> bytes:
+    """``record`` compressed on its own, with both lengths in the header's field ``sl``.
+
+    Readers that know the field step to the next record without inflating.
+    """
+    deflate = zlib.compressobj(1, zlib.DEFLATED, -15)
+    body = deflate.compress(record) + deflate.flush()
+    return (b"\x1f\x8b\x08\x04\0\0\0\0\x04\xff" + struct.pack("<H2sHII", 12, b"sl", 8, len(body) + 32, len(record))
+            + body + struct.pack("<II", zlib.crc32(record), len(record)))
+
+
+class InflatedMember(io.RawIOBase):
+    """The gzip member that starts where ``source`` stands, inflated only as far as it is read."""
+
+    def __init__(self, source: io.BufferedReader):
+        self.source, self.start, self.inflate = source, source.tell(), zlib.decompressobj(31)
+        self.waiting = source.read(24)
+        known = self.waiting[3:4] == b"\x04" and self.waiting[12:14] == b"sl"
+        self.length = struct.unpack("<I", self.waiting[16:20])[0] if known else None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target) -> int:
+        while not self.inflate.eof:
+            data = self.waiting or self.source.read(1 << 14)
+            if not data:
+                raise EOFError("the last record is cut off")
+            found = self.inflate.decompress(data, len(target))
+            self.waiting = self.inflate.unconsumed_tail
+            if found:
+                target[:len(found)] = found
+                return len(found)
+        return 0
+
+    def end(self) -> int:
+        """Where the next member starts."""
+        if self.length is not None:
+            return self.start + self.length
+        while self.readinto(bytearray(1 << 16)):
+            pass
+        return self.source.tell() - len(self.inflate.unused_data)
+
+
+def read_headers(source: io.BufferedIOBase) -> dict | None:
+    """Headers of the next block in lower case, its first line under ``""``; None at the end.
+
+    ``size`` has the number of bytes read.
+    """
     line = source.readline()
     while line in (b"\r\n", b"\n"):
         line = source.readline()
     if not line:
         return None
-    found = {"": line.decode("utf-8", "replace").strip()}
+    found, size = {"": line.decode("utf-8", "replace").strip()}, len(line)
     while (line := source.readline()) not in (b"\r\n", b"\n", b""):
         name, _, value = line.decode("utf-8", "replace").partition(":")
         found[name.strip().lower()] = value.strip()
-    return found
+        size += len(line)
+    return found | {"size": size + len(line)}
 
 
 class WarcReader(DataSourceReader):
@@ -79,7 +129,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         store, root = _store(self.path)
         files = store.get_file_info(fs.FileSelector(root))
-        return [ArchiveFile(f.path) for f in sorted(files, key=lambda f: f.path) if f.path.endswith(".warc")] \
+        return [ArchiveFile(f.path) for f in sorted(files, key=lambda f: f.path) if f.path.endswith((".warc", ".warc.gz"))] \
             or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
@@ -87,21 +137,29 @@ class WarcReader(DataSourceReader):
             return
         store, _ = _store(self.path)
         with store.open_input_file(partition.path) as raw:
-            size, source = raw.size(), io.BufferedReader(raw, 1 << 20)
-            while (head := read_headers(source)) is not None:
+            size, source, at = raw.size(), io.BufferedReader(raw, 1 << 20), 0
+            while at < size:
+                source.seek(at)
+                packed = partition.path.endswith(".gz")
+                record = io.BufferedReader(member := InflatedMember(source), 1 << 14) if packed else source
+                head = read_headers(record)
+                if head is None:
+                    return
                 if not head[""].startswith("WARC/"):
                     raise ValueError(f"{partition.path}: no record starts with {head['']!r}")
                 row = [head.get(name.lower()) for name in HEADERS.values()]
-                start, length = source.tell(), int(head["content-length"])
-                if start + length > size:
+                length, taken = int(head["content-length"]), 0
+                after = None if packed else source.tell() + length
+                if after is not None and after > size:
                     raise ValueError(f"{partition.path}: the last record is cut off")
                 if all(row[list(HEADERS).index(c)] in some for c, some in self.wanted.items()):
-                    http = read_headers(source) if head.get("content-type", "").startswith("application/http") else {}
-                    declared = http.get("content-length") if http else None
-                    rest = start + length - source.tell()
-                    payload = source.read(rest) if self.with_payload and row[0] != "revisit" else None
-                    yield (*row, int(declared) if declared else rest, payload)
-                source.seek(start + length)
+                    http = {}
+                    if head.get("content-type", "").startswith("application/http"):
+                        http = read_headers(record) or {}
+                        taken = http["size"]
+                    payload = record.read(length - taken) if self.with_payload and row[0] != "revisit" else None
+                    yield (*row, int(http.get("content-length", length - taken)), payload)
+                at = member.end() if packed else after
 
 
 class FilteringWarcReader(WarcReader):
@@ -124,8 +182,8 @@ class WarcWriter(DataSourceWriter):
     the HTTP headers, with the payload's length, but not the payload.
     """
 
-    def __init__(self, path: str):
-        self.path, self.run = path, uuid.uuid4().hex
+    def __init__(self, path: str, compress: bool):
+        self.path, self.compress, self.run = path, compress, uuid.uuid4().hex
 
     def write(self, rows: Iterator) -> WrittenArchive:
         store, root = _store(self.path)
@@ -148,7 +206,8 @@ class WarcWriter(DataSourceWriter):
                       "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if again else None,
                       "Content-Type": "application/http;msgtype=response", "Content-Length": str(len(body))}
             lines = [f"{k}: {' '.join(v.split())}" for k, v in values.items() if v is not None]
-            target.write(("\r\n".join(["WARC/1.1", *lines]) + "\r\n\r\n").encode() + body + b"\r\n\r\n")
+            record = ("\r\n".join(["WARC/1.1", *lines]) + "\r\n\r\n").encode() + body + b"\r\n\r\n"
+            target.write(gzip_member(record) if self.compress else record)
         if target is not None:
             target.close()
         return WrittenArchive(name if target is not None else None)
@@ -158,7 +217,7 @@ class WarcWriter(DataSourceWriter):
         store, _ = _store(self.path)
         for m in messages:
             if m is not None and m.path:
-                store.move(m.path, m.path.removesuffix(".open") + ".warc")
+                store.move(m.path, m.path.removesuffix(".open") + (".warc.gz" if self.compress else ".warc"))
 
 
 class WarcSource(DataSource):
@@ -166,6 +225,7 @@ class WarcSource(DataSource):
 
     Option ``payload`` (default true) says whether to return payloads, and
     ``pushdown`` (default false) whether the session lets readers filter.
+    When writing, ``compress`` (default true) packs each record with gzip.
     """
 
     @classmethod
@@ -180,7 +240,7 @@ class WarcSource(DataSource):
         return kind(self.options["path"], self.options.get("payload", "true").lower() == "true")
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], self.options.get("compress", "true").lower() == "true")
 
 
 def with_revisits(pages: DataFrame, page_id: str = "page_id", html: str = "html", min_bytes: int = 0) -> DataFrame:
@@ -208,13 +268,13 @@ def _id(record_name: str) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url",
-                   html: str = "html", date: str = "1970-01-01T00:00:00Z", min_bytes: int = 0) -> None:
+                   html: str = "html", date: str = "1970-01-01T00:00:00Z", min_bytes: int = 0, compress: bool = True) -> None:
     """Archive every page into ``folder``: one response or revisit record each."""
     pages.sparkSession.dataSource.register(WarcSource)
     (with_revisits(pages, page_id, html, min_bytes)
      .select(_name(page_id).alias("record_id"), F.col(url).alias("target_uri"), F.lit(date).alias("warc_date"),
              _name("refers_to").alias("refers_to"), F.encode(F.coalesce(html, F.lit("")), "UTF-8").alias("payload"))
-     .write.format("warc").mode("append").save(folder))
+     .write.format("warc").option("compress", str(compress).lower()).mode("append").save(folder))
 
 
 def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:

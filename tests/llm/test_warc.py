@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.queries import archived_pages
-from ledgerlens.llm.warc import fresh_folder, read_archives, write_archives
+from ledgerlens.llm.warc import InflatedMember, fresh_folder, gzip_member, read_archives, write_archives
 
 #: Pages made up for the test: repeated, empty and NULL payloads, line ends that look like headers.
 PAGES = [(1, "http://a/1", "<p>x</p>"), (2, "http://a/2", "<p>x</p>"), (3, None, None), (4, "http://a/\r\nb", ""),
          (5, "http://a/5", "WARC/1.1\r\n\r\nContent-Length: 9\r\n\r\n\u00e9"), (6, "http://a/6", "y" * 3_000_000), (None, "http://a/7", "z")]
 
 
-def test_round_trip(spark):
+@pytest.mark.parametrize("compress", [True, False])
+def test_round_trip(spark, compress):
     folder = fresh_folder(spark, "warc-test")
-    write_archives(spark.createDataFrame(PAGES, "page_id long, url string, html string"), folder)
+    write_archives(spark.createDataFrame(PAGES, "page_id long, url string, html string"), folder, compress=compress)
     got = {r["record_id"]: r for r in read_archives(spark, folder).collect()}
     assert len(got) == len(PAGES)
     for key, _, html in PAGES:
@@ -30,6 +33,17 @@ def test_round_trip(spark):
         assert row["payload"] == (None if again else payload)
 
 
+def test_members_of_other_writers(spark):
+    """Plain gzip members without the length field."""
+    first, second = b"WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", b"next"
+    source = io.BufferedReader(io.BytesIO(gzip.compress(first) + gzip.compress(second)))
+    member = InflatedMember(source)
+    assert io.BufferedReader(member).read(8) == b"WARC/1.0"
+    source.seek(member.end())
+    assert gzip.decompress(source.read()) == second
+    assert gzip.decompress(gzip_member(first)) == first
+
+
 @pytest.mark.parametrize("pushed", ["false", "true"])
 def test_filters(spark, pushed):
     setting = "spark.sql.python.filterPushdown.enabled"
