@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose tokens a task remembers; others are encoded anew in each batch.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_500_000
 #: Stands between words that are encoded together; a word of its own for the tokenizer.
 MARK = "\x01"
 
