@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import round_ratio
@@ -49,6 +49,15 @@ def grand_total(df: DataFrame, value: Column) -> Column:
     return df.agg(value.alias("grand_total")).scalar()
 
 
+def total_of_groups(value: str) -> Column:
+    """Sum of ``value`` over all rows, beside each of them.
+
+    For results whose size is fixed by the domain: one task adds up the few
+    grouped rows, and the input behind them is read only once.
+    """
+    return F.sum(value).over(Window.partitionBy(F.lit(0)))
+
+
 def share_of_total(df: DataFrame, value: str, out: str,
                    total: Column | None = None) -> DataFrame:
     """Append ``out`` = 100 * value / total, rounded to 2 places.
@@ -68,7 +77,7 @@ def value_counts(df: DataFrame, col: str, out_value: str | None = None,
     """
     base = df.where(F.col(col).isNotNull())
     counts = base.groupBy(col).agg(F.count(F.lit(1)).alias(n))
-    out = share_of_total(counts, n, pct, total=grand_total(base, F.count(F.lit(1))))
+    out = share_of_total(counts, n, pct, total=total_of_groups(n))
     if out_value and out_value != col:
         out = out.withColumnRenamed(col, out_value)
     return sort_small(out, F.col(n).desc(), F.col(out_value or col).asc())

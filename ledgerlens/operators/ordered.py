@@ -119,11 +119,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
 
     Returns one row per group with columns ``q0, q1, ...`` (one per prob),
     exact decimals when ``value`` is decimal or integral. The table of wanted
-    positions is broadcast, so the cumulative counts of a large group stay
-    spread over many tasks. It has 2 x len(probs) rows per group, and is
-    counted first: beyond ``MAX_BROADCAST_LOOKUPS`` there are many groups,
-    each necessarily small, and Spark's grouped ``percentile`` is used
-    instead.
+    positions has 2 x len(probs) rows per group and is counted first. Up to
+    ``MAX_BROADCAST_LOOKUPS`` it is broadcast, so the cumulative counts of a
+    large group stay spread over many tasks; beyond that both sides are
+    shuffled on the group. The results are the same. A NULL group is a group.
     """
     g = list(group) or ["_all_rows"]
     if not group:
@@ -132,12 +131,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
               .groupBy(*g, value).agg(F.count(F.lit(1)).alias("_cnt")))
     cum = prefix_sum(counts, [F.col(c) for c in g] + [F.col(value)],
                      F.col("_cnt"), "_cum", num_buckets).checkpoint()
-    sizes = cum.groupBy(*g).agg(F.sum("_cnt").alias("_n"))
-    # Offsets of the groups within the global order: one row per group.
-    if sizes.count() * len(probs) * 2 > MAX_BROADCAST_LOOKUPS:
-        return _grouped_percentiles(df, value, probs, g).drop("_all_rows")
-    start = Window.orderBy(*g).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(start), F.lit(0)))
+    # A group's offset in the global order is what precedes its first value.
+    sizes = cum.groupBy(*g).agg(F.sum("_cnt").alias("_n"), F.min(F.col("_cum") - F.col("_cnt")).alias("_start"))
     prob_rows = F.explode(F.array(*[
         F.struct(F.lit(i).alias("_qi"), F.lit(str(p)).cast("decimal(10,6)").alias("_p"))
         for i, p in enumerate(probs)]))
@@ -147,10 +142,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                .withColumn("_lo", F.floor("_pos").cast("long"))
                .withColumn("_hi", F.ceil("_pos").cast("long"))
                .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    sides = targets.select(*g, "_qi", "_start", F.explode(F.array(
+    sides = targets.select(*g, "_qi", "_frac", "_start", F.explode(F.array(
         F.struct(F.lit(True).alias("_is_lo"), F.col("_lo").alias("_rank")),
         F.struct(F.lit(False).alias("_is_lo"), F.col("_hi").alias("_rank")))).alias("_s"))
-    sides = sides.select(*g, "_qi", "_start", "_s._is_lo", "_s._rank")
+    sides = sides.select(*g, "_qi", "_frac", "_start", "_s._is_lo", "_s._rank")
+    if sizes.count() * len(probs) * 2 <= MAX_BROADCAST_LOOKUPS:
+        sides = F.broadcast(sides)
     # Rank r falls in the distinct value whose cumulative count range
     # (cum - cnt, cum] within the group contains it. The cumulative side is
     # renamed so the self-derived join is unambiguous.
@@ -162,21 +159,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         on = cond if on is None else on & cond
     rel = F.col("_cum") - F.col("_start")
     within = (rel - F.col("_cnt") < F.col("_rank")) & (F.col("_rank") <= rel)
-    picked = (F.broadcast(sides).join(cum_r, on & within)
-              .groupBy(*g, "_qi")
+    picked = (sides.join(cum_r, on & within)
+              .groupBy(*g, "_qi", "_frac")
               .agg(F.max(F.when(F.col("_is_lo"), F.col("_v"))).alias("_vlo"),
                    F.max(F.when(~F.col("_is_lo"), F.col("_v"))).alias("_vhi")))
-    joined = (targets.join(picked, [*g, "_qi"])
-              .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
+    joined = picked.withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
     wide = joined.groupBy(*g).pivot("_qi", list(range(len(probs)))).agg(F.first("_q"))
     for i in range(len(probs)):
         wide = wide.withColumnRenamed(str(i), f"q{i}")
     return wide.drop("_all_rows")
-
-
-def _grouped_percentiles(df: DataFrame, value: str, probs: Sequence[float],
-                         group: Sequence[str]) -> DataFrame:
-    """Exact quantiles with one aggregation per group, for many small groups."""
-    agg = df.groupBy(*group).agg(
-        F.percentile(F.col(value).cast("double"), list(probs)).alias("_qs"))
-    return agg.select(*group, *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import flag_equal, round_ratio
 from ledgerlens.operators.aggregates import (
-    grand_total,
     share_of_total,
     sort_small,
     top_k,
+    total_of_groups,
     value_counts,
 )
 from ledgerlens.operators.binning import case_bands
@@ -208,7 +208,7 @@ def toss_overall(matches: DataFrame) -> DataFrame:
     flagged = matches.select(flag_equal("toss_winner", "winner").alias("toss_won_match"))
     counts = flagged.groupBy("toss_won_match").agg(F.count(F.lit(1)).alias("n"))
     return share_of_total(counts, "n", "percentage",
-                          total=grand_total(matches, F.count(F.lit(1)))
+                          total=total_of_groups("n")
                           ).transform(sort_small, "toss_won_match")
 
 

@@ -41,6 +41,7 @@ from ledgerlens.operators.aggregates import (
     share_of_total,
     sort_small,
     top_k,
+    total_of_groups,
     value_counts,
 )
 from ledgerlens.operators.binning import case_bands
@@ -133,11 +134,11 @@ def order_facts(orders: DataFrame, customers: DataFrame, payments: DataFrame,
                 items: DataFrame, products: DataFrame) -> ShopFacts:
     """Build the per-order aggregates from the raw shop tables."""
     clean = clean_orders(orders)
-    # Ids are unique in both lookups; stating it with a de-duplication lets
-    # the optimizer drop a lookup from reports that use none of its columns.
+    # Ids are unique in both lookups. Stating it for customers lets the
+    # optimizer drop that lookup where no column of it is used. Products are
+    # joined as they are: Spark splits a hot product only in a plain join.
     people = customers.select("customer_id", *CUSTOMER_COLUMNS).dropDuplicates(["customer_id"])
-    catalogue = (products.select("product_id", "product_category_name")
-                 .dropDuplicates(["product_id"]))
+    catalogue = products.select("product_id", "product_category_name")
     with_customer = clean.join(people, "customer_id", "left")
     pay = payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").alias("pv_sum"),
@@ -254,7 +255,7 @@ def repeat_vs_new(facts: ShopFacts) -> DataFrame:
                                                      _customer_type(F.col("orders")))
     counts = people.groupBy("customer_type").agg(F.count(F.lit(1)).alias("total_customers"))
     return share_of_total(counts, "total_customers", "percentage",
-                          total=grand_total(people, F.count(F.lit(1)))
+                          total=total_of_groups("total_customers")
                           ).transform(sort_small, "customer_type")
 
 
@@ -331,7 +332,7 @@ def payment_distribution(facts: ShopFacts) -> DataFrame:
     typed = facts.payment_types.where(F.col("payment_type").isNotNull())
     counts = typed.groupBy("payment_type").agg(F.sum("rows").alias("total_transactions"))
     return (share_of_total(counts, "total_transactions", "percentage",
-                           total=grand_total(typed, F.sum("rows")))
+                           total=total_of_groups("total_transactions"))
             .transform(sort_small, F.col("total_transactions").desc(), "payment_type"))
 
 
@@ -360,7 +361,7 @@ def delivery_status(facts: ShopFacts) -> DataFrame:
     counts = rows.groupBy(status.alias("delivery_status")).agg(
         F.sum("wide_rows").alias("total_orders"))
     return share_of_total(counts, "total_orders", "percentage",
-                          total=grand_total(rows, F.sum("wide_rows"))
+                          total=total_of_groups("total_orders")
                           ).transform(sort_small, "delivery_status")
 
 
@@ -412,8 +413,7 @@ def category_delivery_delay(orders: DataFrame, items: DataFrame,
     clean = clean_orders(orders).select(
         "order_id", "order_purchase_timestamp", "order_delivered_customer_date",
         "order_estimated_delivery_date")
-    catalogue = (products.select("product_id", "product_category_name")
-                 .dropDuplicates(["product_id"]))
+    catalogue = products.select("product_id", "product_category_name")
     rows = (items.select("order_id", "product_id").join(clean, "order_id")
             .join(catalogue, "product_id", "left")
             .withColumn("product_category_name",
@@ -440,8 +440,7 @@ def freight_share(orders: DataFrame, customers: DataFrame, items: DataFrame,
     clean = clean_orders(orders).select("order_id", "customer_id")
     people = (customers.select("customer_id", "customer_state")
               .dropDuplicates(["customer_id"]))
-    catalogue = (products.select("product_id", "product_category_name")
-                 .dropDuplicates(["product_id"]))
+    catalogue = products.select("product_id", "product_category_name")
     rows = (items.select("order_id", "product_id", "price", "freight_value")
             .join(clean, "order_id")
             .join(people, "customer_id", "left")
@@ -481,7 +480,7 @@ def late_orders(facts: ShopFacts) -> DataFrame:
     """Wide rows delivered a full day or more past the estimate, against distinct orders."""
     delay = days_floor(_estimate(), _delivered())
     agg = facts.orders.agg(
-        F.sum(F.when(delay > 0, F.col("wide_rows")).otherwise(F.lit(0))).alias("late_orders"),
+        F.coalesce(F.sum(F.when(delay > 0, F.col("wide_rows"))), F.lit(0)).alias("late_orders"),
         F.count_distinct("order_id").alias("orders"))
     return agg.select(F.col("late_orders").cast("long").alias("late_orders"),
                       round_ratio("late_orders", "orders").alias("late_order_pct"))

@@ -77,32 +77,47 @@ def _nearest(centres: list[list[float]], cols: list[str]) -> Column:
     return best
 
 
-def lloyd_refine(points: DataFrame, cols: list[str], cluster: str,
-                 max_iter: int = 50) -> DataFrame:
+def _distance(cols: list[str], centre: list[float]) -> Column:
+    return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)), F.lit(0.0))
+
+
+def lloyd_refine(points: DataFrame, cols: list[str], cluster: str, k: int) -> DataFrame:
     """Repeat Lloyd steps until each point's nearest cluster mean is its own.
 
     Every step is one distributed aggregation of k mean vectors followed by
-    a reassignment expression; it stops once no point changes cluster, so
-    the result satisfies the nearest-mean property exactly. Each step's
-    assignment is checkpointed to the session's checkpoint folder, so the
-    plan does not grow with the iterations and a lost executor recomputes
-    one step, not all of them.
+    a reassignment expression. A point only moves to a mean that is closer by
+    more than rounding, so each step lowers the total distance and the steps
+    come to an end. A cluster left without points starts anew at the point
+    farthest from its mean. Each step's assignment is checkpointed to the
+    session's checkpoint folder, so the plan does not grow with the steps and
+    a lost executor recomputes one of them.
     """
     checkpoint_root(points.sparkSession)
     current = points.checkpoint()
-    for _ in range(max_iter):
-        means = (current.groupBy(cluster).agg(*[F.avg(c).alias(c) for c in cols])
-                 .orderBy(cluster).collect())
-        labels = [r[cluster] for r in means]
-        centres = [[r[c] for c in cols] for r in means]
-        label_array = F.array(*[F.lit(int(x)) for x in labels])
-        relabel = F.element_at(label_array, _nearest(centres, cols) + 1)
+    while True:
+        means = current.groupBy(cluster).agg(*[F.avg(c).alias(c) for c in cols]).orderBy(cluster).collect()
+        centres = {int(r[cluster]): [r[c] for c in cols] for r in means}
+        own = F.lit(0.0)
+        for label, centre in centres.items():
+            own = F.when(F.col(cluster) == label, _distance(cols, centre)).otherwise(own)
+        empty = [label for label in range(k) if label not in centres]
+        if empty and means:
+            far = current.select(own.alias("_far"), *cols).orderBy(F.desc("_far"), *cols).first()
+            if far["_far"] > 0:
+                centres[empty[0]] = [far[c] for c in cols]
+        if not centres:
+            return current
+        labels = sorted(centres)
+        ordered = [centres[label] for label in labels]
+        nearest = F.least(*[_distance(cols, c) for c in ordered], F.lit(float("inf")))
+        label_array = F.array(*[F.lit(label) for label in labels])
+        relabel = F.when(nearest < own * (1 - 1e-12), F.element_at(label_array, _nearest(ordered, cols) + 1)
+                         ).otherwise(F.col(cluster))
         moved = current.withColumn("_next", relabel).checkpoint()
         changed = moved.where(F.col("_next") != F.col(cluster)).limit(1).count()
         current = moved.drop(cluster).withColumnRenamed("_next", cluster)
         if not changed:
-            break
-    return current
+            return current
 
 
 def rfm_clusters(orders: DataFrame, customers: DataFrame, payments: DataFrame,
@@ -121,7 +136,7 @@ def rfm_clusters(orders: DataFrame, customers: DataFrame, payments: DataFrame,
     model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-6, featuresCol="_features",
                    predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).drop("_features")
-    settled = lloyd_refine(assigned, zcols, "cluster")
+    settled = lloyd_refine(assigned, zcols, "cluster", k)
     return settled.select("customer_unique_id", "recency_days", "frequency", "monetary",
                           F.col("cluster").cast("int").alias("cluster"))
 

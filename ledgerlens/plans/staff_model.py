@@ -61,7 +61,7 @@ def attrition_scores(raw: DataFrame, folds: int = 3, seed: int = 17) -> DataFram
     export does not create a separate category. Rows without a label are
     scored but never used for training.
     """
-    rows = raw.dropDuplicates().dropDuplicates(["EmployeeNumber"])
+    rows = raw.dropDuplicates(["EmployeeNumber"])
     prepared = rows.select(
         F.col("EmployeeNumber").alias("employee_number"),
         F.when(F.col("Attrition").isNull(), F.lit(None))

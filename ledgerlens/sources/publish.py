@@ -1,19 +1,20 @@
 """Publishing results as named tables.
 
-A published table is an external Parquet table at a folder under the
-session's output root (see ``ledgerlens.session``). Publishing creates the
-table if it is missing and then replaces its contents with
-``INSERT OVERWRITE ... BY NAME``, so columns are matched by name, not
-position, and rerunning a stopped job writes the same table again.
+A published table is an external Parquet table. Each run writes a new folder
+under the session's output root (see ``ledgerlens.session``), and the table
+only points there once everything is written. A run that fails leaves the
+earlier table as it was. Folders of earlier runs stay for readers that still
+use them; removing them is up to the owner of the storage.
 
 A table may be partitioned by a low-cardinality column (a year or season),
-so later reads that filter on it skip whole folders. The overwrite replaces
-every partition: static partition-overwrite mode is used for the insert
-whatever the session's default, so no stale partition survives a rerun.
+so later reads that filter on it skip whole folders. Rows are gathered by that
+column before the write, so a partition gets few files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import table_location
@@ -23,9 +24,6 @@ def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
-
 def publish_table(spark: SparkSession, df: DataFrame, name: str,
                   location: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as table ``name``, replacing earlier contents; return the table.
@@ -33,18 +31,15 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str,
     The returned table has ``df``'s column order (a partition column is
     stored last, so it is selected back into place).
     """
-    where = location or table_location(spark, name)
+    where = f"{location or table_location(spark, name)}/{uuid.uuid4().hex}"
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(where)
+    else:
+        df.write.parquet(where)
     partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({_ddl(df)}) "
-              f"USING parquet{partitioned} LOCATION '{where}'")
-    view = f"_incoming_{name}"
-    df.createOrReplaceTempView(view)
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "static")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE `{name}` BY NAME SELECT * FROM `{view}`")
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
-        spark.catalog.dropTempView(view)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.sql(f"CREATE TABLE `{name}` ({_ddl(df)}) USING parquet{partitioned} LOCATION '{where}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE `{name}`")
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*[f"`{c}`" for c in df.columns])
