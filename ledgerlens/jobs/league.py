@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import league
+from ledgerlens.plans import league, league_chase, league_slices
 from ledgerlens.sources.publish import publish_table
 from ledgerlens.sources.tables import read_raw
 
@@ -121,3 +121,16 @@ def league_phase_scoring(spark, data_dir):
 
 def league_bowler_economy(spark, data_dir):
     return league.bowler_economy(read_raw(spark, data_dir, "league_deliveries"))
+
+
+def league_partnership_runs(spark, data_dir):
+    return league_slices.partnership_runs(read_raw(spark, data_dir, "league_deliveries"))
+
+
+def league_dashboard_slices(spark, data_dir):
+    return league_slices.dashboard_slices(matches(spark, data_dir), read_raw(spark, data_dir, "league_deliveries"))
+
+
+def league_chase_win_model(spark, data_dir):
+    return league_chase.chase_win_probability(read_raw(spark, data_dir, "league_deliveries"),
+                                              read_raw(spark, data_dir, "league_matches"))

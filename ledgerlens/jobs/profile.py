@@ -1,4 +1,4 @@
-"""Profiling job over the nine raw tables."""
+"""Profiling job over the nine exported tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from ledgerlens.plans.profile import profile_tables
 from ledgerlens.sources.schemas import RAW_TABLES
 from ledgerlens.sources.tables import read_as_stored
 
+#: The tables that arrive as exports; employment dates are kept in the warehouse itself.
+EXPORTED_TABLES = [name for name in RAW_TABLES if name != "staff_employment"]
+
 
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns, types as stored, row counts and filled/missing values per column."""
-    return profile_tables({name: read_as_stored(spark, data_dir, name) for name in RAW_TABLES})
+    return profile_tables({name: read_as_stored(spark, data_dir, name) for name in EXPORTED_TABLES})

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import retail
+from ledgerlens.plans import retail, retail_baskets
 from ledgerlens.sources.publish import publish_table
 from ledgerlens.sources.tables import read_raw
 
 CLEAN_TABLE = "retail_lines_clean"
 DEDUP_TABLE = "retail_lines_dedup"
+CUSTOMER_TABLE = "retail_customers"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +182,16 @@ def retail_ship_delay(spark, data_dir):
 
 def retail_customer_retention(spark, data_dir):
     return retail.customer_retention(lines(spark, data_dir))
+
+
+def retail_basket_size(spark, data_dir):
+    return retail_baskets.basket_size(lines(spark, data_dir))
+
+
+def retail_bought_together(spark, data_dir):
+    return retail_baskets.bought_together(lines(spark, data_dir))
+
+
+def retail_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one clean record per customer."""
+    return publish_table(spark, retail_baskets.customer_master(lines(spark, data_dir)), CUSTOMER_TABLE)

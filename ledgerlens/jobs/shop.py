@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import shop, shop_models
+from ledgerlens.plans import shop, shop_buyers, shop_models
 from ledgerlens.session import table_location
 from ledgerlens.sources.csv import csv_sink
 from ledgerlens.sources.publish import publish_table
@@ -12,6 +12,8 @@ from ledgerlens.sources.tables import read_raw
 
 MASTER_TABLE = "shop_master"
 MASTER_EXPORT = "shop_master_csv"
+PAYMENT_CHECK_TABLE = "shop_payment_check"
+PAYMENT_MISMATCH_TABLE = "shop_payment_mismatches"
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +162,17 @@ def shop_freight_share(spark, data_dir):
                               read_raw(spark, data_dir, "shop_customers"),
                               read_raw(spark, data_dir, "shop_order_items"),
                               read_raw(spark, data_dir, "shop_products"))
+
+
+def shop_cohort_value(spark, data_dir):
+    return shop_buyers.cohort_value(orders(spark, data_dir), read_raw(spark, data_dir, "shop_customers"),
+                                    read_raw(spark, data_dir, "shop_payments"))
+
+
+def shop_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the comparison of every order, and from it the orders that don't match."""
+    checked = publish_table(spark, shop_buyers.payment_reconciliation(
+        orders(spark, data_dir), read_raw(spark, data_dir, "shop_order_items"),
+        read_raw(spark, data_dir, "shop_payments")), PAYMENT_CHECK_TABLE)
+    publish_table(spark, checked.where("result <> 'matched'"), PAYMENT_MISMATCH_TABLE)
+    return checked

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import staff, staff_model
+from ledgerlens.plans import staff, staff_model, staff_trends
 from ledgerlens.sources.publish import publish_table
 from ledgerlens.sources.tables import read_raw
 
@@ -100,3 +100,11 @@ def staff_attrition_by_travel(spark, data_dir):
 
 def staff_promotion_gap(spark, data_dir):
     return staff.by_promotion_gap(records(spark, data_dir))
+
+
+def staff_attrition_drivers(spark, data_dir):
+    return staff_trends.attrition_drivers(records(spark, data_dir))
+
+
+def staff_monthly_turnover(spark, data_dir):
+    return staff_trends.monthly_turnover(read_raw(spark, data_dir, "staff_employment"), records(spark, data_dir))

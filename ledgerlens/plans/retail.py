@@ -71,6 +71,15 @@ def date_problems(lines: DataFrame) -> DataFrame:
     )
 
 
+def strict_date(col: str, allow_null: bool = False) -> Column:
+    """The date in text column ``col``; one that doesn't parse stops the job."""
+    parsed = parse_date(col)
+    bad = parsed.isNull() if not allow_null else (F.col(col).isNotNull() & parsed.isNull())
+    return F.when(bad, F.raise_error(F.concat(
+        F.lit(f"unparseable {col}: "), F.coalesce(F.col(col), F.lit("NULL"))))
+    ).otherwise(parsed).cast("date")
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Typed order lines for the retail reports.
 
@@ -79,16 +88,9 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     English ``order_month_name``. Text and money are unchanged; repeated rows
     are kept. A date that does not parse raises an error when the plan runs.
     """
-    def strict(col: str, allow_null: bool) -> Column:
-        parsed = parse_date(col)
-        bad = parsed.isNull() if not allow_null else (F.col(col).isNotNull() & parsed.isNull())
-        return F.when(bad, F.raise_error(F.concat(
-            F.lit(f"unparseable {col}: "), F.coalesce(F.col(col), F.lit("NULL"))))
-        ).otherwise(parsed).cast("date")
-
     out = (drop_columns(lines, ["postal_code"])
-           .withColumn("order_date", strict("order_date", allow_null=False))
-           .withColumn("ship_date", strict("ship_date", allow_null=True)))
+           .withColumn("order_date", strict_date("order_date"))
+           .withColumn("ship_date", strict_date("ship_date", allow_null=True)))
     return out.withColumns({
         "order_year": F.year("order_date"),
         "order_month_num": F.month("order_date"),
@@ -98,14 +100,14 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 # The characters trimmed from both ends of text: space, tab, line feed,
 # vertical tab, form feed and carriage return.
-_WHITESPACE = " \t\n\u000b\f\r"
+WHITESPACE = " \t\n\u000b\f\r"
 
 
 def deduplicate_lines(lines: DataFrame) -> DataFrame:
     """Trim every text column, turn blank text into NULL and keep each
     distinct row once. Numeric columns keep their exact values and types."""
     trimmed = lines.select(*[
-        (F.nullif(F.btrim(F.col(f.name), F.lit(_WHITESPACE)), F.lit(""))
+        (F.nullif(F.btrim(F.col(f.name), F.lit(WHITESPACE)), F.lit(""))
          .alias(f.name)) if f.dataType.simpleString() == "string" else F.col(f.name)
         for f in lines.schema.fields
     ])

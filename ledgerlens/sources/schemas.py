@@ -8,6 +8,7 @@ loudly at the scan instead of producing silently different numbers.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -78,6 +79,8 @@ STAFF_RECORDS = _schema(
     ("YearsSinceLastPromotion", I),
 )
 
+STAFF_EMPLOYMENT = _schema(("EmployeeNumber", L), ("HireDate", DateType()), ("ExitDate", DateType()))
+
 LEAGUE_MATCHES = _schema(
     ("id", L), ("season", I), ("city", S), ("date", S), ("match_type", S),
     ("player_of_match", S), ("venue", S), ("team1", S), ("team2", S),
@@ -102,6 +105,7 @@ RAW_TABLES: dict[str, StructType] = {
     "shop_payments": SHOP_PAYMENTS,
     "shop_products": SHOP_PRODUCTS,
     "staff_records": STAFF_RECORDS,
+    "staff_employment": STAFF_EMPLOYMENT,
     "league_matches": LEAGUE_MATCHES,
     "league_deliveries": LEAGUE_DELIVERIES,
 }
