@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.expressions import rekeyed
 from ledgerlens.session import checkpoint_root
 
 
@@ -16,7 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller ones, until the links form stars around the smallest nodes. The
     number of rounds grows with the logarithm of the longest chain. Each
     round is checkpointed, so a lost executor never repeats earlier rounds.
-    The smallest node itself is not listed; nor is a node without links.
+    The smallest node itself is not listed; nor is a node without links. A
+    node with very many links is reduced before each shuffle for its minimum,
+    and Spark can split it in the joins.
     """
     checkpoint_root(links.sparkSession)
     current = (links.where("a <> b")
@@ -29,8 +32,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low"))
-        upward = (current.join(low.select(F.col("a").alias("b"), "low"), "b")
+        upward = (current.select("a", "b", rekeyed("b").alias("key"))
+                  .join(low.select(rekeyed("a").alias("key"), "low"), "key")
                   .select("a", F.least("b", "low").alias("b")))
         low = upward.groupBy("a").agg(F.min("b").alias("low"))
-        current = (upward.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        current = (upward.select("b", rekeyed("a").alias("key"))
+                   .join(low.select(rekeyed("a").alias("key"), "low"), "key").where("b <> low")
+                   .select(F.col("b").alias("a"), F.col("low").alias("b"))
                    .union(low.select("a", F.col("low").alias("b"))).distinct().checkpoint())
