@@ -100,15 +100,19 @@ def league_kpi_cards(spark, data_dir):
     return league.kpi_cards(matches(spark, data_dir), deliveries(spark, data_dir))
 
 
-def league_team_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest team's record over the three latest seasons (the default slice).
+def league_team_slice(spark: SparkSession, data_dir: str, team: str | None = None,
+                      seasons: list[int] | None = None) -> DataFrame:
+    """A team's record over some seasons; by default the busiest team's over the three latest.
 
     Only the chosen team name and season numbers come back to the driver.
     """
     m = matches(spark, data_dir)
-    team = league.busiest_team(m).first()
-    seasons = [r["season"] for r in league.recent_seasons(m, 3).collect()]
-    return league.team_slice(m, team["team"] if team else "", seasons)
+    if team is None:
+        busiest = league.busiest_team(m).first()
+        team = busiest["team"] if busiest else ""
+    if seasons is None:
+        seasons = [r["season"] for r in league.recent_seasons(m, 3).collect()]
+    return league.team_slice(m, team, seasons)
 
 
 def league_team_season_record(spark, data_dir):

@@ -83,15 +83,16 @@ def staff_attrition_model(spark, data_dir):
     return staff_model.attrition_scores(records(spark, data_dir))
 
 
-def staff_sliced_role_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role attrition within the two largest departments (the default slice).
+def staff_sliced_role_rates(spark: SparkSession, data_dir: str, departments: list[str] | None = None) -> DataFrame:
+    """Role attrition within some departments, by default the two largest.
 
     Only the chosen department names, at most two values, come back to the
     driver to build the filter.
     """
     raw = records(spark, data_dir)
-    chosen = [r["Department"] for r in staff.largest_departments(raw, 2).collect()]
-    return staff.sliced_role_rates(raw, chosen)
+    if departments is None:
+        departments = [r["Department"] for r in staff.largest_departments(raw, 2).collect()]
+    return staff.sliced_role_rates(raw, departments)
 
 
 def staff_attrition_by_travel(spark, data_dir):

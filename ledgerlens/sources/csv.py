@@ -25,7 +25,7 @@ _WRITE_OPTIONS = {
 }
 
 # Text tokens read as missing values, besides the empty field.
-MISSING_TOKENS = ("NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "-NaN", "n/a")
+MISSING_TOKENS = ("NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None")
 
 
 def csv_sink(df: DataFrame, path: str, quote_all: bool = False) -> None:
@@ -37,23 +37,56 @@ def csv_sink(df: DataFrame, path: str, quote_all: bool = False) -> None:
     df.write.mode("overwrite").options(**opts).csv(path)
 
 
+def csv_text(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS,
+             multi_line: bool = True) -> DataFrame:
+    """CSV with a header as text columns; empty fields and ``missing`` tokens become NULL.
+
+    Set ``multi_line`` to false for files whose fields never hold line
+    breaks. Spark can then read one large file in many tasks.
+    """
+    raw = (spark.read.options(header="true", escape='"', quote='"', multiLine=str(multi_line).lower(),
+                              inferSchema="false", encoding="UTF-8")
+           .csv(path))
+    return raw.select(*[F.when(~F.col(f"`{c}`").isin("", *missing), F.col(f"`{c}`")).alias(c) for c in raw.columns])
+
+
+def column_types(text: DataFrame) -> list[tuple[str, str, int, int]]:
+    """Name, inferred type, rows and filled fields of every column of text, judged over all rows.
+
+    A column is 'bigint' if all its fields are whole numbers within 64 bits
+    (leading zeros allowed), else 'double' if all are decimal numbers, else
+    'string', as it is when nothing is filled. Blanks around numbers don't matter.
+    """
+    found = [F.count(F.lit(1))]
+    for c in text.columns:
+        value = F.trim(F.col(f"`{c}`"))
+        whole = value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()
+        number = value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+        found += [F.count(value), F.count_if(whole), F.count_if(number)]
+    rows, *counts = text.agg(*[f.alias(str(i)) for i, f in enumerate(found)]).first()
+    return [(c, "string" if not filled else "bigint" if whole == filled else "double" if number == filled else "string",
+             rows, filled)
+            for c, filled, whole, number in zip(text.columns, counts[::3], counts[1::3], counts[2::3])]
+
+
+def typed(text: DataFrame, types: Sequence[tuple]) -> DataFrame:
+    """``text`` with the types that ``column_types`` found."""
+    return text.select(*[(F.col(f"`{c}`") if kind == "string" else F.trim(F.col(f"`{c}`")).cast(kind)).alias(c)
+                         for c, kind, *_ in types])
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
-             missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+             missing: Sequence[str] = MISSING_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header.
 
     With ``schema``, columns are taken by header name and cast to the
     declared types, so a file whose columns come in another order, or with
-    extra columns, still loads correctly. Without it, every column is text.
-    Empty fields and the ``missing`` tokens become NULL.
+    extra columns, still loads correctly. Without it, types are inferred from
+    all rows, which takes one more pass. See ``csv_text`` for the rest.
     """
-    raw = (spark.read.options(header="true", escape='"', quote='"', multiLine="true",
-                              inferSchema="false", encoding="UTF-8")
-           .csv(path))
-    cleaned = [F.when(F.col(f"`{c}`").isin(*missing), F.lit(None)).otherwise(F.col(f"`{c}`"))
-               .alias(c) for c in raw.columns]
-    raw = raw.select(*cleaned)
+    raw = csv_text(spark, path, missing, multi_line)
     if schema is None:
-        return raw
+        return typed(raw, column_types(raw))
     missing_cols = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing_cols:
         raise ValueError(f"CSV at {path} lacks columns {missing_cols}")
