@@ -36,16 +36,33 @@ from ledgerlens.sources.tables import stream_raw, table_path
 _BATCH = "_batch_id"
 # Bump when a job's logic changes without changing its result schema, so
 # that runs start new state instead of resuming the old query's.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
-def _write_changes(path: str):
+# Keeps state on the executors' disks, so the keys seen may outgrow their memory.
+_STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def _write_changes(where: str, keys: Sequence[str], schema: StructType):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(_BATCH, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH).parquet(path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH).parquet(where + "/changes"))
+        compact(batch.sparkSession, where, keys, schema)
     return write
 
 
+def _start(writer, spark: SparkSession):
+    """Start the query with its own state store setting; the session keeps its."""
+    name, provider = _STATE_STORE
+    before = spark.conf.get(name)
+    spark.conf.set(name, provider)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, before)
+
+
 def _partition_ids(spark: SparkSession, folder: str, column: str) -> list[int]:
     """Ids of the ``column=<id>`` sub-folders of ``folder`` (none if it is missing).
 
@@ -127,22 +144,21 @@ def maintain(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], jo
     """Run the streaming aggregation ``aggregated`` into its change table.
 
     With ``until_caught_up`` the query processes everything available and
-    stops (a restartable incremental batch), then compacts the change log
-    when enough batches have accumulated; otherwise it keeps running with an
-    ``interval`` trigger and the caller reads the result while it runs.
-    Returns the current result table.
+    stops (a restartable incremental batch). Otherwise it keeps running with
+    an ``interval`` trigger, and this call returns once it has caught up with
+    what was there. Either way the change log is compacted as batches pile up.
+    Returns the current result table; ``latest_versions`` reads it anew.
     """
     where = state_location(spark, job, *sources,
                            definition=f"{STATE_VERSION}|{aggregated.schema.simpleString()}")
     writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(_write_changes(where + "/changes"))
+              .foreachBatch(_write_changes(where, keys, aggregated.schema))
               .option("checkpointLocation", where + "/checkpoint")
               .queryName(f"{job}_{where.rsplit('/', 1)[-1]}"))
     if until_caught_up:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        compact(spark, where, keys, aggregated.schema)
+        _start(writer.trigger(availableNow=True), spark).awaitTermination()
     else:
-        writer.trigger(processingTime=interval).start()
+        _start(writer.trigger(processingTime=interval), spark).processAllAvailable()
     return latest_versions(spark, where, keys, aggregated.schema)
 
 

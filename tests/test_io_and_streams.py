@@ -123,3 +123,24 @@ def test_republishing_a_partitioned_table_leaves_no_stale_partition(spark):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     assert [tuple(r) for r in table.collect()] == [(2022, "c")]
     assert table.columns == ["y", "v"]
+
+
+def test_a_running_stream_writes_snapshots_and_keeps_state_on_disk(spark, odd_dir, monkeypatch):
+    from ledgerlens.session import state_location
+    from ledgerlens.sources.tables import stream_raw
+    monkeypatch.setattr(live, "SNAPSHOT_EVERY", 2)
+    data = tempfile.mkdtemp(prefix="arrivals-")
+    folder = os.path.join(data, "shop_orders.parquet")
+    os.makedirs(folder)
+    _split(os.path.join(odd_dir, "shop_orders.parquet"), folder, 4)
+    plan = live.daily_order_status(stream_raw(spark, data, "shop_orders", files_per_batch=1))
+    result = live.maintain(spark, plan, ["purchase_date", "order_status"], "running_check", [data],
+                           until_caught_up=False, interval="0 seconds")
+    for query in spark.streams.active:
+        query.stop()
+    orders = spark.read.parquet(os.path.join(odd_dir, "shop_orders.parquet"))
+    assert result.agg(F.sum("orders")).first()[0] == orders.select("order_id").distinct().count()
+    where = state_location(spark, "running_check", data, definition=f"{live.STATE_VERSION}|{plan.schema.simpleString()}")
+    assert os.listdir(where + "/snapshots")
+    states = [name for _, _, names in os.walk(where + "/checkpoint/state") for name in names]
+    assert any(name.endswith((".zip", ".changelog")) for name in states)
