@@ -55,9 +55,11 @@ HEX = CharacterClass("0123456789abcdef", 3.0)
 GENERAL = CharacterClass("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-", 3.9)
 #: Strings worth measuring: long, with digits and letters.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: A part of a path or of a hyphenated name: a short lower-case word or number. Keys mix letters and digits.
+_PART = "(?:[a-z]{1,15}|[0-9]{1,4})"
 #: Shapes that look random but are no secrets: UUIDs, placeholders, counting sequences, paths.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i)example|placeholder|changeme|xxxx"
-           r"|0123456789|abcdefgh|^/?([a-z]+[/_-]){2,}[a-z0-9]*$")
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|placeholder|changeme|xxxx"
+           rf"|0123456789|abcdefgh)|^/?(?:{_PART}[/_-]){{2,}}{_PART}?$")
 
 
 def _located(text: Column, pattern: str) -> Column:
