@@ -55,9 +55,47 @@ class UrlRule:
         return whole
 
 
-#: Hosts of spam, gambling, adult and tracking sites, by words that stand alone in the host name.
-UNWANTED_HOSTS = [UrlRule(f"||{words}^", "block") for words in
-                  ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")]
+@dataclass(frozen=True)
+class HostRule(UrlRule):
+    """Applies where the host has ``pattern`` as whole words, or anywhere if it starts with ``*``."""
+
+    def regex(self) -> re.Pattern[str]:
+        if self.pattern.startswith("*"):
+            return re.compile("[^/]*" + re.escape(self.pattern[1:]))
+        return re.compile(rf"(?:[^/]*[^a-z0-9/])?{re.escape(self.pattern)}(?![a-z0-9])")
+
+    def tokens(self) -> list[str]:
+        return [] if self.pattern.startswith("*") else _TOKEN.findall(self.pattern)
+
+
+@dataclass(frozen=True)
+class FolderRule(UrlRule):
+    """Applies where ``pattern`` is a whole part of the path, in any case."""
+
+    def regex(self) -> re.Pattern[str]:
+        return re.compile(rf"[^/]*/(?:.*/)?{re.escape(self.pattern)}(?:/|$)", re.DOTALL | re.IGNORECASE)
+
+    def tokens(self) -> list[str]:
+        return _TOKEN.findall(self.pattern)
+
+
+#: Words in the names of gambling, adult, spam, and advertising or tracking hosts.
+UNWANTED_WORDS = """
+    bets betting blackjack casino casinos gambling jackpot poker roulette slots sportsbook
+    adult adults camgirls erotic escorts hentai milf nude nudes porn porno sex xxx
+    cialis levitra payday pills spam spammer viagra warez
+    ads adserver adservice adtrack advertising banners clicktrack doubleclick popunder popups telemetry tracker trackers
+    tracking""".split()
+#: Words that mean the same inside of longer ones, as in bestcasino.
+UNWANTED_PARTS = ["casino", "pornhub", "sportsbet", "viagra"]
+#: Parts of a path that only such pages have.
+UNWANTED_FOLDERS = ["ads", "adserver", "casino", "porn", "viagra", "xxx"]
+#: Harmless names with one of these words; they are longer, so they win.
+HARMLESS_NAMES = ["adult-education", "adult-learning", "adult-literacy", "bug-tracker", "issue-tracker", "issues-tracker",
+                  "parcel-tracking", "sex-education"]
+#: What is said about hosts and paths that no other rule names.
+UNWANTED = [*[HostRule(w, "block") for w in UNWANTED_WORDS], *[HostRule(f"*{w}", "block") for w in UNWANTED_PARTS],
+            *[FolderRule(w, "block") for w in UNWANTED_FOLDERS], *[HostRule(w, "allow") for w in HARMLESS_NAMES]]
 
 
 def domain_rule(host: str, path: str, verdict: str) -> UrlRule:
@@ -81,7 +119,7 @@ def token_counts(urls: DataFrame, tokens: list[str]) -> dict[str, int]:
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", otherwise: str = "allow",
-               fallback: list[UrlRule] = UNWANTED_HOSTS) -> DataFrame:
+               fallback: list[UrlRule] = UNWANTED) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
     Of the ``rules`` that match, the one with the longest name or pattern

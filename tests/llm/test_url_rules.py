@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from ledgerlens.llm.queries import DOMAIN_RULES, page_url_verdicts
-from ledgerlens.llm.url_rules import UNWANTED_HOSTS, UrlRule, judge_urls
+from ledgerlens.llm.url_rules import UNWANTED_FOLDERS, UNWANTED_PARTS, UNWANTED_WORDS, UrlRule, judge_urls
 
 URLS = [None, "", "no host", "://", "http://ORG", "http://org/", "https://a.Example.org/es/1?x", "https://example.org/en/1234",
         "https://notexample.org/es/", "http://example.org:80/es/", "http://x.com/fr/#a", "http://x.com/de/", "http://com/de",
@@ -34,11 +36,24 @@ def test_matches_every_rule_tried(spark, tiny_dir):
     for url, row in pairs:
         host, path, rule, verdict = expected(url)
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule), url
-        unwanted = any(host.startswith(u.pattern[2:-1] + ".") or f".{u.pattern[2:-1]}." in host for u in UNWANTED_HOSTS)
+        unwanted = (set(re.split("[^a-z0-9]+", host)) & set(UNWANTED_WORDS) or any(w in host for w in UNWANTED_PARTS)
+                    or set(path.lower().split("/")) & set(UNWANTED_FOLDERS))
         assert row["verdict"] == (verdict or ("block" if unwanted else "allow")), url
     assert judge_urls(pages.limit(0), DOMAIN_RULES).count() == 0
 
 
+def test_unwanted_hosts_by_their_words(spark):
+    """Addresses made up for the test."""
+    block = ["http://casino-wins.example.com/", "https://best-casino.net", "http://bestcasino.net/en", "http://www.online.poker/x",
+             "http://ads.news.example/", "http://tracker7.ads-net.example/", "http://my-pills-shop.example/a", "http://news.example/ADS/1",
+             "http://free-xxx.example:80/", "http://spam-farm.example.org/"]
+    allow = ["http://news.example/pills-recalled", "http://adsorption.example/", "http://alphabets.example/", "http://essex.example/",
+             "http://adult-education.example/", "http://news.example/casino-royale-review", "http://roads.example/loads/", "http://ad.example/"]
+    pages = spark.createDataFrame([(u,) for u in block + allow], "url string")
+    got = {r["url"]: r["verdict"] for r in judge_urls(pages, []).collect()}
+    assert got == dict.fromkeys(block, "block") | dict.fromkeys(allow, "allow")
+
+
 def test_patterns(spark):
     """Patterns made up for the test, with and without a literal token."""
     rules = [UrlRule("/ads/*.gif", "block"), UrlRule("*track*", "block"), UrlRule("||shop.net^cart^", "allow")]
