@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from ledgerlens.llm.passage_dedup import remove_repeated_passages
 
 PASSAGE = " ".join(f"Shared{i} words stand here in one sentence." for i in range(12))
@@ -20,6 +22,30 @@ def test_later_copies_go(spark):
     assert got[2]["removed"][0][0] == 0
 
 
+def test_passages_inside_long_sentences(spark):
+    """Documents made up for the test: text without any stop, with blanks between words and without."""
+    rng = random.Random(5)
+    for blank, letters, length in ((" ", None, 60), ("", range(0x4E00, 0x5E00), 120)):
+        def some(n):
+            return blank.join(chr(rng.choice(letters)) if letters else f"w{rng.randrange(10**6)}" for _ in range(n))
+        shared = [some(length) for _ in range(40)]
+        texts = [blank.join([some(37), x, some(23)]) for x in shared] + [blank.join([some(11), x, some(41)]) for x in shared]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r["doc_id"]: r for r in remove_repeated_passages(docs).collect()}
+        assert all(got[i]["text"] == texts[i] for i in range(40))
+        for i, passage in enumerate(shared, 40):
+            assert got[i]["removed"], passage
+            assert all(texts[i][a:b].strip() in passage for a, b in got[i]["removed"])
+
+
+def test_common_phrases_stay(spark):
+    """Sentences made up for the test of phrases that also stand elsewhere, each in other company."""
+    phrases = [" ".join(f"p{k}x{i}" for i in range(6)) for k in range(61)]
+    texts = [" ".join(phrases[k * step % 61] for k in range(12)) for step in range(1, 21)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["text"] for r in sorted(remove_repeated_passages(docs).collect())] == texts
+
+
 def test_odd_rows(odd_docs):
     got = remove_repeated_passages(odd_docs).collect()
     before = {(r["doc_id"], r["text"]) for r in odd_docs.collect()}
