@@ -88,21 +88,24 @@ def _text_slices(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def _sampled(labelled: DataFrame, label: str, text: str, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each label, picked by a hash of the text."""
-    sizes = labelled.groupBy(label).count().collect()
+    """About ``per_language`` different texts of each label, picked by a hash of the text.
+
+    Copies are picked or left together, so they are neither counted nor kept.
+    """
+    sizes = labelled.groupBy(label).agg(F.approx_count_distinct(F.xxhash64(text)).alias("texts")).collect()
     share = F.lit(0.0)
     for row in sizes:
-        share = F.when(F.col(label) == row[label], F.lit(per_language / row["count"])).otherwise(share)
+        share = F.when(F.col(label) == row[label], F.lit(per_language / row["texts"])).otherwise(share)
     draw = F.pmod(F.xxhash64(text), F.lit(1 << 20)) / float(1 << 20)
-    return labelled.where(draw < share)
+    return labelled.where(draw < share).dropDuplicates([label, text])
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang",
         per_language: int = 2000) -> LanguageModel:
     """Learn a model from rows that have a label and a text.
 
-    ``per_language`` bounds the training sample: languages with more rows
-    contribute about that many. Rows without a label or text are ignored; no
+    ``per_language`` bounds the training sample: languages with more
+    different texts contribute about that many. Rows without a label or text are ignored; no
     labelled rows at all give a model that answers ``und``.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()

@@ -24,3 +24,14 @@ def test_odd_rows(spark, odd_docs):
         assert row["f"]["score"] == (1.0 if letters else 0.0)
     nothing = language_id.fit(odd_docs.limit(0))
     assert {r[0] for r in odd_docs.select(language_id.language(nothing, "text", spark)["lang"]).collect()} == {"und"}
+
+
+def test_copies_leave_room_for_other_texts(spark):
+    """Texts made up for the test: one language is mostly copies of a single page."""
+    rows = [("the same page again", "a")] * 20_000 + [(f"other text {i}", "a") for i in range(100)]
+    rows += [(f"ein Text {i}", "b") for i in range(2000)]
+    labelled = spark.createDataFrame(rows, "text string, label string")
+    drawn = [tuple(r) for r in language_id._sampled(labelled, "label", "text", 100).collect()]
+    assert len(set(drawn)) == len(drawn)
+    sizes = {name: sum(label == name for _, label in drawn) for name in "ab"}
+    assert 80 <= sizes["a"] <= 101 and 50 <= sizes["b"] <= 200
