@@ -17,6 +17,9 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements that can stand in a head. Any other one, or text, ends it, as ``</head>`` and ``<body>`` may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template",
+           "title"}
 #: Elements that end an open element of these kinds when they start.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
@@ -70,7 +73,13 @@ class _Builder(HTMLParser):
             if tag in BARRIERS:
                 return
 
+    def end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self.pop(1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in VOID:
             if tag in ("br", "hr", "img"):
                 self.parts.append(" ")
@@ -104,6 +113,8 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:

@@ -44,6 +44,14 @@ def test_new_layouts(spark, model):
     assert right / total > 0.85
 
 
+def test_head_without_end():
+    """Pages made up for the test that leave out </head> and <body>."""
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><noscript><p>no</p></noscript>\n"
+    for start in ("<p>", "<div>", "<h1>", "<article><p>", "<a href=x>", "<img src=x>", "", "</head><p>", "<body>", "</head><body>"):
+        assert [text for _, text in parse(head + start + "Rain fell.").blocks] == ["Rain fell."], start
+    assert parse(head).blocks == []
+
+
 def test_hand_made_page(spark, model):
     """A page made up for the test, with broken markup, references and comments."""
     page = """<!doctype html><html><head><title>T</title><script>var a = "<p>no</p>"</script></head><body>
