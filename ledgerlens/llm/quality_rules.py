@@ -7,6 +7,10 @@ thirds of the labelled rows by information gain, is cut back on the rest, and
 the rows it covers leave before the next one grows. The result is a readable
 list and one ordered conditional expression.
 
+Toxic documents are told by single words or their beginnings. One is a rule if nearly all
+labelled documents with it are toxic, and too many for chance. So a language
+needs some labelled toxic documents of its own.
+
 All counting is done by Spark over all labelled rows. What returns to the
 driver is one row per statistic and threshold.
 """
@@ -180,17 +184,50 @@ def verdict(rules: list[Rule]) -> Column:
     return out
 
 
+def _signs(text: Column) -> Column:
+    """Lower-case words, and their first two to four letters as ``ab*``, which stand for inflected forms too."""
+    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
+    begun = lambda w, k: F.transform(F.filter(w, lambda x: F.length(x) > k), lambda x: F.concat(F.substring(x, 1, k), F.lit("*")))
+    return let(words, lambda w: F.concat(w, *[begun(w, k) for k in (2, 3, 4)]))
+
+
+def learn_toxic_words(labelled: DataFrame, least_precision: float = 0.9, most_words: int = 1000) -> list[str]:
+    """Words and beginnings of words that tell toxic documents, those in most of them first.
+
+    ``labelled`` has the columns ``text`` and ``toxic`` (1 or 0). Copies of a
+    text count once. A word needs so many toxic documents that among all
+    words not even one is expected to have them by chance.
+    """
+    rows = labelled.where("toxic is not null").groupBy(F.xxhash64("text").alias("same")).agg(
+        F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+    total = labelled.agg(F.avg("toxic")).first()[0]
+    if not total or total == 1:
+        return []
+    words = (rows.select("toxic", F.explode(F.array_distinct(_signs(F.col("text")))).alias("word")).where("word <> ''")
+             .groupBy("word").agg(F.sum("toxic").alias("p"), F.count("*").alias("n")))
+    # A vocabulary of a million words, and a chance of 1 in 10 that any of them gets in by luck.
+    least = math.ceil(math.log(1e7) / -math.log(total))
+    found = words.where((F.col("p") >= least) & (F.col("p") >= least_precision * F.col("n")))
+    return [r["word"] for r in found.orderBy(F.desc("p"), "word").limit(most_words).collect()]
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   label: str = "quality", least_words: int = 50, most_repeated: int = 50) -> tuple[DataFrame, list[Rule]]:
-    """Statistics, ``base_failed`` and ``kept`` per document, and the rules behind them.
+    """Statistics, ``base_failed``, ``kept`` and ``toxic`` per document, and the rules behind ``kept``.
 
     Documents of under ``least_words`` words, or with over ``most_repeated``
     percent of them in repeated windows, fail whatever the rules say. Labels
-    that are NULL or name no document are ignored.
+    that are NULL or name no document are ignored. ``toxic`` is learned from
+    the labels' column of that name, and false for all without one; it does
+    not change ``kept``.
     """
     checkpoint_root(docs.sparkSession)
-    counted = text_statistics(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text").drop("text")
-    counted = counted.checkpoint()
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    words = []
+    if "toxic" in labels.columns:
+        words = learn_toxic_words(texts.join(labels.select(F.col(doc_id).alias("doc_id"), "toxic"), "doc_id"))
+    toxic = F.arrays_overlap(_signs(F.col("text")), F.array(*map(F.lit, words))) if words else F.lit(False)
+    counted = text_statistics(texts, "text").withColumn("toxic", toxic).drop("text").checkpoint()
     rules = learn_rules(counted.join(labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("good")), "doc_id"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules)), rules

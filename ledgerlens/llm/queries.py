@@ -84,10 +84,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text statistics of every document and whether the learned rules keep it."""
+    """Text statistics of every document, whether the learned rules keep it, and whether it is toxic."""
     judged, _ = judge_quality(read_as_stored(spark, data_dir, "documents"), read_as_stored(spark, data_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept")
+                         "base_failed", "kept", "toxic")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

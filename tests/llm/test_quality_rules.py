@@ -24,6 +24,15 @@ def test_rules_find_most_rejected_documents(spark, small_dir):
     assert share[1] > 0.95 and share.get(0, 0) < 0.4
 
 
+def test_toxic_documents_are_found(spark, small_dir):
+    """In English, the one language with enough toxic examples in a sample of this size."""
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet").withColumnRenamed("toxic", "label")
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang = 'en'").select("doc_id")
+    judged = document_quality(spark, small_dir).join(labels, "doc_id").join(docs, "doc_id")
+    share = dict(map(tuple, judged.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect()))
+    assert share[1] > 0.9 and share[0] < 0.02
+
+
 def test_rules_follow_made_up_labels(spark):
     """Labels made up so that only symbols matter."""
     rows = [(i, 100, 500, i % 50, 0, 10, 0, 0, 3, int(i % 50 <= 20)) for i in range(3000)]
