@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import language_id
 from ledgerlens.llm.decontaminate import mark_contamination
+from ledgerlens.llm.filter_audit import audit_orders, corpus_failures
 from ledgerlens.llm.html_text import extract_main_text
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.passage_dedup import remove_repeated_passages
 from ledgerlens.llm.quality_rules import judge_quality
 from ledgerlens.llm.secrets import KNOWN_FORMS, find_secrets
 from ledgerlens.llm.simhash import near_duplicates
+from ledgerlens.llm.stream_packing import concatenate_and_cut
 from ledgerlens.llm.url_rules import domain_rule, judge_urls
 from ledgerlens.llm.warc import fresh_folder, read_archives, write_archives
 from ledgerlens.sources.tables import read_as_stored
@@ -25,9 +27,13 @@ DOMAIN_RULES = [domain_rule("org", "/", "allow"), domain_rule("example.org", "/e
                 domain_rule("com", "/de/", "block")]
 
 
-def default_tokenizer() -> str:
+#: Short names under which the audit reports its filters.
+FILTER_LETTERS = {"short": "A", "repetitive": "B", "loud": "C", "symbols": "D", "copy": "E"}
+
+
+def default_tokenizer(file: str = "word_bpe_49k.json") -> str:
     """The tokenizer file that documents are packed with, in the folder ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +116,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_secrets(read_as_stored(spark, data_dir, "documents").select("doc_id", "text"))
     known = F.filter("secrets", lambda s: s["rank"] < len(KNOWN_FORMS))
     return found.select("doc_id", *[_count(form.kind).alias(f"n_{form.kind}") for form in KNOWN_FORMS], F.sha2(_written(known), 256).alias("base_sha256"), _written(F.col("secrets")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in each order they can run in."""
+    failures = corpus_failures(
+        read_as_stored(spark, data_dir, "documents"), read_as_stored(spark, data_dir, "labels"),
+        {"good": "quality = 1", "toxic": "toxic = 1"})
+    return audit_orders(failures.withColumnsRenamed(FILTER_LETTERS), list(FILTER_LETTERS.values()), ["good", "toxic"])
+
+
+def streamed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's pieces in one stream of tokens, cut into sequences of 2048."""
+    return concatenate_and_cut(read_as_stored(spark, data_dir, "documents"), default_tokenizer("byte_bpe_50k.json"))
