@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import league, league_chase, league_slices
+from ledgerlens.plans import league, league_chase, league_form, league_slices
 from ledgerlens.sources.publish import publish_table
 from ledgerlens.sources.tables import read_raw
 
@@ -138,3 +138,11 @@ def league_dashboard_slices(spark, data_dir):
 def league_chase_win_model(spark, data_dir):
     return league_chase.chase_win_probability(read_raw(spark, data_dir, "league_deliveries"),
                                               read_raw(spark, data_dir, "league_matches"))
+
+
+def league_batter_form(spark, data_dir):
+    return league_form.batter_form(read_raw(spark, data_dir, "league_deliveries"), read_raw(spark, data_dir, "league_matches"))
+
+
+def league_team_strength(spark, data_dir):
+    return league_form.team_strength(read_raw(spark, data_dir, "league_matches"))

@@ -10,8 +10,8 @@ from ledgerlens.sources.publish import publish_table
 from ledgerlens.sources.schemas import RAW_TABLES
 from ledgerlens.sources.tables import read_as_stored
 
-#: The tables that arrive as exports; employment dates are kept in the warehouse itself.
-EXPORTED_TABLES = [name for name in RAW_TABLES if name != "staff_employment"]
+#: The tables that arrive as exports; employment dates and site events are kept in the warehouse itself.
+EXPORTED_TABLES = [name for name in RAW_TABLES if name not in ("staff_employment", "events")]
 
 
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

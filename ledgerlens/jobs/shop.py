@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import shop, shop_buyers, shop_models
-from ledgerlens.session import table_location
+from ledgerlens.plans import shop, shop_backlog, shop_buyers, shop_models, shop_periods
+from ledgerlens.session import state_location, table_location
 from ledgerlens.sources.csv import csv_sink
 from ledgerlens.sources.publish import publish_table
-from ledgerlens.sources.tables import read_raw
+from ledgerlens.sources.tables import read_raw, table_path
+from ledgerlens.streaming.live import partition_ids
 
 MASTER_TABLE = "shop_master"
 MASTER_EXPORT = "shop_master_csv"
@@ -176,3 +177,23 @@ def shop_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
         read_raw(spark, data_dir, "shop_payments")), PAYMENT_CHECK_TABLE)
     publish_table(spark, checked.where("result <> 'matched'"), PAYMENT_MISMATCH_TABLE)
     return checked
+
+
+def shop_open_orders(spark, data_dir):
+    return shop_backlog.open_orders(orders(spark, data_dir), read_raw(spark, data_dir, "shop_customers"))
+
+
+def store_daily_buyers(spark: SparkSession, where: str, orders: DataFrame, customers: DataFrame) -> None:
+    """Add the summaries of the days that ``orders`` has to those under ``where``, without touching others.
+
+    Each day must come with all of its orders. Storing a day again changes nothing.
+    """
+    version = max(partition_ids(spark, where, "version"), default=-1) + 1
+    shop_periods.daily_summaries(orders, customers).write.parquet(f"{where}/version={version}")
+
+
+def shop_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of every purchase day, then answer all periods of whole months from the summaries alone."""
+    where = state_location(spark, "shop_period_buyers", table_path(data_dir, "shop_orders"))
+    store_daily_buyers(spark, where, orders(spark, data_dir), read_raw(spark, data_dir, "shop_customers"))
+    return shop_periods.period_buyers(spark.read.parquet(where))

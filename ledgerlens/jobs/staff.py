@@ -109,3 +109,7 @@ def staff_attrition_drivers(spark, data_dir):
 
 def staff_monthly_turnover(spark, data_dir):
     return staff_trends.monthly_turnover(read_raw(spark, data_dir, "staff_employment"), records(spark, data_dir))
+
+
+def staff_survival_curves(spark, data_dir):
+    return staff_trends.survival_curves(read_raw(spark, data_dir, "staff_employment"), records(spark, data_dir))

@@ -45,17 +45,22 @@ def attrition_drivers(raw: DataFrame) -> DataFrame:
                     .otherwise(F.abs("correlation")).alias("strength")))
 
 
+def _employed(employment: DataFrame, raw: DataFrame) -> DataFrame:
+    """Hire and exit dates with the employee's department, without exits dated before the hire."""
+    people = raw.select("EmployeeNumber", F.col("Department").alias("department")).dropDuplicates(["EmployeeNumber"])
+    valid = employment.where(F.col("ExitDate").isNull() | (F.col("ExitDate") >= F.col("HireDate")))
+    return valid.join(people, "EmployeeNumber", "left")
+
+
 def monthly_turnover(employment: DataFrame, raw: DataFrame) -> DataFrame:
     """Head count, hires, leavers and turnover of every department and month, without gaps.
 
     Exits dated before the hire are left out. Hires and exits are counted per
     month first, and the head count is their running balance.
     """
-    people = raw.select("EmployeeNumber", F.col("Department").alias("department")).dropDuplicates(["EmployeeNumber"])
-    valid = employment.where(F.col("ExitDate").isNull() | (F.col("ExitDate") >= F.col("HireDate")))
     moves = F.array(*[F.struct(month_start(day).alias("month"), F.lit(hired).alias("hired"), F.lit(gone).alias("gone"))
                       for day, hired, gone in (("HireDate", 1, 0), ("ExitDate", 0, 1))])
-    monthly = (valid.join(people, "EmployeeNumber", "left").select("department", F.explode(moves).alias("m"))
+    monthly = (_employed(employment, raw).select("department", F.explode(moves).alias("m"))
                .where("m.month is not null").groupBy("department", "m.month")
                .agg(F.sum("m.hired").alias("hires"), F.sum("m.gone").alias("leavers")))
     by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("hires", "leavers"))))
@@ -72,3 +77,26 @@ def monthly_turnover(employment: DataFrame, raw: DataFrame) -> DataFrame:
     return (filled.withColumn("headcount_start", start)
             .select("department", "month", "headcount_start", "hires", "leavers",
                     F.when(twice_mean != 0, 200.0 * F.col("leavers") / twice_mean).alias("turnover_pct")))
+
+
+def survival_curves(employment: DataFrame, raw: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate per department: the chance to stay for any length of service.
+
+    Those still employed have served until the last date known, and leave the
+    numbers at risk from then on without counting as leavers. Employees are
+    counted per department and day of service first, so the windows see at
+    most one row per day, however many employees there are.
+    """
+    people = _employed(employment, raw)
+    last = people.select(F.greatest(F.max("HireDate"), F.max("ExitDate"))).scalar()
+    service = F.date_diff(F.coalesce("ExitDate", last), F.col("HireDate"))
+    served = (people.groupBy("department", service.alias("service_days"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count("ExitDate").alias("leavers")))
+    by_service = Window.partitionBy("department").orderBy("service_days")
+    counted = served.withColumn("at_risk", F.sum("n").over(by_service.rowsBetween(0, Window.unboundedFollowing)))
+    exits = counted.where("leavers > 0")
+    # Nobody is left after a day on which all leave, so only a curve's last point can be 0.
+    staying = F.log1p(-F.col("leavers") / F.nullif("at_risk", "leavers"))
+    return exits.select("department", "service_days", "at_risk", "leavers",
+                        F.when(F.col("leavers") == F.col("at_risk"), 0.0).otherwise(F.exp(F.sum(staying).over(by_service)))
+                        .alias("survival"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -20,7 +20,6 @@ _WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
 
@@ -31,8 +30,14 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "Na
 def csv_sink(df: DataFrame, path: str, quote_all: bool = False) -> None:
     """Write ``df`` as UTF-8 CSV with a header, replacing earlier output.
 
-    The output is a folder of part files, written in parallel.
+    The output is a folder of part files, written in parallel. Times keep
+    their microseconds: a fraction is written where there is one. Times with a
+    zone are written with their offset from UTC.
     """
+    texts = {TimestampNTZType(): lambda c: c.cast("string"),
+             TimestampType(): lambda c: F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")}
+    df = df.select(*[texts[f.dataType](F.col(f"`{f.name}`")).alias(f.name) if f.dataType in texts else F.col(f"`{f.name}`")
+                     for f in df.schema.fields])
     opts = dict(_WRITE_OPTIONS, quoteAll="true" if quote_all else "false")
     df.write.mode("overwrite").options(**opts).csv(path)
 

@@ -97,6 +97,8 @@ LEAGUE_DELIVERIES = _schema(
     ("dismissal_kind", S), ("fielder", S),
 )
 
+EVENTS = _schema(("event_id", L), ("ts", TS), ("user_id", L), ("event_type", S), ("value", DoubleType()), ("props", S))
+
 RAW_TABLES: dict[str, StructType] = {
     "store_order_lines": STORE_ORDER_LINES,
     "shop_orders": SHOP_ORDERS,
@@ -108,4 +110,5 @@ RAW_TABLES: dict[str, StructType] = {
     "staff_employment": STAFF_EMPLOYMENT,
     "league_matches": LEAGUE_MATCHES,
     "league_deliveries": LEAGUE_DELIVERIES,
+    "events": EVENTS,
 }

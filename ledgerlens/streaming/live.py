@@ -63,7 +63,7 @@ def _start(writer, spark: SparkSession):
         spark.conf.set(name, before)
 
 
-def _partition_ids(spark: SparkSession, folder: str, column: str) -> list[int]:
+def partition_ids(spark: SparkSession, folder: str, column: str) -> list[int]:
     """Ids of the ``column=<id>`` sub-folders of ``folder`` (none if it is missing).
 
     A listing of folder names through the Hadoop file system: one entry per
@@ -82,8 +82,8 @@ def _partition_ids(spark: SparkSession, folder: str, column: str) -> list[int]:
 def _log_since_snapshot(spark: SparkSession, where: str) -> tuple[DataFrame | None, int]:
     """Rows of the newest snapshot (tagged with its batch id) plus the changes
     written after it, and the id of the last batch covered."""
-    snapshots = _partition_ids(spark, where + "/snapshots", _BATCH)
-    batches = _partition_ids(spark, where + "/changes", _BATCH)
+    snapshots = partition_ids(spark, where + "/snapshots", _BATCH)
+    batches = partition_ids(spark, where + "/changes", _BATCH)
     upto = snapshots[-1] if snapshots else -1
     parts = []
     if snapshots:
@@ -127,9 +127,9 @@ def compact(spark: SparkSession, where: str, keys: Sequence[str], schema: Struct
     own folder. Later reads start from it instead of the whole change log.
     """
     every = SNAPSHOT_EVERY if every is None else every
-    snapshots = _partition_ids(spark, where + "/snapshots", _BATCH)
+    snapshots = partition_ids(spark, where + "/snapshots", _BATCH)
     upto = snapshots[-1] if snapshots else -1
-    newer = [b for b in _partition_ids(spark, where + "/changes", _BATCH) if b > upto]
+    newer = [b for b in partition_ids(spark, where + "/changes", _BATCH) if b > upto]
     if len(newer) < every:
         return
     current = latest_versions(spark, where, keys, schema)

@@ -34,6 +34,25 @@ def test_csv_round_trip_keeps_text_and_matches_columns_by_name(spark):
     assert csv_scan(spark, os.path.join(folder, "m")).columns[0] == "extra"
 
 
+@pytest.mark.parametrize("quote_all", [False, True])
+def test_csv_round_trip_keeps_times_exactly(spark, quote_all):
+    """Made-up times with and without fractions of seconds, and around a change of the clocks."""
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-times-"), "t")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.sql("""SELECT i, CAST(a AS timestamp_ntz) AS a, CAST(b AS timestamp) AS b, DATE'2020-02-29' AS c FROM VALUES
+            (1, '2020-01-01 00:00:00', '2020-10-25 00:30:00Z'), (2, '2020-01-01 10:11:12.000001', '2020-10-25 01:30:00.123456Z'),
+            (3, '1969-12-31 23:59:59.5', NULL), (4, NULL, '0999-01-01 00:00:00Z') AS t(i, a, b)""")
+        csv_sink(df, path, quote_all=quote_all)
+        back = csv_scan(spark, path, df.schema)
+        assert sorted(map(str, back.selectExpr("i", "a", "unix_micros(b)", "c").collect())) == sorted(
+            map(str, df.selectExpr("i", "a", "unix_micros(b)", "c").collect()))
+        assert csv_scan(spark, path).where("i = 1").first()["a"] == "2020-01-01 00:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_bad_order_date_fails_without_writing(spark, odd_dir):
     good = retail_jobs.retail_clean_lines(spark, odd_dir).count()
     folder = tempfile.mkdtemp(prefix="bad-dates-")
