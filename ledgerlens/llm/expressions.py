@@ -21,3 +21,19 @@ def rekeyed(*columns: Column | str) -> Column:
     partitions and so prevent that. The columns must not be NULL.
     """
     return F.struct(*columns)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """Running totals of a non-empty array of integers, under an associative ``combine`` such as a sum or maximum.
+
+    Appending to an array copies it, so totals are first taken within blocks
+    and then carried over from block to block. That keeps long arrays fast.
+    """
+    def totals(some: Column) -> Column:
+        return F.aggregate(F.slice(some, 2, F.size(some)), F.slice(some, 1, 1), lambda done, x: F.concat(
+            done, F.array(combine(F.element_at(done, -1), x))))
+
+    blocks = let(values, lambda v: F.transform(F.sequence(F.lit(0), ((F.size(v) - 1) / block).cast("int")),
+                                               lambda b: totals(F.slice(v, b * block + 1, block))))
+    return let(blocks, lambda all_blocks: let(totals(F.transform(all_blocks, lambda b: F.element_at(b, -1))), lambda ends: F.flatten(
+        F.transform(all_blocks, lambda b, i: F.when(i == 0, b).otherwise(F.transform(b, lambda x: combine(F.get(ends, i - 1), x)))))))

@@ -11,8 +11,10 @@ Toxic documents are told by single words or their beginnings. One is a rule if n
 labelled documents with it are toxic, and too many for chance. So a language
 needs some labelled toxic documents of its own.
 
-All counting is done by Spark over all labelled rows. What returns to the
-driver is one row per statistic and threshold.
+The rules' statistics are counted by Spark over all labelled rows. Words are
+counted in a sample of them, whose size is a parameter, as that takes whole
+texts. What returns to the driver is one row per statistic and threshold, and
+the words found.
 """
 
 from __future__ import annotations
@@ -191,16 +193,29 @@ def _signs(text: Column) -> Column:
     return let(words, lambda w: F.concat(w, *[begun(w, k) for k in (2, 3, 4)]))
 
 
-def learn_toxic_words(labelled: DataFrame, least_precision: float = 0.9, most_words: int = 1000) -> list[str]:
+def sample_labelled(texts: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``text`` and ``toxic`` of about ``rows`` labelled documents, or of all if there are no more.
+
+    They are drawn by a hash of their ids before any text is read. So few ids
+    are small enough to broadcast, and no text is shuffled for the join.
+    """
+    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
+    total = known.count()
+    share = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) * F.lit(total) < F.lit(1_000_000 * rows)
+    return texts.join(F.broadcast(known.where(share)), "doc_id").select("text", "toxic")
+
+
+def learn_toxic_words(labelled: DataFrame, least_precision: float = 0.9) -> list[str]:
     """Words and beginnings of words that tell toxic documents, those in most of them first.
 
     ``labelled`` has the columns ``text`` and ``toxic`` (1 or 0). Copies of a
     text count once. A word needs so many toxic documents that among all
     words not even one is expected to have them by chance.
     """
-    rows = labelled.where("toxic is not null").groupBy(F.xxhash64("text").alias("same")).agg(
-        F.max("toxic").alias("toxic"), F.first("text").alias("text"))
-    total = labelled.agg(F.avg("toxic")).first()[0]
+    checkpoint_root(labelled.sparkSession)
+    rows = (labelled.groupBy(F.xxhash64("text").alias("same"))
+            .agg(F.max("toxic").alias("toxic"), F.first("text").alias("text")).checkpoint())
+    total = rows.agg(F.avg("toxic")).first()[0]
     if not total or total == 1:
         return []
     words = (rows.select("toxic", F.explode(F.array_distinct(_signs(F.col("text")))).alias("word")).where("word <> ''")
@@ -208,24 +223,26 @@ def learn_toxic_words(labelled: DataFrame, least_precision: float = 0.9, most_wo
     # A vocabulary of a million words, and a chance of 1 in 10 that any of them gets in by luck.
     least = math.ceil(math.log(1e7) / -math.log(total))
     found = words.where((F.col("p") >= least) & (F.col("p") >= least_precision * F.col("n")))
-    return [r["word"] for r in found.orderBy(F.desc("p"), "word").limit(most_words).collect()]
+    return [r["word"] for r in found.orderBy(F.desc("p"), "word").collect()]
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  label: str = "quality", least_words: int = 50, most_repeated: int = 50) -> tuple[DataFrame, list[Rule]]:
+                  label: str = "quality", least_words: int = 50, most_repeated: int = 50,
+                  toxic_sample: int = 20_000) -> tuple[DataFrame, list[Rule]]:
     """Statistics, ``base_failed``, ``kept`` and ``toxic`` per document, and the rules behind ``kept``.
 
     Documents of under ``least_words`` words, or with over ``most_repeated``
     percent of them in repeated windows, fail whatever the rules say. Labels
     that are NULL or name no document are ignored. ``toxic`` is learned from
     the labels' column of that name, and false for all without one; it does
-    not change ``kept``.
+    not change ``kept``. About ``toxic_sample`` labelled documents are read
+    for it, however many there are.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     words = []
     if "toxic" in labels.columns:
-        words = learn_toxic_words(texts.join(labels.select(F.col(doc_id).alias("doc_id"), "toxic"), "doc_id"))
+        words = learn_toxic_words(sample_labelled(texts, labels.select(F.col(doc_id).alias("doc_id"), "toxic"), toxic_sample))
     toxic = F.arrays_overlap(_signs(F.col("text")), F.array(*map(F.lit, words))) if words else F.lit(False)
     counted = text_statistics(texts, "text").withColumn("toxic", toxic).drop("text").checkpoint()
     rules = learn_rules(counted.join(labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("good")), "doc_id"))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.expressions import let
+from ledgerlens.llm.expressions import let, running
 
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 WINDOW = 20
@@ -56,10 +56,21 @@ GENERAL = CharacterClass("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01
 #: Strings worth measuring: long, with digits and letters.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 #: A part of a path or of a hyphenated name: a short lower-case word or number. Keys mix letters and digits.
-_PART = "(?:[a-z]{1,15}|[0-9]{1,4})"
-#: Shapes that look random but are no secrets: UUIDs, placeholders, counting sequences, paths.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|placeholder|changeme|xxxx"
-           rf"|0123456789|abcdefgh)|^/?(?:{_PART}[/_-]){{2,}}{_PART}?$")
+_PART = "^(?:[a-z]{1,15}|[0-9]{1,4})$"
+#: Shapes that look random but are no secrets: UUIDs, placeholders and counting sequences.
+ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|placeholder|changeme|xxxx|0123456789|abcdefgh)"
+#: Characters that masking cuts a text into at once, as finding a character in a long text takes long.
+_CHUNK = 4096
+
+
+def _is_path(piece: Column) -> Column:
+    """Whether a string is a path or hyphenated name of three parts or more; the last may be empty.
+
+    Each part is tested by itself: a pattern for all of them would repeat a
+    group, and Java's patterns run out of stack on long strings then.
+    """
+    return let(F.split(F.regexp_replace(piece, "^/", ""), "[/_-]", -1), lambda parts: (F.size(parts) > 2) & F.forall(
+        F.slice(parts, 1, F.size(parts) - 1), lambda x: x.rlike(_PART)) & F.element_at(parts, -1).rlike(_PART + "|^$"))
 
 
 def _located(text: Column, pattern: str) -> Column:
@@ -70,16 +81,13 @@ def _located(text: Column, pattern: str) -> Column:
     """
     none = F.array().cast("array<struct<start: int, piece: string>>")
     # One part more than there are matches, so the last has no piece.
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, piece: F.struct(F.length(gap).alias("gap"), piece.alias("piece")))
-    walked = F.aggregate(
-        F.filter(parts, lambda x: x["piece"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda so_far, x: F.struct(
-            (so_far["at"] + x["gap"] + F.length(x["piece"])).alias("at"),
-            F.concat(so_far["found"], F.array(F.struct((so_far["at"] + x["gap"]).alias("start"),
-                                                       x["piece"].alias("piece")))).alias("found")),
-        lambda done: done["found"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    parts = F.filter(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                                lambda gap, piece: F.struct(F.length(gap).alias("gap"), piece.alias("piece"))),
+                     lambda x: x["piece"].isNotNull())
+    located = let(parts, lambda found: F.zip_with(
+        found, running(F.transform(found, lambda x: x["gap"] + F.length(x["piece"])), lambda a, b: a + b),
+        lambda x, end: F.struct((end - F.length(x["piece"])).alias("start"), x["piece"].alias("piece"))))
+    return F.when(text.rlike(pattern), located).otherwise(none)
 
 
 def _span(start: Column, piece: Column, rank: int, kind: str) -> Column:
@@ -122,10 +130,13 @@ def highest_entropy(piece: Column, kind: CharacterClass, window: int = WINDOW) -
 
 
 def entropy_spans(text: Column, rank: int) -> Column:
-    """Spans of candidate strings that are random by entropy and not allow-listed."""
+    """Spans of candidate strings that are random by entropy and not allow-listed.
+
+    Those that hold a long hexadecimal string are known by that form already, so they aren't measured.
+    """
     def random(x: Column) -> Column:
         bare = F.lower(x["piece"])
-        return (~x["piece"].rlike(ALLOWED)
+        return (~x["piece"].rlike(KNOWN_FORMS[-1].pattern) & ~x["piece"].rlike(ALLOWED) & ~_is_path(x["piece"])
                 & F.when(bare.rlike("^[0-9a-f]+$"), highest_entropy(bare, HEX) >= HEX.bits)
                 .otherwise(highest_entropy(x["piece"], GENERAL) >= GENERAL.bits))
 
@@ -133,31 +144,47 @@ def entropy_spans(text: Column, rank: int) -> Column:
                        lambda x: _span(x["start"], x["piece"], rank, "entropy"))
 
 
+def _without_overlaps(spans: Column, rank: int) -> Column:
+    """Sorted ``spans`` without those of ``rank`` that overlap one of another rank."""
+    far = 2 ** 31 - 1
+    own = lambda x: x["rank"] == rank
+    before = running(F.transform(spans, lambda x: F.when(own(x), 0).otherwise(x["end"])), F.greatest)
+    # The first start of another rank from here on, by running over the spans backwards.
+    after = F.reverse(running(F.reverse(F.transform(spans, lambda x: F.when(own(x), far).otherwise(x["start"]))), F.least))
+    return let(before, lambda ends: let(after, lambda starts: F.filter(
+        spans, lambda x, i: ~own(x) | ((F.get(ends, i) <= x["start"]) & (F.get(starts, i) >= x["end"])))))
+
+
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
-    """Add ``into``: all spans by start, then in the order of the forms.
+    """Add ``into``: all spans by start, then in the order of the forms. A column of that name is replaced.
 
     Entropy adds only spans that overlap no known form. NULL and empty texts
     have none.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    known = F.concat(*[known_spans(whole, form, i) for i, form in enumerate(KNOWN_FORMS)])
-    found = docs.withColumn("_known", known).withColumn("_random", entropy_spans(whole, len(KNOWN_FORMS)))
-    new = F.filter("_random", lambda x: ~F.exists("_known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    return found.withColumn(into, F.array_sort(F.concat("_known", new)).cast(SPANS)).drop("_known", "_random")
+    every = F.concat(*[known_spans(whole, form, i) for i, form in enumerate(KNOWN_FORMS)],
+                     entropy_spans(whole, len(KNOWN_FORMS)))
+    found = docs.withColumn(into, F.sort_array(every).cast(SPANS))
+    return found.withColumn(into, F.when(F.size(into) > 1, _without_overlaps(F.col(into), len(KNOWN_FORMS)))
+                            .otherwise(F.col(into)))
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; overlapping ones by a single mask. NULL stays NULL."""
     marked = find_secrets(docs, text, "_secrets")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    whole = F.col(text)
-
-    def step(so_far: Column, x: Column) -> Column:
-        fresh = x["start"] >= so_far["at"]
-        before = F.substring(whole, so_far["at"] + 1, x["start"] - so_far["at"])
-        return F.struct(F.greatest(so_far["at"], x["end"]).alias("at"),
-                        F.when(fresh, F.concat(so_far["done"], before, F.lit(mask))).otherwise(so_far["done"]).alias("done"))
-
-    clean = F.aggregate("_secrets", start, step,
-                        lambda s: F.concat(s["done"], F.substring(whole, s["at"] + 1, F.length(whole))))
-    return marked.withColumn(text, F.when(F.size("_secrets") > 0, clean).otherwise(whole)).drop("_secrets")
+    whole, spans = F.col(text), F.col("_secrets")
+
+    def between(chunks: Column, start: Column, end: Column) -> Column:
+        first = (start / _CHUNK).cast("int")
+        some = F.array_join(F.slice(chunks, first + 1, (end / _CHUNK).cast("int") - first + 1), "")
+        return F.substring(some, start % _CHUNK + 1, end - start)
+
+    def clean(chunks: Column, ends: Column) -> Column:
+        """The text before each span that starts after all earlier ones, and what follows the last."""
+        last = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        kept = F.transform(spans, lambda x, i: F.when(x["start"] >= last(i), F.concat(between(chunks, last(i), x["start"]), F.lit(mask))))
+        return F.concat(F.array_join(kept, ""), between(chunks, F.element_at(ends, -1), F.length(whole)))
+
+    masked = let(F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0)), lambda chunks: let(
+        running(F.transform(spans, lambda x: x["end"]), F.greatest), lambda ends: clean(chunks, ends)))
+    return marked.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(whole)).drop("_secrets")

@@ -37,10 +37,16 @@ SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload_bytes long, payl
 _PREFIX = "urn:record:"
 
 
+def arrow_uri(path: str) -> str:
+    """Arrow's name for a Hadoop path: object stores have other schemes there."""
+    scheme, found, rest = path.partition("://")
+    return {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + found + rest
+
+
 def _store(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 @dataclass
@@ -214,7 +220,8 @@ class WarcWriter(DataSourceWriter):
 
     def commit(self, messages: list[WrittenArchive | None]) -> None:
         """Only now files get their final names, so readers never see those of failed tasks."""
-        store, _ = _store(self.path)
+        store, root = _store(self.path)
+        store.create_dir(root, recursive=True)  # also without any row
         for m in messages:
             if m is not None and m.path:
                 store.move(m.path, m.path.removesuffix(".open") + (".warc.gz" if self.compress else ".warc"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.quality_rules import judge_quality, learn_rules, text_statistics
+from ledgerlens.llm.quality_rules import judge_quality, learn_rules, sample_labelled, text_statistics
 from ledgerlens.llm.queries import document_quality
 from tests.llm import brute
 
@@ -33,6 +33,15 @@ def test_toxic_documents_are_found(spark, small_dir):
     assert share[1] > 0.9 and share[0] < 0.02
 
 
+def test_sample_is_bounded_and_spread(spark):
+    """Made-up labels for more documents than are wanted, some without text or label."""
+    texts = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"))
+    labels = spark.range(10_000, 30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, 1).alias("toxic"))
+    some = [int(r["text"][1:]) for r in sample_labelled(texts, labels, 1000).collect()]
+    assert 350 < len(some) < 650 and all(i >= 10_000 and i % 2 == 0 for i in some)
+    assert sample_labelled(texts, labels, 10_000).count() == 5000
+
+
 def test_rules_follow_made_up_labels(spark):
     """Labels made up so that only symbols matter."""
     rows = [(i, 100, 500, i % 50, 0, 10, 0, 0, 3, int(i % 50 <= 20)) for i in range(3000)]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.queries import archived_pages
-from ledgerlens.llm.warc import InflatedMember, fresh_folder, gzip_member, read_archives, write_archives
+from ledgerlens.llm.warc import InflatedMember, arrow_uri, fresh_folder, gzip_member, read_archives, write_archives
 
 #: Pages made up for the test: repeated, empty and NULL payloads, line ends that look like headers.
 PAGES = [(1, "http://a/1", "<p>x</p>"), (2, "http://a/2", "<p>x</p>"), (3, None, None), (4, "http://a/\r\nb", ""),
@@ -59,7 +59,23 @@ def test_filters(spark, pushed):
         spark.conf.set(setting, before)
 
 
-def test_every_page_of_the_sample_returns(spark, tiny_dir):
+def test_sample_agrees_with_plain_grouping(spark, tiny_dir):
     pages = {r["page_id"]: (r["html"] or "").encode() for r in spark.read.parquet(f"{tiny_dir}/pages.parquet").collect()}
-    got = archived_pages(spark, tiny_dir).collect()
-    assert {r["page_id"]: r["payload_bytes"] for r in got} == {k: len(v) for k, v in pages.items()}
+    last = {}
+    for key, payload in sorted(pages.items()):
+        last[payload] = key
+    want = {(key, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(),
+             "response" if last[p] == key else "revisit", None if last[p] == key else last[p]) for key, p in pages.items()}
+    assert {tuple(r) for r in archived_pages(spark, tiny_dir).collect()} == want
+
+
+def test_empty_table(spark):
+    folder = fresh_folder(spark, "warc-test")
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert read_archives(spark, folder).count() == 0
+
+
+def test_names_of_object_stores():
+    """Hadoop and Arrow name the same store differently."""
+    assert arrow_uri("s3a://bucket/some/folder") == "s3://bucket/some/folder"
+    assert arrow_uri("hdfs://host:8020/x") == "hdfs://host:8020/x" and arrow_uri("/plain/path") == "/plain/path"
