@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import retail, retail_baskets
+from ledgerlens.plans import retail, retail_baskets, retail_patterns
 from ledgerlens.sources.publish import publish_table
 from ledgerlens.sources.tables import read_raw
 
@@ -195,3 +195,15 @@ def retail_bought_together(spark, data_dir):
 def retail_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one clean record per customer."""
     return publish_table(spark, retail_baskets.customer_master(lines(spark, data_dir)), CUSTOMER_TABLE)
+
+
+def retail_duplicate_customers(spark, data_dir):
+    return retail_patterns.duplicate_customers(retail_baskets.customer_master(lines(spark, data_dir)))
+
+
+def retail_purchase_sequences(spark, data_dir):
+    return retail_patterns.purchase_sequences(lines(spark, data_dir))
+
+
+def retail_unusual_months(spark, data_dir):
+    return retail_patterns.unusual_months(lines(spark, data_dir))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.plans import shop, shop_backlog, shop_buyers, shop_models, shop_periods
+from ledgerlens.plans import shop, shop_backlog, shop_buyers, shop_checks, shop_models, shop_periods
 from ledgerlens.session import state_location, table_location
 from ledgerlens.sources.csv import csv_sink
 from ledgerlens.sources.publish import publish_table
@@ -15,6 +18,7 @@ MASTER_TABLE = "shop_master"
 MASTER_EXPORT = "shop_master_csv"
 PAYMENT_CHECK_TABLE = "shop_payment_check"
 PAYMENT_MISMATCH_TABLE = "shop_payment_mismatches"
+QUARANTINE = "quarantine_"
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,3 +201,16 @@ def shop_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     where = state_location(spark, "shop_period_buyers", table_path(data_dir, "shop_orders"))
     store_daily_buyers(spark, where, orders(spark, data_dir), read_raw(spark, data_dir, "shop_customers"))
     return shop_periods.period_buyers(spark.read.parquet(where))
+
+
+def shop_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the faulty rows of each shop table as ``quarantine_<table>``, and count them per rule."""
+    names = ("shop_orders", "shop_customers", "shop_order_items", "shop_payments", "shop_products")
+    tables = {name: read_raw(spark, data_dir, name) for name in names}
+    reports = []
+    for name, (rules, rows) in shop_checks.faulty_rows(*tables.values()).items():
+        found = publish_table(spark, rows, QUARANTINE + name).groupBy("rule").agg(F.count(F.lit(1)).alias("n"))
+        checked = tables[name].select(F.count(F.lit(1))).scalar()
+        reports.append(spark.createDataFrame([(r,) for r in rules], "rule string").join(found, "rule", "left").select(
+            "rule", checked.alias("rows_checked"), F.coalesce("n", F.lit(0)).alias("rows_failed")))
+    return reduce(DataFrame.unionByName, reports)
