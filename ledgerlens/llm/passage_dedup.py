@@ -119,8 +119,8 @@ def unit_digests(text: Column | str, min_words: int) -> Column:
     return digests(text)
 
 
-def _without_marked(text: Column | str, marked: Column, min_words: int) -> Column:
-    """``struct<kept, removed>``: the text without runs of marked units of ``min_words`` words or more."""
+def _without_marked(text: Column | str, marked: Column, min_words: int, min_passage: int) -> Column:
+    """``struct<kept, removed>``: the text without runs of marked units of ``min_passage`` words or more."""
     @F.arrow_udf("kept string, removed array<struct<start: int, end: int>>")
     def remove(texts: pa.Array, marked: pa.Array) -> pa.Array:
         kept, removed, done = [], [], 0
@@ -138,7 +138,7 @@ def _without_marked(text: Column | str, marked: Column, min_words: int) -> Colum
                     while stop + 1 < len(again) and again[stop + 1] == again[stop] + 1:
                         stop += 1
                     a, b = first[i] + again[k], first[i] + again[stop]
-                    if words[a:b + 1].sum() >= min_words:
+                    if words[a:b + 1].sum() >= min_passage:
                         runs.append(tuple(int(chars[x] - chars[rows[i]]) for x in (begin[a], end[b])))
                     k = stop + 1
                 parts, at = [], 0
@@ -155,11 +155,12 @@ def _without_marked(text: Column | str, marked: Column, min_words: int) -> Colum
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                             min_words: int = 10, into: str = "removed") -> DataFrame:
+                             min_words: int = 10, min_passage: int = 25, into: str = "removed") -> DataFrame:
     """``docs`` with later repeats cut out of ``text`` and their offsets in column ``into``.
 
     Repeats within one document count too. Stretches of fewer than
-    ``min_words`` words stay. Rows repeated whole (same id and text) are one
+    ``min_passage`` words stay, as short ones are common phrases. Pieces of a
+    sentence are compared over ``min_words`` words at least. Rows repeated whole (same id and text) are one
     document and get the same result; a NULL id ranks first; a NULL text
     becomes empty.
     """
@@ -175,5 +176,5 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
              .where("key <> first_key or unit <> first_unit")
              .groupBy("key").agg(F.collect_list("unit").alias("_units")))
     cut = (keyed.join(later.withColumnRenamed("key", "_key"), "_key", "left")
-           .withColumn("_cut", _without_marked(text, F.coalesce("_units", F.array().cast("array<int>")), min_words)))
+           .withColumn("_cut", _without_marked(text, F.coalesce("_units", F.array().cast("array<int>")), min_words, min_passage)))
     return cut.withColumn(text, F.col("_cut.kept")).withColumn(into, F.col("_cut.removed")).drop("_key", "_units", "_cut")
