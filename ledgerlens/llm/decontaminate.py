@@ -8,8 +8,10 @@ benchmark, and each match is extended to the full windows around it. Benchmark
 items shorter than one window count as a window of their own length and are
 looked up whole.
 
-The benchmark is the small side. It goes to the executors in blocks of bounded
-size, one pass over the documents for each block, so it may have any size.
+The benchmark is usually small and goes to the executors whole. A larger one
+goes there in blocks of bounded size, one after the other: each block takes a
+pass over the documents, whose marks are written before the block is let go.
+So a benchmark may have any size, and no machine holds more than one block.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.textbytes import byte_codes, slices, span_hashes, word_spans
+from ledgerlens.session import checkpoint_root
 
 #: Bytes of benchmark text that go to the executors in one block.
 BLOCK_BYTES = 16 << 20
@@ -136,85 +140,62 @@ def _occurrences(block: BenchmarkBlock, words: np.ndarray, left: np.ndarray):
         yield starts[inside], length, row[inside]
 
 
-def contamination(blocks: list, text: Column | str) -> Column:
+def contamination(shared: Broadcast, text: Column | str, before: Column) -> Column:
     """Column ``struct<n_words long, n_hit long, items array<string>, hits array<long>>``.
 
-    ``blocks`` are broadcast benchmark blocks. ``hits`` has start and end of
-    the hit stretches, counted in words.
+    ``shared`` is a broadcast benchmark block. ``hits`` has start and end of
+    the hit stretches, counted in words; those of earlier blocks are given as
+    ``before`` and taken in.
     """
-
-    def scan(shared):
-        @F.arrow_udf("n_words long, n_hit long, items array<string>, hits array<long>")
-        def look(texts: pa.Array, before: pa.Array) -> pa.Array:
-            block = shared.value
-            counts, hit_counts, names, stretches = [], [], [], []
-            done = 0
-            for data, rows in slices(texts):
-                words, first = _words(data, rows)
-                sizes = np.diff(first)
-                left = np.repeat(first[1:], sizes) - np.arange(len(words))
-                change = np.zeros(len(words) + 1, np.int64)
-                pairs = [np.empty((0, 2), np.int64)]
-                for starts, length, row in _occurrences(block, words, left):
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + length, -1)
-                    _, bounds, owner = block.windows[length]
-                    doc = np.searchsorted(first, starts, "right") - 1
-                    each = np.unique(np.stack([doc, row], 1), axis=0)
-                    many = bounds[each[:, 1] + 1] - bounds[each[:, 1]]
-                    at = np.repeat(bounds[each[:, 1]], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                    pairs.append(np.stack([np.repeat(each[:, 0], many), owner[at]], 1))
-                found = np.unique(np.concatenate(pairs), axis=0)
-                cuts = np.searchsorted(found[:, 0], np.arange(len(sizes) + 1))
-                for i in range(len(sizes)):
-                    earlier = before[done + i].as_py()
-                    for a, b in zip(earlier[::2], earlier[1::2]):
-                        change[first[i] + a] += 1
-                        change[first[i] + b] -= 1
-                hit = np.concatenate([[False], np.cumsum(change[:-1]) > 0, [False]])
-                total = np.concatenate([[0], np.cumsum(hit[1:-1])])
-                edge_mask = hit[1:] != hit[:-1]
-                edges = np.flatnonzero(edge_mask)
-                for i in range(len(sizes)):
-                    a, b = int(first[i]), int(first[i + 1])
-                    n_hit = int(total[b] - total[a])
-                    own = []
-                    if n_hit:
-                        own = edges[np.searchsorted(edges, a, "right"):np.searchsorted(edges, b)].tolist()
-                        own = [a] * bool(hit[a + 1]) + own + [b] * bool(hit[b])
-                    counts.append(b - a)
-                    hit_counts.append(n_hit)
-                    names.append([block.items[k] for k in found[cuts[i]:cuts[i + 1], 1]])
-                    stretches.append([x - a for x in own])
-                done += len(sizes)
-            return pa.StructArray.from_arrays(
-                [pa.array(counts, pa.int64()), pa.array(hit_counts, pa.int64()),
-                 pa.array(names, pa.list_(pa.string())), pa.array(stretches, pa.list_(pa.int64()))],
-                ["n_words", "n_hit", "items", "hits"])
-
-        return look
-
-    result, items = None, []
-    for shared in blocks:
-        before = F.array().cast("array<long>") if result is None else result["hits"]
-        result = scan(shared)(text, before)
-        items.append(result["items"])
-    return F.struct(result["n_words"].alias("n_words"), result["n_hit"].alias("n_hit"),
-                    F.array_sort(F.array_distinct(F.concat(*items))).alias("items"), result["hits"].alias("hits"))
-
-
-def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", window: int = 13) -> list:
-    """Broadcast the benchmark's index in blocks of about ``BLOCK_BYTES`` of text."""
-    spark = benchmark.sparkSession
-    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
-                             F.col(text).alias("text")).where(F.col("text").isNotNull())
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = ceil(size / BLOCK_BYTES) or 1
-    out = []
-    for k in range(count):
-        rows = items.where(F.pmod(F.xxhash64("item"), F.lit(count)) == k).collect()
-        out.append(spark.sparkContext.broadcast(benchmark_block([tuple(r) for r in rows], window)))
-    return out
+    @F.arrow_udf("n_words long, n_hit long, items array<string>, hits array<long>")
+    def look(texts: pa.Array, before: pa.Array) -> pa.Array:
+        block = shared.value
+        counts, hit_counts, names, stretches = [], [], [], []
+        done = 0
+        for data, rows in slices(texts):
+            words, first = _words(data, rows)
+            sizes = np.diff(first)
+            left = np.repeat(first[1:], sizes) - np.arange(len(words))
+            change = np.zeros(len(words) + 1, np.int64)
+            pairs = [np.empty((0, 2), np.int64)]
+            for starts, length, row in _occurrences(block, words, left):
+                np.add.at(change, starts, 1)
+                np.add.at(change, starts + length, -1)
+                _, bounds, owner = block.windows[length]
+                doc = np.searchsorted(first, starts, "right") - 1
+                each = np.unique(np.stack([doc, row], 1), axis=0)
+                many = bounds[each[:, 1] + 1] - bounds[each[:, 1]]
+                at = np.repeat(bounds[each[:, 1]], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                pairs.append(np.stack([np.repeat(each[:, 0], many), owner[at]], 1))
+            found = np.unique(np.concatenate(pairs), axis=0)
+            cuts = np.searchsorted(found[:, 0], np.arange(len(sizes) + 1))
+            for i in range(len(sizes)):
+                earlier = before[done + i].as_py()
+                for a, b in zip(earlier[::2], earlier[1::2]):
+                    change[first[i] + a] += 1
+                    change[first[i] + b] -= 1
+            hit = np.concatenate([[False], np.cumsum(change[:-1]) > 0, [False]])
+            total = np.concatenate([[0], np.cumsum(hit[1:-1])])
+            edge_mask = hit[1:] != hit[:-1]
+            edges = np.flatnonzero(edge_mask)
+            for i in range(len(sizes)):
+                a, b = int(first[i]), int(first[i + 1])
+                n_hit = int(total[b] - total[a])
+                own = []
+                if n_hit:
+                    own = edges[np.searchsorted(edges, a, "right"):np.searchsorted(edges, b)].tolist()
+                    own = [a] * bool(hit[a + 1]) + own + [b] * bool(hit[b])
+                counts.append(b - a)
+                hit_counts.append(n_hit)
+                names.append([block.items[k] for k in found[cuts[i]:cuts[i + 1], 1]])
+                stretches.append([x - a for x in own])
+            done += len(sizes)
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int64()), pa.array(hit_counts, pa.int64()),
+             pa.array(names, pa.list_(pa.string())), pa.array(stretches, pa.list_(pa.int64()))],
+            ["n_words", "n_hit", "items", "hits"])
+
+    return look(text, before)
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -226,8 +207,23 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     in benchmark windows, and one at least. NULL and wordless texts never
     are; benchmark items without words match nothing.
     """
-    found = contamination(benchmark_blocks(benchmark, item_id, item_text, window), docs[text])
-    marked = docs.withColumn(into, found)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
+                             F.col(item_text).alias("text")).where(F.col("text").isNotNull())
+    blocks = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES) or 1
+    nothing = F.struct(F.array().cast("array<string>").alias("items"), F.array().cast("array<long>").alias("hits"))
+    marked, so_far = docs, nothing
+    for k in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).collect()
+        shared = spark.sparkContext.broadcast(benchmark_block([tuple(r) for r in rows], window))
+        found = contamination(shared, F.col(text), so_far["hits"])
+        marked = marked.withColumn(into, found.withField("items", F.array_sort(F.array_distinct(
+            F.concat(so_far["items"], found["items"])))))
+        so_far = F.col(into)
+        if blocks > 1:
+            marked = marked.checkpoint()
+            shared.destroy()
     hit, words = F.col(f"{into}.n_hit"), F.col(f"{into}.n_words")
     return marked.withColumn(into, F.col(into).withField(
         "contaminated", (hit > 0) & (hit * 100 >= words * min_percent)))
