@@ -87,8 +87,12 @@ class WordEncoder:
 
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
-        """An ASCII letter or digit string in lower case with its one comma or full stop; else the word."""
-        if word[-1:] in (",", ".") and word[:-1].isalnum():
+        """An ASCII letter or digit string in lower case with its one comma or full stop; else the word.
+
+        A capital I with a dot turns into two characters in lower case, and
+        the tokenizer takes the second one together with what follows.
+        """
+        if word[-1:] in (",", ".") and word[:-1].isalnum() and word[-2] != "\u0130":
             return (word[:-1].lower() if word.isascii() else word[:-1]), word[-1]
         return (word.lower() if word.isascii() else word), ""
 

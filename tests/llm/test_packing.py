@@ -75,7 +75,8 @@ def test_placement_minimises_the_sum_of_squares():
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr("ledgerlens.llm.packing.KNOWN_WORDS", 3)
     encoder, tokenizer = WordEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
-    for text in ["Rain, rain. go away", "Rain again, it's RAIN.", "don't <|endoftext|>x  '", "3,4. \u03a3, e\u0301."] * 2:
+    for text in ["Rain, rain. go away", "Rain again, it's RAIN.", "don't <|endoftext|>x  '", "3,4. \u03a3, e\u0301.",
+                 "B\u0130TT\u0130. \u0130, \u0130I. i\u0307."] * 2:
         want = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         assert encoder.encode([text]) == [want]
     assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
