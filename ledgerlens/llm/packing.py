@@ -20,10 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.stream_packing import byte_letters
+
 #: Words whose tokens a task remembers; others are encoded anew in each batch.
 KNOWN_WORDS = 1_500_000
 #: Stands between words that are encoded together; a word of its own for the tokenizer.
@@ -51,6 +54,7 @@ class WordEncoder:
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.has_last = bool(self.last.any())
+        self.lower = self._word_ranks(suffix, vocabulary) if self.has_last else None
         # Case and closing punctuation multiply the distinct words. Where the
         # tokenizer treats both apart from the letters, stems are enough.
         self.folds = all(np.array_equal(self._ids(a), np.concatenate([self._ids(x) for x in b]))
@@ -59,11 +63,31 @@ class WordEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _word_ranks(self, suffix: str, vocabulary: dict[str, int]) -> tiktoken.Encoding | None:
+        """The same merges for words in lower case that end in a zero byte, in a faster library; None if ids differ."""
+        letters = byte_letters()
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {}
+        for token, i in vocabulary.items():
+            bare = token.removesuffix(suffix) or token
+            if token not in special and letters.keys() >= set(bare):
+                ranks[bytes(map(letters.__getitem__, bare)) + b"\0" * (bare != token)] = i
+        if len(ranks) + len(special) != len(vocabulary):
+            return None
+        words = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        same = words.encode_ordinary("rain\0\u00e9t\u00e9\0unforeseeably\0") == self._ids("rain \u00e9t\u00e9 unforeseeably").tolist()
+        return words if same else None
+
     def _learn(self, words: list[str]) -> None:
-        plain, rest = [], []
+        lower, plain, rest = [], [], []
         for word in words:
-            letters = self.has_last and word.lower().isalpha() and unicodedata.is_normalized("NFC", word)
-            (plain if letters else rest).append(word)
+            small = word.lower()
+            letters = self.has_last and small.isalpha() and unicodedata.is_normalized("NFC", word)
+            (rest if not letters else lower if self.lower and small == word else plain).append(word)
+        for at in range(0, len(lower), 1000):
+            some = lower[at:at + 1000]
+            ids = np.array(self.lower.encode_ordinary("\0".join(some) + "\0"), "<u4")
+            self._divide(some, ids, (np.flatnonzero(self.last[ids]) + 1).tolist(), 0)
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
             ids = self._ids(" ".join(some))
