@@ -1,7 +1,9 @@
 """Block structure of HTML pages and numeric features of their elements.
 
-Inline elements belong to the block around them. Scripts, styles and other
-elements that never show text are left out while parsing.
+Inline elements belong to the block around them. Text that stands beside
+block elements in the same parent is an element of its own (``#text``), so it
+can be judged apart from them. Scripts, styles and other elements that never
+show text are left out while parsing.
 """
 
 from __future__ import annotations
@@ -49,13 +51,37 @@ class _Builder(HTMLParser):
         self.open: list[tuple[str, int]] = [("#page", 0)]
         self.hidden = self.links = 0
         self.parts: list[str] = []
+        self.linked = 0
+        self.names: list[str] = []
+        #: Per element without inner ones: its text so far, as block, link characters and inline attribute tokens.
+        self.alone: dict[int, list[tuple[int, int, list[str]]]] = {0: []}
+
+    def add_element(self, tag: str, parent: int, tokens: list[str]) -> int:
+        self.page.tags.append(tag)
+        self.page.parents.append(parent)
+        self.page.tokens.append(tokens)
+        self.page.link_chars.append(0)
+        return len(self.page.tags) - 1
+
+    def set_apart(self, parent: int) -> None:
+        """Give the text of an element that gets its first inner one elements of its own."""
+        for block, linked, names in self.alone.pop(parent, ()):
+            node = self.add_element("#text", parent, names)
+            self.page.blocks[block] = (node, self.page.blocks[block][1])
+            self.page.link_chars[parent] -= linked
+            self.page.link_chars[node] = linked
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             owner = next(node for _, node in reversed(self.open) if node >= 0)
+            if owner in self.alone:
+                self.alone[owner].append((len(self.page.blocks), self.linked, self.names))
+            else:
+                owner = self.add_element("#text", owner, self.names)
             self.page.blocks.append((owner, text))
-        self.parts = []
+            self.page.link_chars[owner] += self.linked
+        self.parts, self.linked, self.names = [], 0, []
 
     def pop(self, count: int) -> None:
         for tag, node in self.open[len(self.open) - count:]:
@@ -89,12 +115,14 @@ class _Builder(HTMLParser):
             self.end_block()
             self.implied_end({"p"} | CLOSES.get(tag, set()))
         node = -1
+        names = [t.lower() for k, v in attrs if k in _NAMING and v for t in _TOKEN.findall(v)]
         if block:
-            node = len(self.page.tags)
-            self.page.tags.append(tag)
-            self.page.parents.append(next(n for _, n in reversed(self.open) if n >= 0))
-            self.page.tokens.append([t.lower() for k, v in attrs if k in _NAMING and v for t in _TOKEN.findall(v)])
-            self.page.link_chars.append(0)
+            parent = next(n for _, n in reversed(self.open) if n >= 0)
+            self.set_apart(parent)
+            node = self.add_element(tag, parent, names)
+            self.alone[node] = []
+        elif not self.hidden:
+            self.names += names
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
         self.open.append((tag, node))
@@ -118,8 +146,7 @@ class _Builder(HTMLParser):
         if not self.hidden:
             self.parts.append(data)
             if self.links:
-                owner = next(node for _, node in reversed(self.open) if node >= 0)
-                self.page.link_chars[owner] += len(data)
+                self.linked += len(data)
 
 
 def parse(html: str) -> Page:
@@ -132,8 +159,8 @@ def parse(html: str) -> Page:
 
 
 FEATURES = ["depth", "siblings", "position", "same_tag_siblings", "text_chars", "text_share", "sibling_text_ratio",
-            "chars_per_element", "link_share", "punctuation_per_word", "words_per_block", "tag_score",
-            "lowest_tag_score", "attribute_score", "lowest_attribute_score", "highest_attribute_score"]
+            "largest_sibling_share", "chars_per_element", "link_share", "punctuation_per_word", "words_per_block",
+            "tag_score", "lowest_tag_score", "attribute_score", "lowest_attribute_score", "highest_attribute_score"]
 
 
 def features(page: Page, scores: dict[str, float]) -> np.ndarray:
@@ -162,9 +189,12 @@ def features(page: Page, scores: dict[str, float]) -> np.ndarray:
         children[p].append(i)
         depth[i] = depth[p] + 1
         low_tag[i], low[i], high[i] = min(tag[i], low_tag[p]), min(own[i], low[p]), max(own[i], high[p])
-    siblings, position, same, ratio = np.ones(n), np.zeros(n), np.ones(n), np.ones(n)
-    for some in children:
-        mean = chars[some].mean() if some else 0.0
+    siblings, position, same, ratio, largest = np.ones(n), np.zeros(n), np.ones(n), np.ones(n), np.ones(n)
+    for parent, some in enumerate(children):
+        if not some:
+            continue
+        mean = chars[some].mean()
+        largest[some] = chars[some].max() / max(chars[parent], 1)
         kinds: dict[str, int] = {}
         for i in some:
             kinds[page.tags[i]] = kinds.get(page.tags[i], 0) + 1
@@ -172,5 +202,5 @@ def features(page: Page, scores: dict[str, float]) -> np.ndarray:
             siblings[i], position[i] = len(some), k / len(some)
             same[i], ratio[i] = kinds[page.tags[i]] / len(some), chars[i] / mean if mean else 0.0
     return np.stack([depth, siblings, position, same, np.log1p(chars), chars / max(chars[0], 1), ratio,
-                     chars / elements, links / np.maximum(chars, 1), marks / np.maximum(words, 1),
+                     largest, chars / elements, links / np.maximum(chars, 1), marks / np.maximum(words, 1),
                      words / np.maximum(blocks, 1), tag, low_tag, own, low, high], 1)

@@ -143,7 +143,8 @@ def sample_paragraphs(pages: DataFrame, html: str = "html", count: int = 300) ->
     """Paragraph texts of ``count`` pages, those with the smallest hash.
 
     A first cut by hash leaves about twice as many as wanted, so what tasks
-    send to the driver doesn't grow with their number.
+    send to the driver doesn't grow with their number. Pages of 200,000 bytes
+    or more are not learned from; their text is extracted like any other.
     """
     draw = F.pmod(F.xxhash64(*pages.columns), F.lit(1 << 30)) / float(1 << 30)
     share = 2 * count / max(pages.count(), 1)
@@ -155,7 +156,11 @@ def sample_paragraphs(pages: DataFrame, html: str = "html", count: int = 300) ->
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text", sample: int = 300) -> DataFrame:
-    """Add column ``into`` with the main text of every page."""
+    """Add column ``into`` with the main text of every page; a column of that name is replaced.
+
+    NULL and pages without an article give an empty text, an empty table gives
+    an empty result.
+    """
     spark = pages.sparkSession
     model = fit(sample_paragraphs(pages, html, sample), spark)
     return pages.withColumn(into, main_text(model, html, spark))

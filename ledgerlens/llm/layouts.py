@@ -17,7 +17,7 @@ ARTICLE = [("article", ""), ("article", "post"), ("main", ""), ("main", "content
            ("div", "entry-content"), ("div", "post-content"), ("div", "story"), ("section", "article-text"),
            ("div", "main-content"), ("div", "page-content"), ("div", "text")]
 #: Furniture made of links or labels.
-LINKS = [("nav", ""), ("nav", "navbar"), ("div", "menu"), ("ul", "breadcrumbs"), ("div", "navigation"),
+LINKS = [("nav", ""), ("nav", "navbar"), ("div", "nav"), ("div", "menu"), ("ul", "breadcrumbs"), ("div", "navigation"),
          ("div", "share-buttons"), ("div", "social"), ("div", "tags"), ("div", "pagination"), ("ul", "toolbar"),
          ("div", "related-links"), ("aside", "related"), ("aside", "toc")]
 #: Furniture that may hold whole sentences.
@@ -51,8 +51,9 @@ def training_page(rng: random.Random, paragraphs: list[str]) -> str:
         return html.escape(rng.choice(paragraphs))
 
     def links() -> str:
-        inner = "".join(f'<li><a href="/x">{_short(rng, text(), 3)}</a></li>' for _ in range(rng.randint(2, 9)))
-        return _element(rng, rng.choice(LINKS), inner if rng.random() < 0.3 else f"<ul>{inner}</ul>")
+        some = [f'<a href="/x">{_short(rng, text(), 3)}</a>' for _ in range(rng.randint(2, 9))]
+        inner = "".join(f"<li>{link}</li>" for link in some)
+        return _element(rng, rng.choice(LINKS), rng.choices([inner, f"<ul>{inner}</ul>", " | ".join(some)], [3, 6, 1])[0])
 
     def prose() -> str:
         said = text() if rng.random() < 0.4 else _short(rng, text(), 25)
@@ -64,16 +65,24 @@ def training_page(rng: random.Random, paragraphs: list[str]) -> str:
             _element(rng, (tag, rng.choice(["comment", "comment", "reply"])), f"<p>{text()}</p>")
             for _ in range(rng.randint(1, 6))))
 
+    def bare() -> str:
+        """A label or notice without an element of its own."""
+        said = _short(rng, text(), rng.choice([2, 4, 8]))
+        return rng.choice([said, said, f'<a href="/x">{said}</a>', f"<span>{said}</span>", f"<b>{said}</b>"])
+
     def furniture(chance: float) -> str:
-        return "".join(make() for make in (links, prose, prose, comments) if rng.random() < chance)
+        return "".join(make() for make in (bare, links, prose, bare, prose, comments, bare) if rng.random() < chance)
 
     body = [f"<h1 {MARK}>{_short(rng, text(), 12)}</h1>"] if rng.random() < 0.8 else []
+    bare_paragraphs = 12 if rng.random() < 0.15 else 1
     for _ in range(rng.choice([1, 1, 2, 3, 5, 8, 13])):
-        body.append(rng.choices([f"<p {MARK}>{text()}</p>", f"<h2 {MARK}>{_short(rng, text(), 8)}</h2>",
+        body.append(rng.choices([f"<p {MARK}>{text()}</p>", f"<p {MARK}>{_short(rng, text(), 8)}</p>",
+                                 f"<h2 {MARK}>{_short(rng, text(), 8)}</h2>",
                                  f"<ul><li {MARK}>{text()}</li><li {MARK}>{_short(rng, text(), 9)}</li></ul>",
                                  f"<blockquote {MARK}>{text()}</blockquote>",
                                  f"<table><tr><td {MARK}>{_short(rng, text(), 5)}</td><td {MARK}>{text()}</td></tr></table>",
-                                 furniture(0.2)], [12, 1, 1, 1, 0.5, 1.5])[0])
+                                 f"<span {MARK}>{text()}</span><h2 {MARK}>{_short(rng, text(), 8)}</h2>",
+                                 furniture(0.2)], [12 / bare_paragraphs, 4 / bare_paragraphs, 1, 1, 1, 0.5, bare_paragraphs, 1.5])[0])
     if rng.random() < 0.15:
         body.append(comments())
     article = _element(rng, rng.choice(ARTICLE), "".join(body))

@@ -64,3 +64,39 @@ def test_hand_made_page(spark, model):
     assert run(spark, model, [page, None, "", "<<<", "<p>" * 3000]) == [
         "Rain & sun\nThe rain had stopped by noon, and the market filled again.\n"
         "People <3 it, they said! It was warm, and nobody wanted to go home before dark.", "", "", run(spark, model, ["<<<"])[0], ""]
+
+
+FIRST = "The rain had stopped by noon, and the market filled again with people who had waited indoors."
+SECOND = "Nobody wanted to go home before dark, as it was warm and the lamps were lit."
+
+
+@pytest.mark.parametrize("page, want", [
+    (f"""<div class="page">Advertisement<div class="article-body"><h1>Rain</h1><p>{FIRST}</p><p>{SECOND}</p></div>
+     Share this page</div>""", ["Rain", FIRST, SECOND]),
+    (f'<div class="article-body">{FIRST}<p>{SECOND}</p></div>', [FIRST, SECOND]),
+    (f"<main><h1>Rain</h1>{FIRST}<ul><li>Warm evenings, late trade.</li></ul>{SECOND}</main><footer>Imprint</footer>",
+     ["Rain", FIRST, "Warm evenings, late trade.", SECOND]),
+    (f"""<table><tr><td class="menu"><a href=/>Home</a><br><a href=/n>News</a></td><td class="content"><p>{FIRST}</p>
+     <p>{SECOND}</p></td></tr></table>Copyright 2020""", [FIRST, SECOND]),
+    (f"""<a href="#c">Skip to content</a><div id="wrap"><div id="nav"><a href=/>Home</a> | <a href=/b>Blog</a></div>
+     <div class="post hentry"><h2 class="entry-title">Rain</h2><div class="entry"><p>{FIRST}</p><p>{SECOND}</p></div></div>
+     <div id="footer"><p>Powered by something</p></div></div>""", ["Rain", FIRST, SECOND]),
+])
+def test_bare_text_and_unseen_layouts(spark, model, page, want):
+    """Pages made up for the test in layouts that training pages don't have."""
+    assert run(spark, model, [page])[0].split("\n") == want
+
+
+def test_text_beside_elements_is_an_element():
+    page = parse('<div>one <a href=x>two</a><p>three</p><b class="share">four</b></div><div>five</div>')
+    assert [(page.tags[owner], text) for owner, text in page.blocks] == [
+        ("#text", "one two"), ("p", "three"), ("#text", "four"), ("div", "five")]
+    texts = [owner for owner, _ in page.blocks]
+    assert [page.tokens[i] for i in texts] == [[], [], ["share"], []]
+    assert [page.link_chars[i] for i in texts] == [3, 0, 0, 0] and sum(page.link_chars) == 3
+
+
+def test_empty_table_and_replaced_column(spark):
+    pages = spark.createDataFrame([], "page_id int, html string, text int")
+    result = extract_main_text(pages)
+    assert result.columns == ["page_id", "html", "text"] and result.collect() == []
