@@ -10,7 +10,9 @@ A rule is a pattern over host and path in the style of blocking lists:
 
 A rule applies to a URL only if all its literal tokens occur there, so it is
 filed under the one that occurs in the fewest URLs. A URL's own tokens then
-fetch the few rules whose regular expressions need to run.
+fetch the few rules whose regular expressions need to run. A rule that has no
+whole token, such as ``*casino*``, is filed under a piece of up to four
+characters instead, and the pieces of a URL's tokens fetch it.
 """
 
 from __future__ import annotations
@@ -25,6 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"[a-z0-9]+")
+#: Characters of the pieces that rules without a whole token are filed under.
+PIECE = 4
+
+
+def _pieces(token: str, size: int) -> set[str]:
+    return {token[i:i + size] for i in range(len(token) - size + 1)} if size else set()
 
 
 @dataclass(frozen=True)
@@ -54,6 +62,15 @@ class UrlRule:
                 whole.append(m[0].lower())
         return whole
 
+    def keys(self) -> list[str]:
+        """What the rule may be filed under: a whole token, else (after ``*``) a piece of one, else nothing."""
+        longest = max(_TOKEN.findall(self.pattern.lower()), key=len, default="")
+        return self.tokens() or [f"*{piece}" for piece in _pieces(longest, min(len(longest), PIECE))]
+
+    def weight(self) -> int:
+        """Of several matching rules the one with the highest weight decides."""
+        return len(self.name or self.pattern)
+
 
 @dataclass(frozen=True)
 class HostRule(UrlRule):
@@ -111,19 +128,32 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def token_counts(urls: DataFrame, tokens: list[str]) -> dict[str, int]:
-    """How many rows of column ``address`` have each of the rules' tokens."""
-    found = F.array_intersect(F.split(F.lower("address"), "[^a-z0-9]+"), F.array(*map(F.lit, tokens)))
-    rows = urls.select(F.explode(found).alias("token")).groupBy("token").count().collect()
-    return {r["token"]: r["count"] for r in rows}
+def url_keys(address: str, sizes: list[int]) -> set[str]:
+    """Keys of the rules that may match: the address's tokens, and their pieces of the given sizes after ``*``."""
+    tokens = set(_TOKEN.findall(address.lower()))
+    return tokens | {f"*{piece}" for size in sizes for token in tokens for piece in _pieces(token, size)}
+
+
+def key_counts(urls: DataFrame, keys: list[str]) -> dict[str, int]:
+    """How many rows of column ``address`` have each of the rules' keys."""
+    wanted = frozenset(keys)
+    sizes = sorted({len(k) - 1 for k in keys if k.startswith("*")})
+
+    @F.arrow_udf("array<string>")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for addresses in batches:
+            yield pa.array([list(url_keys(a, sizes) & wanted) for a in addresses.to_pylist()], pa.list_(pa.string()))
+
+    rows = urls.select(F.explode(found("address")).alias("key")).groupBy("key").count().collect()
+    return {r["key"]: r["count"] for r in rows}
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", otherwise: str = "allow",
                fallback: list[UrlRule] = UNWANTED) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
-    Of the ``rules`` that match, the one with the longest name or pattern
-    decides, the first of equally long ones. Where none does, ``rule`` is
+    Of the ``rules`` that match, the one with the highest weight (the longest
+    name or pattern) decides, the first of equals. Where none does, ``rule`` is
     NULL and ``fallback`` decides: the longest match there, else
     ``otherwise``. A URL that is NULL or has no host matches nothing. Columns
     of these names in ``pages`` are replaced.
@@ -131,28 +161,37 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", otherwi
     host, path = host_and_path(url)
     every = [*rules, *fallback]
     named = pages.select(F.concat(host, path).alias("address"))
-    literal = sorted({t for r in every for t in r.tokens()})
-    seen = token_counts(named, literal) if literal else {}
+    keys = [sorted(r.keys()) for r in every]
+    literal = sorted({k for some in keys for k in some})
+    seen = key_counts(named, literal) if literal else {}
     index: dict[str, list[int]] = defaultdict(list)
-    for i, rule in enumerate(every):
-        index[min(rule.tokens(), key=lambda t: seen.get(t, 0), default="")].append(i)
-    rank = sorted(range(len(every)), key=lambda i: (i >= len(rules), -len(every[i].name or every[i].pattern), i))
+    for i, some in enumerate(keys):
+        index[min(some, key=lambda k: seen.get(k, 0), default="")].append(i)
+    sizes = sorted({len(k) - 1 for k in index if k.startswith("*")})
+    rank = sorted(range(len(every)), key=lambda i: (i >= len(rules), -every[i].weight(), i))
     place = {i: k for k, i in enumerate(rank)}
 
     @F.arrow_udf("int")
     def first_match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        regexes = [rule.regex() for rule in every]
+        regexes: dict[int, re.Pattern[str]] = {}
+
+        def matches(i: int, address: str) -> bool:
+            if i not in regexes:
+                regexes[i] = every[i].regex()
+            return regexes[i].match(address) is not None
+
         for addresses in batches:
             out = []
             for address in addresses.to_pylist():
-                fetched = {i for t in {"", *_TOKEN.findall(address.lower())} for i in index.get(t, ())}
+                fetched = {i for key in {"", *url_keys(address, sizes)} for i in index.get(key, ())}
                 ordered = sorted(fetched, key=place.__getitem__)
-                out.append(next((i for i in ordered if address and regexes[i].match(address)), -1))
+                out.append(next((i for i in ordered if address and matches(i, address)), -1))
             yield pa.array(out, pa.int32())
 
     # The rule's own words come from its number, so the answer stays small.
-    names = F.array(*[F.lit(r.name or r.pattern) for r in rules], F.lit(None).cast("string"))
-    verdicts = F.array(*[F.lit(r.verdict) for r in every], F.lit(otherwise))
+    # Both lists are one text each, split once: thousands of rules would make a slow plan as single values.
+    names = F.split(F.lit("\n".join(r.name or r.pattern for r in rules)), "\n")
+    verdicts = F.split(F.lit("\n".join([*(r.verdict for r in every), otherwise])), "\n")
     # F.get counts from 0 and gives NULL outside of the list.
     return (pages.withColumn("host", host).withColumn("path", path)
             .withColumn("_match", first_match(F.concat("host", "path")))

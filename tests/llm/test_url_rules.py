@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 
 from ledgerlens.llm.queries import DOMAIN_RULES, page_url_verdicts
-from ledgerlens.llm.url_rules import UNWANTED_FOLDERS, UNWANTED_PARTS, UNWANTED_WORDS, UrlRule, judge_urls
+from ledgerlens.llm.url_lists import read_rules
+from ledgerlens.llm.url_rules import UNWANTED, UNWANTED_FOLDERS, UNWANTED_PARTS, UNWANTED_WORDS, UrlRule, judge_urls
 
 URLS = [None, "", "no host", "://", "http://ORG", "http://org/", "https://a.Example.org/es/1?x", "https://example.org/en/1234",
         "https://notexample.org/es/", "http://example.org:80/es/", "http://x.com/fr/#a", "http://x.com/de/", "http://com/de",
@@ -61,3 +62,38 @@ def test_patterns(spark):
             "http://my.shop.net/cart": "||shop.net^cart^", "http://my.shop.net/carts": None}
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
     assert {r["url"]: r["rule"] for r in judge_urls(pages, rules, fallback=[]).collect()} == urls
+
+
+def test_every_rule_is_indexed():
+    """Only a rule without any letter or digit has to be tried on every URL."""
+    assert all(rule.keys() for rule in [*UNWANTED, UrlRule("*ad*", "block"), UrlRule("/x*", "block")])
+    assert UrlRule("*casino*", "block").keys() != [] == UrlRule("*/*", "block").keys()
+
+
+def test_rules_of_public_lists(spark, tmp_path):
+    """A filter list and a hosts file made up for the test."""
+    (tmp_path / "filters.txt").write_text("""[Adblock Plus 2.0]
+! Title: made up
+||ads.example^
+||shop.example/promo/*/big
+@@||good.ads.example^
+|https://start.example/a|
+-banner-
+casin
+news.example##.advert
+||images.example^$third-party
+/track[0-9]+/
+*
+""")
+    (tmp_path / "hosts").write_text("# made up\n127.0.0.1 localhost\n0.0.0.0 spy.example # tracker\n0.0.0.0 spy.example\n")
+    rules = read_rules(spark, str(tmp_path / "filters.txt"), str(tmp_path / "hosts"))
+    want = {"http://ads.example/": "||ads.example^", "https://x.ADS.example:80/y": "||ads.example^", "http://ads.example.org/": None,
+            "http://myads.example/": None, "http://a.good.ads.example/-banner-": "@@||good.ads.example^",
+            "http://shop.example/PROMO/1/bigger": "||shop.example/promo/*/big", "http://start.example/a": "|https://start.example/a|",
+            "http://start.example/ab": None, "http://x.start.example/a": None, "http://q.example/top-banner-1": "-banner-",
+            "http://bestcasino.example/": "casin", "http://spy.example/x": "spy.example", "http://my.spy.example/x": None,
+            "http://images.example/": None, "http://news.example/track12": None}
+    pages = spark.createDataFrame([(u,) for u in want], "url string")
+    rows = judge_urls(pages, rules, fallback=[]).collect()
+    assert {r["url"]: r["rule"] for r in rows} == want
+    assert {r["url"] for r in rows if r["verdict"] == "block"} == {u for u, rule in want.items() if rule and rule[:2] != "@@"}
