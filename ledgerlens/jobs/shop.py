@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import shop, shop_backlog, shop_buyers, shop_checks, shop_models, shop_periods
+from ledgerlens.plans import shop, shop_backlog, shop_buyers, shop_checks, shop_models, shop_periods, shop_promise
 from ledgerlens.session import state_location, table_location
 from ledgerlens.sources.csv import csv_sink
 from ledgerlens.sources.publish import publish_table
@@ -147,6 +147,12 @@ def shop_revenue_forecast(spark, data_dir):
                                         read_raw(spark, data_dir, "shop_payments"))
 
 
+def shop_delivery_promise(spark, data_dir):
+    return shop_promise.delivery_promise(
+        shop.clean_orders(orders(spark, data_dir)),
+        *[read_raw(spark, data_dir, t) for t in ("shop_customers", "shop_order_items", "shop_products")])
+
+
 def shop_delivery_by_state(spark, data_dir):
     return shop.delivery_by_state(facts(spark, data_dir))
 

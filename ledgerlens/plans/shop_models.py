@@ -64,60 +64,52 @@ def standardise(df: DataFrame, cols: list[str]) -> DataFrame:
     return out
 
 
-def _nearest(centres: list[list[float]], cols: list[str]) -> Column:
-    """Index of the nearest centre (lowest index on ties) as a column expression."""
-    dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre))
-             for centre in centres]
-    best = F.lit(0)
-    best_d = dists[0]
-    for i in range(1, len(dists)):
-        closer = dists[i] < best_d
-        best = F.when(closer, F.lit(i)).otherwise(best)
-        best_d = F.when(closer, dists[i]).otherwise(best_d)
-    return best
-
-
 def _distance(cols: list[str], centre: list[float]) -> Column:
     return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)), F.lit(0.0))
 
 
+def _nearest(cols: list[str], centres: dict[int, list[float]]) -> Column:
+    """Label of the nearest centre, the lowest of equally near ones."""
+    return F.array_min(F.array(*[F.struct(_distance(cols, centre).alias("distance"), F.lit(label).alias("label"))
+                                 for label, centre in centres.items()]))["label"]
+
+
 def lloyd_refine(points: DataFrame, cols: list[str], cluster: str, k: int) -> DataFrame:
     """Repeat Lloyd steps until each point's nearest cluster mean is its own.
 
-    Every step is one distributed aggregation of k mean vectors followed by
-    a reassignment expression. A point only moves to a mean that is closer by
-    more than rounding, so each step lowers the total distance and the steps
-    come to an end. A cluster left without points starts anew at the point
-    farthest from its mean. Each step's assignment is checkpointed to the
-    session's checkpoint folder, so the plan does not grow with the steps and
-    a lost executor recomputes one of them.
+    Only the k means pass from step to step. A point's cluster follows from
+    them, so nothing is written in between, and every step is one aggregation
+    over the different points with their counts. The same aggregation tells
+    whether a point is nearer to another mean, by more than rounding, than to
+    that of its present cluster; if none is, the present clusters stay. A
+    cluster left without points starts anew at the point farthest from its
+    mean.
     """
     checkpoint_root(points.sparkSession)
-    current = points.checkpoint()
-    while True:
-        means = current.groupBy(cluster).agg(*[F.avg(c).alias(c) for c in cols]).orderBy(cluster).collect()
-        centres = {int(r[cluster]): [r[c] for c in cols] for r in means}
-        own = F.lit(0.0)
-        for label, centre in centres.items():
-            own = F.when(F.col(cluster) == label, _distance(cols, centre)).otherwise(own)
-        empty = [label for label in range(k) if label not in centres]
-        if empty and means:
-            far = current.select(own.alias("_far"), *cols).orderBy(F.desc("_far"), *cols).first()
+    weight = F.count(F.lit(1)).alias("_n")
+    distinct = points.groupBy(*cols, cluster).agg(weight).checkpoint()
+
+    def means(label: Column, *more: Column) -> list:
+        return (distinct.groupBy(label.alias("_label"))
+                .agg(*[(F.sum(F.col(c) * F.col("_n")) / F.sum("_n")).alias(c) for c in cols], *more)
+                .orderBy("_label").collect())
+
+    present: Column = F.col(cluster)
+    centres = {int(r["_label"]): [r[c] for c in cols] for r in means(present)}
+    while centres:
+        own = F.coalesce(*[F.when(present == label, _distance(cols, centre)) for label, centre in centres.items()])
+        empty = next((label for label in range(k) if label not in centres), None)
+        if empty is not None:
+            far = distinct.select(own.alias("_far"), *cols).orderBy(F.desc("_far"), *cols).first()
             if far["_far"] > 0:
-                centres[empty[0]] = [far[c] for c in cols]
-        if not centres:
-            return current
-        labels = sorted(centres)
-        ordered = [centres[label] for label in labels]
-        nearest = F.least(*[_distance(cols, c) for c in ordered], F.lit(float("inf")))
-        label_array = F.array(*[F.lit(label) for label in labels])
-        relabel = F.when(nearest < own * (1 - 1e-12), F.element_at(label_array, _nearest(ordered, cols) + 1)
-                         ).otherwise(F.col(cluster))
-        moved = current.withColumn("_next", relabel).checkpoint()
-        changed = moved.where(F.col("_next") != F.col(cluster)).limit(1).count()
-        current = moved.drop(cluster).withColumnRenamed("_next", cluster)
-        if not changed:
-            return current
+                centres[empty] = [far[c] for c in cols]
+        best = F.least(*[_distance(cols, c) for c in centres.values()], F.lit(float("inf")))
+        following = _nearest(cols, centres)
+        rows = means(following, F.bool_or(best < own * (1 - 1e-12)).alias("_moved"))
+        if not any(r["_moved"] for r in rows):
+            break
+        present, centres = following, {int(r["_label"]): [r[c] for c in cols] for r in rows}
+    return points.withColumn(cluster, present)
 
 
 def rfm_clusters(orders: DataFrame, customers: DataFrame, payments: DataFrame,

@@ -20,6 +20,23 @@ def test_failed_publish_keeps_the_earlier_rows(spark):
     assert spark.table("kept_on_failure").count() == 3
 
 
+def test_same_columns_are_swapped_without_a_gap(spark, monkeypatch):
+    """An unchanged table is never dropped; other columns and partitions replace it in full."""
+    first = publish_table(spark, spark.range(3), "swapped")
+    assert first.count() == 3
+    said = []
+    run = type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: said.append(text) or run(self, text, *a, **k))
+    assert publish_table(spark, spark.range(5), "swapped").count() == 5
+    assert len(said) == 1 and "SET LOCATION" in said[0]
+    wider = spark.range(6).withColumn("part", F.col("id") % 2)
+    for rows in (wider, wider.where("id > 1"), wider.where("part = 0")):
+        table = publish_table(spark, rows, "swapped", partition_by="part")
+        assert sorted(table.collect()) == sorted(rows.collect()) == sorted(spark.table("swapped").select("id", "part").collect())
+    assert publish_table(spark, spark.range(2), "swapped").columns == ["id"]
+    assert not spark.catalog.tableExists("swapped__next")
+
+
 def test_refinement_settles_and_fills_empty_clusters(spark):
     """Points made up so that all start in one of three clusters."""
     points = spark.range(600).select("id", (F.col("id") * F.col("id") % 997 / 10.0).alias("x"), F.lit(0).alias("c"))
