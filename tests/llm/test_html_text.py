@@ -82,8 +82,8 @@ SECOND = "Nobody wanted to go home before dark, as it was warm and the lamps wer
      <div class="post hentry"><h2 class="entry-title">Rain</h2><div class="entry"><p>{FIRST}</p><p>{SECOND}</p></div></div>
      <div id="footer"><p>Powered by something</p></div></div>""", ["Rain", FIRST, SECOND]),
 ])
-def test_bare_text_and_unseen_layouts(spark, model, page, want):
-    """Pages made up for the test in layouts that training pages don't have."""
+def test_bare_text_and_older_layouts(spark, model, page, want):
+    """Pages made up for the test, with text beside elements and with layouts of older sites."""
     assert run(spark, model, [page])[0].split("\n") == want
 
 
