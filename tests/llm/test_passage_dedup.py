@@ -38,6 +38,38 @@ def test_passages_inside_long_sentences(spark):
             assert all(texts[i][a:b].strip() in passage for a, b in got[i]["removed"])
 
 
+def test_agrees_with_comparing_all_windows(spark):
+    """Documents made up for the test, compared word by word with all earlier ones."""
+    rng = random.Random(11)
+
+    def sentences(words):
+        out = []
+        while len(out) < words:
+            out += [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(4, 30))]
+            out[-1] += "."
+        return out
+
+    pool = [sentences(60) for _ in range(10)]
+    docs = [sum((rng.choice(pool) if rng.random() < 0.4 else sentences(rng.randint(5, 60)) for _ in range(5)), []) for _ in range(50)]
+    rows = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    got = {r["doc_id"]: r["removed"] for r in remove_repeated_passages(rows).collect()}
+
+    seen, repeated, removed, wrong = set(), 0, 0, 0
+    for i, words in enumerate(docs):
+        marked = set()
+        for at in range(len(words) - 9):
+            window = tuple(words[at:at + 10])
+            if window in seen:
+                marked.update(range(at, at + 10))
+            seen.add(window)
+        start = 0
+        for k, word in enumerate(words):
+            cut = any(a <= start < b for a, b in got[i])
+            repeated, removed, wrong = repeated + (k in marked), removed + (cut and k in marked), wrong + (cut and k not in marked)
+            start += len(word) + 1
+    assert repeated > 2000 and removed > 0.9 * repeated and wrong == 0
+
+
 def test_common_phrases_stay(spark):
     """Sentences made up for the test of phrases that also stand elsewhere, each in other company."""
     phrases = [" ".join(f"p{k}x{i}" for i in range(6)) for k in range(61)]
