@@ -12,14 +12,21 @@ from ledgerlens.operators.aggregates import grand_total
 from ledgerlens.session import checkpoint_root
 
 
+#: Names whose shortened forms one task makes, about half a million.
+_NAMES_PER_TASK = 5000
+
+
 def _shortened(text: Column, edits: int) -> Column:
     """``text`` and all it can become by leaving out up to ``edits`` characters."""
-    found = F.array(text)
+    # Each text with the place of its last cut. The next cut is there or behind, so every choice is made once.
+    last = found = F.array(F.struct(text.alias("text"), F.lit(1).alias("at")))
     for _ in range(edits):
-        found = F.array_distinct(F.concat(found, F.flatten(F.transform(found, lambda t: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))),
-            lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))))))
-    return found
+        last = F.flatten(F.transform(last, lambda t: F.transform(
+            F.sequence(t["at"], F.greatest(F.length(t["text"]), t["at"])),
+            lambda i: F.struct(F.concat(F.substring(t["text"], F.lit(1), i - 1), F.substring(t["text"], i + 1, F.length(t["text"])))
+                               .alias("text"), i.alias("at")))))
+        found = F.concat(found, last)
+    return F.array_distinct(found["text"])
 
 
 def duplicate_customers(customers: DataFrame, edits: int = 2) -> DataFrame:
@@ -30,16 +37,27 @@ def duplicate_customers(customers: DataFrame, edits: int = 2) -> DataFrame:
     and only names that meet there are compared. Namesakes are paired
     afterwards, so a common name is compared once. Case and the amount of
     white space don't matter.
+
+    There are about a hundred shortened forms to a name. They are kept as
+    numbers, made in many tasks and joined by sorting: Spark would take them
+    for as small as the names and send them all to every executor.
     """
+    checkpoint_root(customers.sparkSession)
     area = ["country", "state"]
     name = F.lower(F.regexp_replace("customer_name", r"\s+", " "))
-    people = customers.where("customer_name is not null").select(*area, "customer_id", "customer_name", name.alias("name"))
+    people = (customers.select(*area, "customer_id", "customer_name", name.alias("name"))
+              .dropna(subset=[*area, "customer_name"]).checkpoint())
     names = people.select(*area, "name").distinct()
-    filed = names.select(*area, "name", F.explode(_shortened(F.col("name"), edits)).alias("short"))
-    other = filed.select(*area, "short", F.col("name").alias("other"))
-    apart = F.levenshtein("name", "other", edits)
-    close = (filed.join(other, [*area, "short"]).where("name < other").select(*area, "name", "other", apart.alias("edits"))
-             .where("edits >= 0").distinct())
+    names = (names.repartition(-(-names.count() // _NAMES_PER_TASK) or 1)
+             .withColumn("number", F.monotonically_increasing_id()).checkpoint())
+    filed = (names.select("number", *area, F.explode(_shortened(F.col("name"), edits)).alias("short"))
+             .select(F.xxhash64(*area, "short").alias("form"), "number"))
+    met = (filed.alias("x").join(filed.alias("y").hint("merge"), "form").where("x.number < y.number")
+           .select(F.col("x.number").alias("one"), F.col("y.number").alias("two")).distinct())
+    # Different forms can have one number, so the areas are compared again.
+    close = (met.join(names.withColumnRenamed("number", "one"), "one")
+             .join(names.withColumnsRenamed({"number": "two", "name": "other"}), [*area, "two"])
+             .select(*area, "name", "other", F.levenshtein("name", "other", edits).alias("edits")).where("edits >= 0"))
     near = close.unionByName(names.select(*area, "name", F.col("name").alias("other"), F.lit(0).alias("edits")))
     a, b = (people.select(*area, F.col("name").alias(key), F.struct("customer_id", "customer_name").alias(side))
             for key, side in (("name", "x"), ("other", "y")))

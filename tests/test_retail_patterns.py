@@ -76,6 +76,21 @@ def test_duplicate_customers(spark):
     assert len(rows) == len(set(rows)) and set(rows) == want
 
 
+def test_shortened_names_are_never_sent_whole_to_every_task(spark):
+    """Names are small, but not all their shortened forms: those are shuffled, so that no process holds them all."""
+    people = spark.range(1000).selectExpr("cast(id as string) customer_id", "substr(sha1(cast(id div 2 as string)), 1, 12 - id % 2) customer_name",
+                                          "'x' country", "'s' state")
+    found = duplicate_customers(people)
+    assert len(found.collect()) == 500
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in plan]
+    made = [i for i, line in enumerate(plan) if "Generate explode" in line]
+    assert made
+    for i in made:
+        sent = next(j for j in range(i, -1, -1) if depth[j] < depth[i] and "Exchange" in plan[j])
+        assert "BroadcastExchange" not in plan[sent]
+
+
 def test_an_odd_month_and_a_new_level(spark):
     """Five level years with one month ten times as high, and sales that double in the last two years."""
     rows = [{"row_id": y * 12 + m, "market": "M", "category": "c", "order_date": f"{2019 + y}-{m:02}-15",
