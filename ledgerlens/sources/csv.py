@@ -21,6 +21,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
+    # Files whose fields may hold line breaks are read by one task each, so none gets large.
+    "maxRecordsPerFile": "200000",
 }
 
 # Text tokens read as missing values, besides the empty field.
@@ -65,8 +67,9 @@ def column_types(text: DataFrame) -> list[tuple[str, str, int, int]]:
     found = [F.count(F.lit(1))]
     for c in text.columns:
         value = F.trim(F.col(f"`{c}`"))
-        whole = value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()
-        number = value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+        # All that numbers start with sorts before ":". Most text doesn't, and needs no slow match.
+        number = (value < ":") & value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+        whole = number & value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()
         found += [F.count(value), F.count_if(whole), F.count_if(number)]
     rows, *counts = text.agg(*[f.alias(str(i)) for i, f in enumerate(found)]).first()
     return [(c, "string" if not filled else "bigint" if whole == filled else "double" if number == filled else "string",

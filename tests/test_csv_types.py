@@ -10,7 +10,7 @@ import pytest
 from ledgerlens.__main__ import main
 from ledgerlens.jobs import league, staff
 from ledgerlens.jobs.profile import load_csv_exports
-from ledgerlens.sources.csv import csv_scan
+from ledgerlens.sources.csv import column_types, csv_scan, csv_sink, csv_text
 
 TEXT = '''code,price,day,empty,mixed,big
 007, 1.5,2024-01-02,,1,9223372036854775808
@@ -35,6 +35,20 @@ def test_types_are_inferred_from_all_fields(spark):
     assert sorted(r.price for r in spark.table("loaded_some").collect()) == [-2.0, 1.5, 300.0]
 
 
+def test_whole_numbers_and_what_only_looks_like_them(spark):
+    fields = {"a": ["+7", " -07 "], "b": ["12.", "3"], "c": ["\t12", "3"], "d": [".5", "1e3"], "e": ["1:2", "3"], "f": ["-", "3"], "g": ["١", "3"]}
+    text = spark.createDataFrame(list(zip(*fields.values())), list(fields))
+    assert {c: kind for c, kind, *_ in column_types(text)} == {
+        "a": "bigint", "b": "double", "c": "string", "d": "double", "e": "string", "f": "string", "g": "string"}
+
+
+def test_a_large_table_is_written_in_files_that_many_tasks_can_read(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-large-"), "t")
+    csv_sink(spark.range(0, 500_000, 1, 1), path)
+    back = csv_text(spark, path)
+    assert len(back.inputFiles()) == 3 and back.agg({"id": "count"}).first()[0] == 500_000
+
+
 def test_scan_without_a_schema_is_typed(spark):
     rows = csv_scan(spark, _written()).collect()
     assert [(r.code, r.day) for r in rows] == [(7, "2024-01-02"), (12, 'a, "b"\nc'), (None, None)]
