Purchase sequences: read order lines once, keep grown lists where they are

Symptom: retail_purchase_sequences shuffled 715 MB for 0.04 GB of order lines and read them six times.
Evidence: 455 MB were 18 million customer lists, sorted by list only to drop those that too few customers follow. Every step also grew its lists twice in full, and each threshold read the lines again.
Fix: The lines are summed up once per customer and sub-category. The lists that enough customers follow are few, however many customers there are, so they are sent to the tasks. Only lists that lead to one of them are grown a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 688 s, shuffle 1.79 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.06 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 453 -> 420 MB; at 6 GB of input CPU 4073 -> 2556 s, shuffle 11.11 -> 9.55 GB, spill 0.69 -> 0.00 GB, read 1.36 -> 0.32 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 904 -> 662 s, shuffle 1.53 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.05 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 420 -> 386 MB.

@@ -74,30 +74,41 @@ def purchase_sequences(lines: DataFrame, least_share: float = 0.1) -> DataFrame:
     earliest date is kept on which the list can be complete: any later
     purchase that could follow the list also follows that date. A list is
     grown further only if enough customers follow it.
+
+    The lists found are sent to every task. How many there are depends on how
+    much a customer buys, not on the number of customers: each list takes up
+    ``least_share`` of all customers.
     """
     checkpoint_root(lines.sparkSession)
-    bought = lines.select("customer_id", "sub_category", parse_date("order_date").alias("day")).distinct()
-    least = F.ceil(grand_total(bought, F.count_distinct("customer_id")) * F.lit(str(least_share)).cast("decimal(10,6)"))
+    day = parse_date("order_date")
+    # One row per customer and sub-category, with its days in order: as many as the calendar has at most.
+    bought = (lines.groupBy("customer_id", "sub_category")
+              .agg(F.array_sort(F.collect_set(day)).alias("days"), F.max(day).alias("last")).checkpoint())
+    share = F.lit(str(least_share)).cast("decimal(10,6)")
+    least = lines.sparkSession.range(1).select(F.ceil(grand_total(bought, F.count_distinct("customer_id")) * share)).first()[0]
     of_list = F.count(F.lit(1)).alias("customers")
-    common = (bought.groupBy("sub_category").agg(F.count_distinct("customer_id").alias("n")).where(F.col("n") >= least)
-              .select("sub_category"))
-    # One row per customer, with the days of every common sub-category in order: as many as the calendar has at most.
-    items = (bought.join(common, "sub_category").groupBy("customer_id", "sub_category")
-             .agg(F.array_sort(F.collect_set("day")).alias("days")).checkpoint())
+    common = (bought.where("sub_category is not null").groupBy("sub_category").agg(of_list, F.count("customer_id").alias("known"))
+              .where(F.col("known") >= least).checkpoint())
+    items = bought.join(F.broadcast(common.select("sub_category")), "sub_category", "left_semi")
+
+    def grown(lists: DataFrame) -> DataFrame:
+        later = F.get(F.filter("days", lambda d: d > F.col("day")), 0)
+        return lists.join(items, "customer_id").where("last > day").select(
+            "customer_id", F.concat("sequence", F.array("sub_category")).alias("sequence"), later.alias("day"))
+
     reached = items.select("customer_id", F.array("sub_category").alias("sequence"), F.get("days", 0).alias("day"))
-    levels = [reached.groupBy("sequence").agg(of_list).withColumn("before", F.lit(None).cast("long"))]
+    levels = [common.select(F.array("sub_category").alias("sequence"), "customers", F.lit(None).cast("long").alias("before"))]
     while True:
-        later = F.get(F.filter("days", lambda d: d > F.col("day")), 0)
-        grown = (reached.join(items, "customer_id").withColumn("next", later).where("next is not null")
-                 .select("customer_id", F.concat("sequence", F.array("sub_category")).alias("sequence"), F.col("next").alias("day")))
         shorter = levels[-1].select(F.col("sequence").alias("start"), F.col("customers").alias("before"))
-        found = grown.groupBy("sequence").agg(of_list).where(F.col("customers") >= least)
+        found = grown(reached).groupBy("sequence").agg(of_list).where(F.col("customers") >= least)
         found = (found.withColumn("start", F.slice("sequence", 1, F.size("sequence") - 1))
-                 .join(shorter, "start").drop("start").checkpoint())
+                 .join(shorter, "start").checkpoint())
         if found.isEmpty():
             break
-        levels.append(found)
-        reached = grown.join(found.select("sequence"), "sequence", "left_semi").checkpoint()
+        levels.append(found.drop("start"))
+        starts = F.broadcast(found.select(F.col("start").alias("sequence")).distinct())
+        reached = (grown(reached.join(starts, "sequence", "left_semi"))
+                   .join(F.broadcast(found.select("sequence")), "sequence", "left_semi").checkpoint())
     return reduce(DataFrame.unionByName, levels).select(
         "sequence", "customers", (F.col("customers") / F.col("before")).alias("next_share"))
 

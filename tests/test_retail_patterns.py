@@ -55,6 +55,27 @@ def test_purchase_sequences(spark, small_dir):
     assert purchase_sequences(lines.limit(0)).count() == 0
 
 
+def test_purchase_sequences_with_missing_values(spark):
+    """Lines without a customer count as one more customer of single entries, and in no longer list. Bad dates lead nowhere."""
+    rows = [("a", "x", "2024-01-01"), ("a", "y", "2024-01-02"), ("b", "x", "2024-01-01"), ("b", "y", "2024-01-03"), ("b", None, "2024-01-04"),
+            (None, "x", "2024-01-01"), (None, "y", "2024-01-02"), ("c", "y", "soon"), ("c", "x", None), ("a", "x", "2024-01-01")]
+    lines = spark.createDataFrame(rows, "customer_id string, sub_category string, order_date string")
+    assert sorted(map(tuple, purchase_sequences(lines, 0.5).collect())) == [(["x"], 4, None), (["x", "y"], 2, 0.5), (["y"], 4, None)]
+
+
+def test_purchase_sequences_read_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(customer):
+        read.add(1)
+        return customer
+
+    lines = spark.range(60).selectExpr("cast(id % 7 as string) customer_id", "cast(id % 3 as string) sub_category",
+                                       "cast(date_add(date'2024-01-01', cast(id as int)) as string) order_date")
+    found = purchase_sequences(lines.withColumn("customer_id", F.udf(seen, "string")("customer_id")), 0.9)
+    assert found.count() > 3 and read.value == 60
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
