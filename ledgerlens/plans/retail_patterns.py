@@ -39,8 +39,8 @@ def duplicate_customers(customers: DataFrame, edits: int = 2) -> DataFrame:
     white space don't matter.
 
     There are about a hundred shortened forms to a name. They are kept as
-    numbers, made in many tasks and joined by sorting: Spark would take them
-    for as small as the names and send them all to every executor.
+    numbers, made in many tasks and sorted once, so that names of one form
+    come to stand together.
     """
     checkpoint_root(customers.sparkSession)
     area = ["country", "state"]
@@ -52,8 +52,9 @@ def duplicate_customers(customers: DataFrame, edits: int = 2) -> DataFrame:
              .withColumn("number", F.monotonically_increasing_id()).checkpoint())
     filed = (names.select("number", *area, F.explode(_shortened(F.col("name"), edits)).alias("short"))
              .select(F.xxhash64(*area, "short").alias("form"), "number"))
-    met = (filed.alias("x").join(filed.alias("y").hint("merge"), "form").where("x.number < y.number")
-           .select(F.col("x.number").alias("one"), F.col("y.number").alias("two")).distinct())
+    others = Window.partitionBy("form").orderBy("number").rowsBetween(1, Window.unboundedFollowing)
+    met = (filed.withColumn("others", F.collect_list("number").over(others))
+           .select(F.col("number").alias("one"), F.explode("others").alias("two")).where("one < two").distinct())
     # Different forms can have one number, so the areas are compared again.
     close = (met.join(names.withColumnRenamed("number", "one"), "one")
              .join(names.withColumnsRenamed({"number": "two", "name": "other"}), [*area, "two"])

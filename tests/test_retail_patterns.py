@@ -112,6 +112,14 @@ def test_shortened_names_are_never_sent_whole_to_every_task(spark):
         assert "BroadcastExchange" not in plan[sent]
 
 
+def test_names_are_shortened_and_shuffled_once(spark):
+    """Ids may repeat, and customers without a name or state have no partner."""
+    people = [("1", "Ann", "s"), ("1", "Ann", "s"), ("2", "Anne", "s"), ("3", "Ann", None), ("4", "Anna", None), ("5", None, "s"), ("6", "", "s"), ("7", "Bo", "s")]
+    found = duplicate_customers(spark.createDataFrame(people, "customer_id string, customer_name string, state string").withColumn("country", F.lit("x")))
+    assert sorted((r.customer_a, r.customer_b, r.edits) for r in found.collect()) == [("1", "2", 1), ("1", "2", 1), ("6", "7", 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(") == 1
+
+
 def test_an_odd_month_and_a_new_level(spark):
     """Five level years with one month ten times as high, and sales that double in the last two years."""
     rows = [{"row_id": y * 12 + m, "market": "M", "category": "c", "order_date": f"{2019 + y}-{m:02}-15",
